@@ -2,8 +2,9 @@
 
 The live store is a MongoDB collection reached through the public MongoDB
 Spark connector (``format("mongodb")``). Offline, a collection is a folder of
-JSON-lines files; field names there may differ in case from the schema and
-absent fields read as NULL, as they do in a document store.
+JSON-lines files. Field names there may differ from the schema in case and
+in word separators (``tagId``, ``TAG_ID`` and ``tag_id`` all name the
+``tag_id`` column), and absent fields read as NULL, as in a document store.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def read_documents(
     options: dict[str, str] | None = None,
     prefer_secondary: bool = False,
 ) -> DataFrame:
-    """Load a collection under ``schema``; field names match without regard to case.
+    """Load a collection under ``schema``; field names match without regard to case or underscores.
 
     With ``fmt="mongodb"``, ``collection`` is the collection name and
     ``options`` carries the connection settings; ``prefer_secondary`` reads
@@ -39,22 +40,27 @@ def read_documents(
         return reader.options(**opts).load()
     if fmt != JSON:
         raise ValueError(f"unsupported document format {fmt!r}")
-    # Parse each document into a text map with lower-cased keys, then pick the
-    # declared fields and convert them; unknown fields are dropped.
+    # Parse each document into a text map keyed by the normalized field name,
+    # then pick the declared fields and convert them; unknown fields are dropped.
     raw = spark.read.options(**opts).text(collection)
     fields = F.transform_keys(
         F.from_json("value", T.MapType(T.StringType(), T.StringType())),
-        lambda k, _v: F.lower(k),
+        lambda k, _v: F.lower(F.regexp_replace(k, "_", "")),
     )
     parsed = raw.select(fields.alias("doc"))
     return parsed.select(
         *[
-            F.col("doc").getItem(f.name.lower()).try_cast(f.dataType).alias(f.name)
+            F.col("doc").getItem(field_key(f.name)).try_cast(f.dataType).alias(f.name)
             for f in schema.fields
         ]
     )
 
 
+def field_key(name: str) -> str:
+    """The form in which field names are compared: lower case, without underscores."""
+    return name.replace("_", "").lower()
+
+
 def write_documents(
     df: DataFrame,
     collection: str,

@@ -44,7 +44,7 @@ def work_dir(spark: SparkSession, job: str) -> str:
     The setting names a folder every executor can reach; without it a job
     that writes cannot run.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

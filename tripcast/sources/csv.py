@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Timestamps keep microseconds; quotes inside text are doubled (RFC 4180), and
-# records may span lines, so any text survives the round trip.
+# Timestamps keep microseconds; quotes inside text are doubled (RFC 4180),
+# records may span lines, and leading or trailing spaces are kept (Spark trims
+# them on write by default), so any text survives the round trip.
 CSV_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     "quote": '"',

@@ -10,25 +10,32 @@ from tripcast.operators import cohort as C
 
 
 def daily_plaza_tags(trips: DataFrame) -> DataFrame:
-    """Per (exit day, exit plaza): distinct trips and distinct tags, exact."""
+    """Per (exit day, exit plaza): trips and distinct tags, exact.
+
+    ``trips`` holds one row per ``txn_id`` (latest versions), so counting rows
+    counts distinct transactions without a second distinct aggregation.
+    """
     t = trips.where(F.col("exit_plaza_id").isNotNull())
     return t.groupBy("trip_date", F.col("exit_plaza_id").alias("plaza_id")).agg(
-        F.count_distinct("txn_id").alias("trips"),
+        F.count(F.lit(1)).alias("trips"),
         F.count_distinct("tag_id").alias("tags"),
     )
 
 
-def approx_daily_plaza_tags(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per (exit day, exit plaza): exact trips and a HyperLogLog++ estimate of distinct tags.
+def approx_daily_plaza_tags(trips: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Per (exit day, exit plaza): exact trips and an HLL sketch estimate of distinct tags.
 
-    The sketch merges map-side and its size does not grow with the data;
-    with ``rsd = 0.01`` estimates stay well within 5% of the exact count.
-    The estimate is clamped to ``1 .. trips``.
+    The sketch (Apache DataSketches HLL, ``2 ** lg_config_k`` buckets) keeps
+    the exact set while it is small and switches to buckets beyond that; its
+    state per group never exceeds a few kilobytes, merges map-side, and with
+    ``lg_config_k = 12`` the relative standard error is about 1.6%. The
+    estimate is clamped to ``1 .. trips``. ``trips`` holds one row per
+    ``txn_id``, so the trip count is a plain row count.
     """
     t = trips.where(F.col("exit_plaza_id").isNotNull())
     agg = t.groupBy("trip_date", F.col("exit_plaza_id").alias("plaza_id")).agg(
-        F.count_distinct("txn_id").alias("trips"),
-        F.approx_count_distinct("tag_id", rsd).alias("_est"),
+        F.count(F.lit(1)).alias("trips"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("tag_id", lg_config_k)).alias("_est"),
     )
     return agg.select(
         "trip_date",

@@ -30,11 +30,18 @@ def write_csv(df: DataFrame, path: str, header: bool = False) -> None:
     )
 
 
+# On write a NULL is an empty unquoted field and an empty text is "" (Spark's
+# defaults). Reading with a NULL marker that text never holds (the NUL
+# character) keeps the two apart: only the unquoted empty field reads as NULL.
+READ_NULL_MARKER = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> DataFrame:
-    """Read CSV written by :func:`write_csv` under a declared schema."""
+    """Read CSV written by :func:`write_csv` under a declared schema; NULL and empty text stay apart."""
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
+        .option("nullValue", READ_NULL_MARKER)
         .option("header", str(header).lower())
         .option("multiLine", "true")
         .option("mode", "FAILFAST")

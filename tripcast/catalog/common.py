@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripcast import schema as S
 from tripcast.operators.trips import normalize_trips, prepare_trips
 from tripcast.sources.documents import read_documents, write_documents
 from tripcast.sources.tables import read_named_table
@@ -34,6 +35,23 @@ def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare_trips(txns(spark, tables_dir))
 
 
+def staged_trips(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """:func:`trips`, computed once and written below the run folder; read back.
+
+    Jobs that use trips in several branches of one plan (cohort, history,
+    labels, several windows or run dates) read this table: the delivery is
+    shuffled once to keep the latest version of each ``txn_id``, instead of
+    once per branch (twelve times for four stacked training windows), and
+    each branch then scans only the columns it needs. The write also cuts
+    the lineage, so a lost executor never recomputes the deduplication.
+    The files are those of the deduplicating shuffle, so their number and
+    size follow the session's shuffle partitioning.
+    """
+    path = f"{work_dir(spark, job)}/trips"
+    trips(spark, tables_dir).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(S.TRIPS).parquet(path)
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_named_table(spark, tables_dir, name)
 

@@ -83,7 +83,8 @@ def fill_missing_features(
 
 
 def _features(spark, tables_dir, plaza, window, history_start) -> DataFrame:
-    return J.cohort_features(K.trips(spark, tables_dir), plaza, window[0], window[1], history_start)
+    trips = K.staged_trips(spark, tables_dir, "cohort_features")
+    return J.cohort_features(trips, plaza, window[0], window[1], history_start)
 
 
 def cohort_features(

@@ -59,24 +59,23 @@ def plaza_scores_from_trips(
     spark: SparkSession, tables_dir: str, as_of=K.RUN_DATE, history_start=K.HISTORY_START
 ) -> DataFrame:
     """Derive grid, history and discount features from trips and score every tag at every listed plaza."""
-    return J.plaza_scores_from_trips(
-        K.trips(spark, tables_dir), K.table(spark, tables_dir, "toll_plazas"), as_of, history_start
-    )
+    trips = K.staged_trips(spark, tables_dir, "plaza_scores_from_trips")
+    return J.plaza_scores_from_trips(trips, K.table(spark, tables_dir, "toll_plazas"), as_of, history_start)
 
 
 def derive_scoring_inputs(
     spark: SparkSession, tables_dir: str, as_of=K.RUN_DATE, history_start=K.HISTORY_START
 ) -> DataFrame:
     """Write the grid, history and discount collections for a run date; return the stored grid."""
-    grid, history, discounts = J.scoring_inputs(K.trips(spark, tables_dir), as_of, history_start)
+    trips = K.staged_trips(spark, tables_dir, "scoring_inputs")
+    grid, history, discounts = J.scoring_inputs(trips, as_of, history_start)
     stored = K.publish(spark, "scoring_inputs", {"grid": grid, "history": history, "discounts": discounts})
     return stored["grid"]
 
 
 def _backtest(spark, tables_dir, dates, history_start):
-    return J.score_backtest(
-        K.trips(spark, tables_dir), K.table(spark, tables_dir, "toll_plazas"), dates[0], dates[1], history_start
-    )
+    trips = K.staged_trips(spark, tables_dir, "score_backtest")
+    return J.score_backtest(trips, K.table(spark, tables_dir, "toll_plazas"), dates[0], dates[1], history_start)
 
 
 def score_backtest(

@@ -31,7 +31,8 @@ def lag_labels(spark: SparkSession, tables_dir: str, plaza: str = K.PLAZA, windo
 
 
 def _training_rows(spark, tables_dir, plaza, window, skip_latest) -> DataFrame:
-    return J.training_set(K.trips(spark, tables_dir), plaza, window[0], window[1], skip_latest)
+    trips = K.staged_trips(spark, tables_dir, "training_set")
+    return J.training_set(trips, plaza, window[0], window[1], skip_latest)
 
 
 def export_training_rows(spark: SparkSession, rows: DataFrame, job: str) -> DataFrame:
@@ -59,14 +60,15 @@ def training_set_windows(
     spark: SparkSession, tables_dir: str, plaza: str = K.PLAZA, window_starts=TRAINING_WINDOW_STARTS
 ) -> DataFrame:
     """Training rows of several seven-day windows stacked by name, with ``window_start``."""
-    return J.training_set_windows(K.trips(spark, tables_dir), plaza, window_starts)
+    return J.training_set_windows(K.staged_trips(spark, tables_dir, "training_set_windows"), plaza, window_starts)
 
 
 def fit_pass_model(
     spark: SparkSession, tables_dir: str, plaza: str = K.PLAZA, window_starts=TRAINING_WINDOW_STARTS
 ) -> DataFrame:
     """Lag-flag weights fitted on the stacked training rows."""
-    return MD.fit_lag_weights(J.training_set_windows(K.trips(spark, tables_dir), plaza, window_starts))
+    trips = K.staged_trips(spark, tables_dir, "fit_pass_model")
+    return MD.fit_lag_weights(J.training_set_windows(trips, plaza, window_starts))
 
 
 def score_training_rows(
@@ -77,7 +79,7 @@ def score_training_rows(
     window_starts=TRAINING_WINDOW_STARTS,
 ) -> DataFrame:
     """The fitted lag weights applied to one window's training rows, beside the label."""
-    t = K.trips(spark, tables_dir)
+    t = K.staged_trips(spark, tables_dir, "score_training_rows")
     weights = MD.fit_lag_weights(J.training_set_windows(t, plaza, window_starts))
     rows = J.training_set(t, plaza, window[0], window[1])
     return MD.apply_lag_weights(rows, weights).select("tag_id", "anchor_date", "event", "probability")

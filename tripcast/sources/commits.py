@@ -58,7 +58,15 @@ def committed_slices(spark: SparkSession, table_dir: str, key_type: T.DataType)
 
 
 def write_attempt(df: DataFrame, table_dir: str, attempt: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as the data of ``attempt`` (a fresh folder; never overwrites)."""
+    """Write ``df`` as the data of ``attempt`` (a fresh folder; never overwrites).
+
+    A partitioned write is first rebalanced on its partition columns, so
+    adaptive execution groups each partition value into few files of the
+    advisory size (splitting a large value, merging small ones) instead of
+    one file per task and value.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -58,7 +58,7 @@ def rows_of_spark(df) -> list[tuple]:
 def rows_of_sql(con, sql: str, columns: list[str]) -> list[tuple]:
     rel = con.sql(sql)
     missing = [c for c in columns if c not in rel.columns]
-    assert not missing, f"reference SQL lacks columns {missing}"
+    assert not missing, f"expected-result SQL lacks columns {missing}"
     return [tuple(_norm(v) for v in r) for r in rel.select(*[f'"{c}"' for c in columns]).fetchall()]
 
 

@@ -51,7 +51,7 @@ def anchor_dates(
 def cohort_trips(spark: SparkSession, tables_dir: str, plaza: str = K.PLAZA, window=K.WINDOW) -> DataFrame:
     """Trips of cohort tags up to and including each tag's anchor date."""
     t, cohort = _cohort(spark, tables_dir, plaza, window)
-    return TP.cohort_trips(t, cohort).select("txn_id", "tag_id", "exit_plaza_id", "exit_ts", "trip_date", "anchor_date")
+    return TP.cohort_trips(t, cohort, window).select("txn_id", "tag_id", "exit_plaza_id", "exit_ts", "trip_date", "anchor_date")
 
 
 def lookback_trips(
@@ -65,9 +65,9 @@ def lookback_trips(
     """Cohort tags' trips in the week before the anchor (``week``) or since the history start (``history``)."""
     t, cohort = _cohort(spark, tables_dir, plaza, window)
     if mode == "week":
-        out = TP.lookback_trips(t, cohort, days=7)
+        out = TP.lookback_trips(t, cohort, days=7, window=window)
     elif mode == "history":
-        out = TP.lookback_trips(t, cohort, days=None, since=history_start)
+        out = TP.lookback_trips(t, cohort, days=None, since=history_start, window=window)
     else:
         raise ValueError("mode must be 'week' or 'history'")
     return out.select(
@@ -79,7 +79,7 @@ def lookback_trips(
 def last_trip_before(spark: SparkSession, tables_dir: str, plaza: str = K.PLAZA, window=K.WINDOW) -> DataFrame:
     """Each cohort tag's last trip strictly before its anchor day."""
     t, cohort = _cohort(spark, tables_dir, plaza, window)
-    return TP.last_trip_before(t, cohort).select(
+    return TP.last_trip_before(t, cohort, window=window).select(
         "tag_id", "anchor_date", "txn_id", "exit_ts", "exit_plaza_id", "response_code"
     )
 
@@ -87,7 +87,7 @@ def last_trip_before(spark: SparkSession, tables_dir: str, plaza: str = K.PLAZA,
 def split_at_anchor(spark: SparkSession, tables_dir: str, plaza: str = K.PLAZA, window=K.WINDOW) -> DataFrame:
     """Accepted exits at the plaza of training-cohort tags, marked observation or performance."""
     t, cohort = _cohort(spark, tables_dir, plaza, window, True)
-    return TP.split_at_anchor(t, cohort, plaza).select(
+    return TP.split_at_anchor(t, cohort, plaza, window).select(
         "txn_id", "tag_id", "trip_date", "anchor_date", F.col("gap").cast("int").alias("gap"), "part"
     )
 
@@ -95,7 +95,7 @@ def split_at_anchor(spark: SparkSession, tables_dir: str, plaza: str = K.PLAZA,
 def lag_slices(spark: SparkSession, tables_dir: str, plaza: str = K.PLAZA, window=K.WINDOW) -> DataFrame:
     """Accepted exits at the plaza on each of the seven days before the anchor, with their lag."""
     t, cohort = _cohort(spark, tables_dir, plaza, window, True)
-    return TP.lag_slices(t, cohort, plaza).select("txn_id", "tag_id", "trip_date", "anchor_date", "lag")
+    return TP.lag_slices(t, cohort, plaza, window=window).select("txn_id", "tag_id", "trip_date", "anchor_date", "lag")
 
 
 def cohort_label_counts(spark: SparkSession, tables_dir: str, window=K.WINDOW) -> DataFrame:

@@ -21,6 +21,11 @@ def quarantine_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.quarantine(latest_versions(K.txns(spark, tables_dir)))
 
 
+def plaza_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exit day and (entry plaza, exit plaza): trips, distinct tags and mean travel minutes."""
+    return M.plaza_pair_flows(K.trips(spark, tables_dir))
+
+
 def approx_daily_plaza_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per exit day and plaza: exact trips and an estimated number of distinct tags."""
     return M.approx_daily_plaza_tags(K.trips(spark, tables_dir))

@@ -1,4 +1,4 @@
--- Reference result in DuckDB SQL over the tables registered as views by name.
+-- What this query returns, stated in DuckDB SQL over the tables registered as views by name.
 WITH trips AS (
     SELECT * REPLACE (trim(tag_id) AS tag_id), CAST(exit_ts AS DATE) AS trip_date
     FROM toll_txns

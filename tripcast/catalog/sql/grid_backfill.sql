@@ -1,4 +1,4 @@
--- Reference result in DuckDB SQL over the tables registered as views by name.
+-- What this query returns, stated in DuckDB SQL over the tables registered as views by name.
 WITH docs AS (
     SELECT DISTINCT trim(tag_id) AS tag_id, exit_plaza_id AS plaza_id, CAST(posted_ts AS DATE) AS p
     FROM qualified_trips WHERE posted_ts IS NOT NULL AND exit_plaza_id IS NOT NULL

@@ -1,4 +1,4 @@
--- Reference result in DuckDB SQL over the tables registered as views by name.
+-- What this query returns, stated in DuckDB SQL over the tables registered as views by name.
 SELECT trim(tag_id) AS tag_id, plaza_id, as_of, travelled_1, travelled_2, travelled_3, travelled_4, travelled_5, travelled_6, travelled_7, daily_pass
 FROM week_flags
 QUALIFY row_number() OVER (

@@ -1,4 +1,4 @@
--- Reference result in DuckDB SQL over the tables registered as views by name.
+-- What this query returns, stated in DuckDB SQL over the tables registered as views by name.
 WITH listed AS (SELECT DISTINCT plaza_id FROM toll_plazas),
 flags AS (
     SELECT

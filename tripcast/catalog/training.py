@@ -22,12 +22,12 @@ def _accepted_cohort(spark, tables_dir, plaza, window):
 
 def event_label(spark: SparkSession, tables_dir: str, plaza: str = K.PLAZA, window=K.WINDOW) -> DataFrame:
     """Per training-cohort tag: 1 if it made an accepted exit at the plaza on its anchor day."""
-    return TR.event_label(*_accepted_cohort(spark, tables_dir, plaza, window), plaza)
+    return TR.event_label(*_accepted_cohort(spark, tables_dir, plaza, window), plaza, window)
 
 
 def lag_labels(spark: SparkSession, tables_dir: str, plaza: str = K.PLAZA, window=K.WINDOW) -> DataFrame:
     """Per training-cohort tag: accepted exits at the plaza on each of the seven days before its anchor."""
-    return TR.lag_labels(*_accepted_cohort(spark, tables_dir, plaza, window), plaza)
+    return TR.lag_labels(*_accepted_cohort(spark, tables_dir, plaza, window), plaza, window=window)
 
 
 def _training_rows(spark, tables_dir, plaza, window, skip_latest) -> DataFrame:

@@ -22,6 +22,27 @@ def daily_plaza_tags(trips: DataFrame) -> DataFrame:
     )
 
 
+def plaza_pair_flows(trips: DataFrame) -> DataFrame:
+    """Per (exit day, entry plaza, exit plaza): trips, distinct tags and mean travel minutes.
+
+    The origin-destination view of the trips: the cohort reads entry plazas,
+    the grids and discounts exit plazas, and this puts the two side by side.
+    Trips without an entry or exit plaza are left out. ``avg_minutes`` is the
+    mean of ``exit_ts - entry_ts`` in minutes over the group's trips whose
+    entry is not after the exit (NULL when there is none); the difference is
+    taken on zone-less wall-clock times. ``trips`` holds one row per
+    ``txn_id``, so the trip count is a row count; the distinct-tag count is
+    exact and aggregates by tag first, so a busy plaza pair spreads over tasks.
+    """
+    t = trips.where(F.col("entry_plaza_id").isNotNull() & F.col("exit_plaza_id").isNotNull())
+    minutes = F.expr("timestampdiff(MICROSECOND, entry_ts, exit_ts)") / F.lit(60_000_000.0)
+    return t.groupBy("trip_date", "entry_plaza_id", "exit_plaza_id").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_distinct("tag_id").alias("tags"),
+        F.avg(F.when(F.col("entry_ts") <= F.col("exit_ts"), minutes)).alias("avg_minutes"),
+    )
+
+
 def approx_daily_plaza_tags(trips: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """Per (exit day, exit plaza): exact trips and an HLL sketch estimate of distinct tags.
 

@@ -13,16 +13,18 @@ from pyspark.sql import functions as F
 
 from tripcast import schema as S
 from tripcast.functions import day_flag
-from tripcast.operators.temporal import GAP, training_trips
+from tripcast.operators.temporal import GAP, training_trips, within_window
 from tripcast.sources.tables import conform
 
 
-def anchor_labels(trips: DataFrame, cohort: DataFrame, plaza: str, days: int = 7) -> DataFrame:
+def anchor_labels(
+    trips: DataFrame, cohort: DataFrame, plaza: str, days: int = 7, window: tuple | None = None
+) -> DataFrame:
     """Per cohort tag: ``event`` (accepted exit at ``plaza`` on the anchor day) and ``lag_1..lag_days``.
 
     Every cohort tag appears; flags are 0 where the tag made no such exit.
     """
-    t = training_trips(trips, cohort, plaza).where(F.col(GAP) <= days)
+    t = training_trips(within_window(trips, window, before=days), cohort, plaza).where(F.col(GAP) <= days)
     flags = t.groupBy("tag_id").agg(
         day_flag(F.col(GAP) == 0).alias("event"),
         *[day_flag(F.col(GAP) == k).alias(f"lag_{k}") for k in range(1, days + 1)],
@@ -32,19 +34,23 @@ def anchor_labels(trips: DataFrame, cohort: DataFrame, plaza: str, days: int = 7
     return out.fillna(0, subset=labels)
 
 
-def event_label(trips: DataFrame, cohort: DataFrame, plaza: str) -> DataFrame:
+def event_label(trips: DataFrame, cohort: DataFrame, plaza: str, window: tuple | None = None) -> DataFrame:
     """``event`` per cohort tag."""
-    return anchor_labels(trips, cohort, plaza).select("tag_id", "anchor_date", "event")
+    return anchor_labels(trips, cohort, plaza, window=window).select("tag_id", "anchor_date", "event")
 
 
-def lag_labels(trips: DataFrame, cohort: DataFrame, plaza: str, days: int = 7) -> DataFrame:
+def lag_labels(
+    trips: DataFrame, cohort: DataFrame, plaza: str, days: int = 7, window: tuple | None = None
+) -> DataFrame:
     """``lag_1..lag_days`` per cohort tag; each lag looks at its own day only."""
-    return anchor_labels(trips, cohort, plaza, days).select(
+    return anchor_labels(trips, cohort, plaza, days, window).select(
         "tag_id", "anchor_date", *[f"lag_{k}" for k in range(1, days + 1)]
     )
 
 
-def labelled_last_trips(trips: DataFrame, cohort: DataFrame, plaza: str, days: int = 7) -> DataFrame:
+def labelled_last_trips(
+    trips: DataFrame, cohort: DataFrame, plaza: str, days: int = 7, window: tuple | None = None
+) -> DataFrame:
     """Per cohort tag: its last accepted exit at ``plaza`` before the anchor, with ``event`` and lag flags.
 
     One aggregation per tag computes the whole latest row (``max_by`` on
@@ -52,7 +58,7 @@ def labelled_last_trips(trips: DataFrame, cohort: DataFrame, plaza: str, days: i
     so the plan has one join and one shuffle. Tags without an earlier
     accepted exit at the plaza are absent.
     """
-    t = training_trips(trips, cohort, plaza)
+    t = training_trips(trips, cohort, plaza, window)
     before = F.col(GAP) >= 1
     row_cols = S.TXN_COLUMNS[:12]
     last = F.max_by(

@@ -164,7 +164,8 @@ def training_set(trips: DataFrame, plaza: str, window_start, window_end, skip_la
     """
     cohort = C.label_cohort(trips, plaza, window_start, window_end, accepted_negatives=True)
     kept = C.keep_anchors(cohort, C.anchor_dates(cohort, skip_latest))
-    return TR.conform_training_rows(TR.labelled_last_trips(trips, kept, plaza))
+    rows = TR.labelled_last_trips(trips, kept, plaza, window=(window_start, window_end))
+    return TR.conform_training_rows(rows)
 
 
 def training_set_windows(

@@ -90,19 +90,32 @@ def lookback_trips(
     return a.where(F.col("trip_date") >= date_param(since, "history start"))
 
 
+def latest_per_tag_day(trips: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per (tag, trip date): the day's latest trip as the struct ``_last``, by ``(exit_ts, txn_id)``.
+
+    A ``max_by`` aggregation that Spark combines in each task before the
+    shuffle, so a tag holding a large share of all trips sends one row per
+    task and day, never its trips, into the joins that follow.
+    """
+    best = F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct("exit_ts", "txn_id"))
+    return trips.groupBy("tag_id", "trip_date").agg(best.alias("_last"))
+
+
 def last_trip_before(
     trips: DataFrame, cohort: DataFrame, columns: list[str] | None = None, window: tuple | None = None
 ) -> DataFrame:
     """For each cohort tag, its last trip dated strictly before the anchor day.
 
     Last by ``exit_ts``, ties to the greater ``txn_id``; tags without one are
-    absent. A backward as-of join written as an equi join on the tag, a
-    ``gap >= 1`` residual and a per-tag ``max_by`` that Spark pre-aggregates
-    before the shuffle.
+    absent. A backward as-of join: trips are first reduced to each tag's
+    latest trip per day, then joined on the tag with a ``gap >= 1`` residual,
+    and the latest of those days is kept per tag, again combined before the
+    shuffle.
     """
     cols = columns or S.TXN_COLUMNS
-    a = anchored(within_window(trips, window, before=None, after=1), cohort).where(F.col(GAP) >= 1)
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct("exit_ts", "txn_id"))
+    days = latest_per_tag_day(within_window(trips, window, before=None, after=1), cols)
+    a = anchored(days, cohort).where(F.col(GAP) >= 1)
+    best = F.max_by(F.col("_last"), F.struct("_last.exit_ts", "_last.txn_id"))
     return a.groupBy("tag_id", "anchor_date").agg(best.alias("_t")).select(
         "tag_id", "anchor_date", *[F.col(f"_t.{c}").alias(c) for c in cols if c != "tag_id"]
     )

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tripcast import schema as S
 from tripcast.functions import day_flag
-from tripcast.operators.temporal import GAP, training_trips, within_window
+from tripcast.operators.temporal import GAP, gap, latest_per_tag_day, within_window
+from tripcast.operators.trips import EXIT, filter_trips
 from tripcast.sources.tables import conform
 
 
@@ -23,8 +24,13 @@ def anchor_labels(
     """Per cohort tag: ``event`` (accepted exit at ``plaza`` on the anchor day) and ``lag_1..lag_days``.
 
     Every cohort tag appears; flags are 0 where the tag made no such exit.
+    The labels only ask on which days a tag exited, so the accepted exits are
+    reduced to distinct (tag, day) pairs before the join to the cohort.
     """
-    t = training_trips(within_window(trips, window, before=days), cohort, plaza).where(F.col(GAP) <= days)
+    acc = filter_trips(within_window(trips, window, before=days), plaza, EXIT, accepted_only=True)
+    exit_days = acc.select("tag_id", "trip_date").distinct()
+    t = exit_days.join(cohort.select("tag_id", "anchor_date"), "tag_id").withColumn(GAP, gap())
+    t = t.where(F.col(GAP).between(0, days))
     flags = t.groupBy("tag_id").agg(
         day_flag(F.col(GAP) == 0).alias("event"),
         *[day_flag(F.col(GAP) == k).alias(f"lag_{k}") for k in range(1, days + 1)],
@@ -53,26 +59,28 @@ def labelled_last_trips(
 ) -> DataFrame:
     """Per cohort tag: its last accepted exit at ``plaza`` before the anchor, with ``event`` and lag flags.
 
-    One aggregation per tag computes the whole latest row (``max_by`` on
-    ``(exit_ts, txn_id)`` over trips before the anchor day) and every label,
-    so the plan has one join and one shuffle. Tags without an earlier
-    accepted exit at the plaza are absent.
+    The accepted exits are first reduced to each tag's latest trip per day
+    (combined before the shuffle, so a heavy tag contributes one row per
+    day); the join to the cohort then carries tag-days, and one aggregation
+    per tag takes the latest day before the anchor (``max_by`` on
+    ``(exit_ts, txn_id)``) and every label. Tags without an earlier accepted
+    exit at the plaza are absent.
     """
-    t = training_trips(trips, cohort, plaza, window)
-    before = F.col(GAP) >= 1
     row_cols = S.TXN_COLUMNS[:12]
-    last = F.max_by(
-        F.struct(*[F.col(c) for c in row_cols]),
-        F.when(before, F.struct("exit_ts", "txn_id")),
-    )
+    acc = filter_trips(within_window(trips, window, before=None), plaza, EXIT, accepted_only=True)
+    per_day = latest_per_tag_day(acc, row_cols)
+    t = per_day.join(cohort.select("tag_id", "anchor_date"), "tag_id").withColumn(GAP, gap())
+    t = t.where(F.col(GAP) >= 0)
+    before = F.col(GAP) >= 1
+    last = F.max_by(F.col("_last"), F.when(before, F.struct("_last.exit_ts", "_last.txn_id")))
     agg = t.groupBy("tag_id", "anchor_date").agg(
-        last.alias("_last"),
+        last.alias("_best"),
         day_flag(F.col(GAP) == 0).alias("event"),
         *[day_flag(F.col(GAP) == k).alias(f"lag_{k}") for k in range(1, days + 1)],
     )
-    agg = agg.where(F.col("_last").isNotNull())
+    agg = agg.where(F.col("_best").isNotNull())
     return agg.select(
-        *[F.col(f"_last.{c}").alias(c) for c in row_cols],
+        *[F.col(f"_best.{c}").alias(c) for c in row_cols],
         "event",
         "anchor_date",
         *[f"lag_{k}" for k in range(1, days + 1)],

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 
 from tests import fixture as FX
 from tripcast import schema as S
-from tripcast.sources import conform, jdbc_read_options, read_csv, read_documents, write_csv, write_documents
+from tripcast.sources import jdbc_read_options, read_csv, read_documents, write_csv, write_documents
 
 
 @pytest.fixture()

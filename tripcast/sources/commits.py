@@ -79,18 +79,22 @@ def read_committed_slices(
     schema: T.StructType,
     key_type: T.DataType,
     max_slice=None,
+    only=None,
 ) -> DataFrame:
     """Every committed slice's rows, each slice from the latest attempt that committed it.
 
     For tables that grow by appending one slice per commit (a micro-batch, a
     day): the result is the union of all slices, optionally only those whose
-    key is at most ``max_slice``. A replayed slice is read once.
+    key is at most ``max_slice``, or only the slice ``only``. A replayed slice
+    is read once.
     """
     c = _commit_log(spark, table_dir, key_type)
     if c is None:
         return spark.createDataFrame([], schema)
     if max_slice is not None:
         c = c.where(F.col("slice") <= F.lit(max_slice))
+    if only is not None:
+        c = c.where(F.col("slice") == F.lit(only))
     latest = c.groupBy("slice").agg(F.max("attempt").alias("attempt")).select("attempt")
     full = T.StructType(schema.fields + [T.StructField("attempt", T.StringType(), True)])
     data = spark.read.schema(full).option("basePath", f"{table_dir}/{DATA}").parquet(f"{table_dir}/{DATA}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.functions import date_param
+from tripcast.functions import accepted, date_param
 from tripcast.operators import cohort as C
 
 
@@ -100,24 +100,24 @@ def heavy_hitter_tags(trips: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def cohort_label_counts(trips: DataFrame, window_start, window_end) -> DataFrame:
-    """Per entry plaza: cohort size, positives, negatives, late negatives and the accepted-cohort size."""
-    c = C.label_cohort(trips, None, window_start, window_end)
-    acc = C.label_cohort(trips, None, window_start, window_end, accepted_negatives=True)
-    w2 = date_param(window_end)
-    counts = c.groupBy("plaza_id").agg(
-        F.count(F.lit(1)).alias("tags"),
-        F.sum("in_window").cast("long").alias("positives"),
-        F.sum(1 - F.col("in_window")).cast("long").alias("negatives"),
-        F.sum(F.when((F.col("in_window") == 0) & (F.col("recent_date") > w2), 1).otherwise(0))
-        .cast("long")
-        .alias("negatives_after_window"),
+    """Per entry plaza: cohort size, positives, negatives, late negatives and the accepted-cohort size.
+
+    Both cohorts come from one grouping per (plaza, tag) of the entering
+    trips: the latest in-window entry, the latest entry of any code and the
+    latest accepted entry, so the trips are scanned and shuffled once.
+    """
+    w1, w2 = date_param(window_start), date_param(window_end)
+    t = C.entering_trips(trips, None)
+    per_tag = t.groupBy("plaza_id", "tag_id").agg(
+        F.max(F.when(F.col("trip_date").between(w1, w2), F.col("trip_date"))).alias("_in"),
+        F.max("trip_date").alias("_any"),
+        F.max(F.when(accepted(), F.col("trip_date"))).alias("_acc"),
     )
-    acc_counts = acc.groupBy("plaza_id").agg(F.count(F.lit(1)).alias("accepted_tags"))
-    return counts.join(acc_counts, "plaza_id", "left").select(
-        "plaza_id",
-        "tags",
-        "positives",
-        "negatives",
-        "negatives_after_window",
-        F.coalesce("accepted_tags", F.lit(0)).cast("long").alias("accepted_tags"),
+    lapsed = F.col("_in").isNull()
+    return per_tag.groupBy("plaza_id").agg(
+        F.count(F.lit(1)).cast("long").alias("tags"),
+        F.count("_in").cast("long").alias("positives"),
+        F.sum(F.when(lapsed, 1).otherwise(0)).cast("long").alias("negatives"),
+        F.sum(F.when(lapsed & (F.col("_any") > w2), 1).otherwise(0)).cast("long").alias("negatives_after_window"),
+        F.sum(F.when(~lapsed | F.col("_acc").isNotNull(), 1).otherwise(0)).cast("long").alias("accepted_tags"),
     )

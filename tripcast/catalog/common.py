@@ -52,6 +52,23 @@ def staged_trips(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
     return spark.read.schema(S.TRIPS).parquet(path)
 
 
+def stage(spark: SparkSession, df: DataFrame, job: str, name: str) -> DataFrame:
+    """``df`` written once to a fresh folder below the run folder of ``job`` and read back.
+
+    For an intermediate result that several branches of a plan read (a
+    labelled cohort): it is computed once, and the branches scan the stored
+    copy. The write also cuts the lineage.
+    """
+    path = f"{work_dir(spark, job)}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def stager(spark: SparkSession, job: str, name: str):
+    """A one-argument form of :func:`stage` for jobs that stage several frames of one kind."""
+    return lambda df: stage(spark, df, job, name)
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_named_table(spark, tables_dir, name)
 

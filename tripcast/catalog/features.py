@@ -84,7 +84,8 @@ def fill_missing_features(
 
 def _features(spark, tables_dir, plaza, window, history_start) -> DataFrame:
     trips = K.staged_trips(spark, tables_dir, "cohort_features")
-    return J.cohort_features(trips, plaza, window[0], window[1], history_start)
+    cohort = K.stage(spark, C.label_cohort(trips, plaza, window[0], window[1]), "cohort_features", "cohort")
+    return J.cohort_features(trips, plaza, window[0], window[1], history_start, cohort=cohort)
 
 
 def cohort_features(

@@ -32,7 +32,7 @@ def lag_labels(spark: SparkSession, tables_dir: str, plaza: str = K.PLAZA, windo
 
 def _training_rows(spark, tables_dir, plaza, window, skip_latest) -> DataFrame:
     trips = K.staged_trips(spark, tables_dir, "training_set")
-    return J.training_set(trips, plaza, window[0], window[1], skip_latest)
+    return J.training_set(trips, plaza, window[0], window[1], skip_latest, K.stager(spark, "training_set", "cohort"))
 
 
 def export_training_rows(spark: SparkSession, rows: DataFrame, job: str) -> DataFrame:
@@ -60,7 +60,8 @@ def training_set_windows(
     spark: SparkSession, tables_dir: str, plaza: str = K.PLAZA, window_starts=TRAINING_WINDOW_STARTS
 ) -> DataFrame:
     """Training rows of several seven-day windows stacked by name, with ``window_start``."""
-    return J.training_set_windows(K.staged_trips(spark, tables_dir, "training_set_windows"), plaza, window_starts)
+    trips = K.staged_trips(spark, tables_dir, "training_set_windows")
+    return J.training_set_windows(trips, plaza, window_starts, stage=K.stager(spark, "training_set_windows", "cohort"))
 
 
 def fit_pass_model(

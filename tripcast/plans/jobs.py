@@ -9,7 +9,7 @@ dates it affects.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,6 +89,7 @@ def cohort_features(
     window_end,
     history_start,
     days: int = DAYS,
+    cohort: DataFrame | None = None,
 ) -> DataFrame:
     """Cohort labels with seven-day flags, recent discount and history features at each tag's own anchor.
 
@@ -97,10 +98,13 @@ def cohort_features(
     history at every plaza from ``history_start`` to the day before the
     anchor. ``plaza=None`` builds every entry plaza's cohort in one plan,
     keyed by (plaza, tag). The result also carries ``anchor_date``,
-    ``recent_date`` and ``in_window``.
+    ``recent_date`` and ``in_window``. ``cohort`` may pass in the labelled
+    cohort already computed (for example written once and read back, as the
+    three feature branches each read it).
     """
     window = (window_start, window_end)
-    cohort = C.label_cohort(trips, plaza, window_start, window_end)
+    if cohort is None:
+        cohort = C.label_cohort(trips, plaza, window_start, window_end)
     week = FT.week_features(trips, cohort, days, window)
     hist = FT.history_features(trips, cohort, history_start, window)
     full = FT.fill_missing_features(cohort, hist).join(
@@ -156,13 +160,24 @@ def plaza_scores_from_trips(trips: DataFrame, plazas: DataFrame, as_of, history_
     return SC.score(rows, STANDARD_MODEL).select("tag_id", "plaza_id", "probability")
 
 
-def training_set(trips: DataFrame, plaza: str, window_start, window_end, skip_latest: int = 0) -> DataFrame:
+def training_set(
+    trips: DataFrame,
+    plaza: str,
+    window_start,
+    window_end,
+    skip_latest: int = 0,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Training rows: per cohort tag, its last accepted exit at ``plaza`` before its anchor, labelled.
 
     The cohort counts lapsed tags only through accepted entries; the newest
-    ``skip_latest`` anchor dates and their tags are left out.
+    ``skip_latest`` anchor dates and their tags are left out. ``stage``, when
+    given, materialises the cohort once (it feeds both the anchor ranking
+    and the labelled rows).
     """
     cohort = C.label_cohort(trips, plaza, window_start, window_end, accepted_negatives=True)
+    if stage is not None:
+        cohort = stage(cohort)
     kept = C.keep_anchors(cohort, C.anchor_dates(cohort, skip_latest))
     rows = TR.labelled_last_trips(trips, kept, plaza, window=(window_start, window_end))
     return TR.conform_training_rows(rows)
@@ -174,17 +189,18 @@ def training_set_windows(
     window_starts: Sequence,
     days: int = DAYS,
     skip_latest: int = 0,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """:func:`training_set` for several ``days``-long windows, stacked by column name with ``window_start``.
 
-    The windows share the trips plan, so Spark computes the deduplicated
-    trips once and reuses that exchange in every branch.
+    ``stage`` is passed on to :func:`training_set` for each window's cohort.
     """
     frames = []
     for start in window_starts:
         w1 = run_date(start, "window start")
         w2 = w1 + dt.timedelta(days=days - 1)
-        frames.append(training_set(trips, plaza, w1, w2, skip_latest).withColumn("window_start", F.lit(w1)))
+        rows = training_set(trips, plaza, w1, w2, skip_latest, stage)
+        frames.append(rows.withColumn("window_start", F.lit(w1)))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

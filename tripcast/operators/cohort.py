@@ -67,6 +67,47 @@ def label_cohort(
     )
 
 
+def label_cohort_windows(
+    trips: DataFrame,
+    plaza: str | None,
+    windows: list[tuple[dt.date, dt.date]],
+    accepted_negatives: bool = False,
+) -> DataFrame:
+    """:func:`label_cohort` for several performance windows from one grouping, with ``window_start``.
+
+    Each (plaza, tag) is grouped once with one conditional maximum per window
+    and one over all qualifying entries; the windows then become rows. One
+    scan and one shuffle serve every window.
+    """
+    t = entering_trips(trips, plaza)
+    qualifies = accepted() if accepted_negatives else F.lit(True)
+    bounds = [(date_param(a, "window start"), date_param(b, "window end")) for a, b in windows]
+    per_tag = t.groupBy("plaza_id", "tag_id").agg(
+        *[
+            F.max(F.when(F.col("trip_date").between(w1, w2), F.col("trip_date"))).alias(f"_in{i}")
+            for i, (w1, w2) in enumerate(bounds)
+        ],
+        F.max(F.when(qualifies, F.col("trip_date"))).alias("_last_any"),
+    )
+    per_window = per_tag.select(
+        "plaza_id",
+        "tag_id",
+        "_last_any",
+        F.explode(
+            F.array(*[F.struct(w1.alias("window_start"), F.col(f"_in{i}").alias("_last_in")) for i, (w1, _) in enumerate(bounds)])
+        ).alias("_w"),
+    ).select("plaza_id", "tag_id", "_last_any", "_w.window_start", "_w._last_in")
+    labelled = per_window.where(F.col("_last_in").isNotNull() | F.col("_last_any").isNotNull())
+    return labelled.select(
+        "plaza_id",
+        "tag_id",
+        "window_start",
+        F.coalesce("_last_in", "_last_any").alias("recent_date"),
+        F.when(F.col("_last_in").isNotNull(), 1).otherwise(0).cast("int").alias("in_window"),
+        F.coalesce(F.col("_last_in"), F.col("window_start")).alias("anchor_date"),
+    )
+
+
 def active_tags(trips: DataFrame, plaza: str, window_start: dt.date | str, window_end: dt.date | str) -> DataFrame:
     """Tags that entered at ``plaza`` in the window, with their last in-window date."""
     w1, w2 = date_param(window_start), date_param(window_end)
@@ -90,8 +131,8 @@ def lapsed_tags(
     return cohort.where(F.col("in_window") == 0).select("tag_id", F.col("recent_date").alias("last_date"))
 
 
-def anchor_dates(cohort: DataFrame, skip_latest: int = 0) -> DataFrame:
-    """Distinct anchor dates per plaza, newest first, less the newest ``skip_latest``.
+def anchor_dates(cohort: DataFrame, skip_latest: int = 0, keys: tuple[str, ...] = ("plaza_id",)) -> DataFrame:
+    """Distinct anchor dates per plaza (or per ``keys``), newest first, less the newest ``skip_latest``.
 
     ``position`` ranks the remaining dates from 1 (newest). Anchors lie in the
     performance window, so each plaza has at most one date per window day and
@@ -99,13 +140,14 @@ def anchor_dates(cohort: DataFrame, skip_latest: int = 0) -> DataFrame:
     """
     if skip_latest < 0:
         raise ValueError("skip_latest must not be negative")
-    w = Window.partitionBy("plaza_id").orderBy(F.col("anchor_date").desc())
-    ranked = cohort.select("plaza_id", "anchor_date").distinct().withColumn("_r", F.row_number().over(w))
+    w = Window.partitionBy(*keys).orderBy(F.col("anchor_date").desc())
+    ranked = cohort.select(*keys, "anchor_date").distinct().withColumn("_r", F.row_number().over(w))
     return ranked.where(F.col("_r") > skip_latest).select(
-        "plaza_id", "anchor_date", (F.col("_r") - skip_latest).cast("int").alias("position")
+        *keys, "anchor_date", (F.col("_r") - skip_latest).cast("int").alias("position")
     )
 
 
-def keep_anchors(cohort: DataFrame, anchors: DataFrame) -> DataFrame:
+def keep_anchors(cohort: DataFrame, anchors: DataFrame, keys: tuple[str, ...] = ("plaza_id",)) -> DataFrame:
     """Cohort rows whose anchor survived :func:`anchor_dates`."""
-    return cohort.join(anchors.select("plaza_id", "anchor_date"), ["plaza_id", "anchor_date"], "left_semi")
+    on = [*keys, "anchor_date"]
+    return cohort.join(anchors.select(*on), on, "left_semi")

@@ -55,7 +55,12 @@ def lag_labels(
 
 
 def labelled_last_trips(
-    trips: DataFrame, cohort: DataFrame, plaza: str, days: int = 7, window: tuple | None = None
+    trips: DataFrame,
+    cohort: DataFrame,
+    plaza: str,
+    days: int = 7,
+    window: tuple | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per cohort tag: its last accepted exit at ``plaza`` before the anchor, with ``event`` and lag flags.
 
@@ -64,22 +69,24 @@ def labelled_last_trips(
     day); the join to the cohort then carries tag-days, and one aggregation
     per tag takes the latest day before the anchor (``max_by`` on
     ``(exit_ts, txn_id)``) and every label. Tags without an earlier accepted
-    exit at the plaza are absent.
+    exit at the plaza are absent. ``carry`` names cohort columns (such as
+    ``window_start``) that key the rows and are kept in the output.
     """
     row_cols = S.TXN_COLUMNS[:12]
     acc = filter_trips(within_window(trips, window, before=None), plaza, EXIT, accepted_only=True)
     per_day = latest_per_tag_day(acc, row_cols)
-    t = per_day.join(cohort.select("tag_id", "anchor_date"), "tag_id").withColumn(GAP, gap())
+    t = per_day.join(cohort.select("tag_id", "anchor_date", *carry), "tag_id").withColumn(GAP, gap())
     t = t.where(F.col(GAP) >= 0)
     before = F.col(GAP) >= 1
     last = F.max_by(F.col("_last"), F.when(before, F.struct("_last.exit_ts", "_last.txn_id")))
-    agg = t.groupBy("tag_id", "anchor_date").agg(
+    agg = t.groupBy("tag_id", "anchor_date", *carry).agg(
         last.alias("_best"),
         day_flag(F.col(GAP) == 0).alias("event"),
         *[day_flag(F.col(GAP) == k).alias(f"lag_{k}") for k in range(1, days + 1)],
     )
     agg = agg.where(F.col("_best").isNotNull())
     return agg.select(
+        *carry,
         *[F.col(f"_best.{c}").alias(c) for c in row_cols],
         "event",
         "anchor_date",

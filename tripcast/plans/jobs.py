@@ -191,20 +191,23 @@ def training_set_windows(
     skip_latest: int = 0,
     stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """:func:`training_set` for several ``days``-long windows, stacked by column name with ``window_start``.
+    """:func:`training_set` for several ``days``-long windows, stacked with ``window_start``.
 
-    ``stage`` is passed on to :func:`training_set` for each window's cohort.
+    The window is a key, not a loop: one grouping labels every window's
+    cohort, anchors are ranked per window, and one pass over the accepted
+    exits builds every window's rows, so the work does not multiply with the
+    number of windows. ``stage``, when given, materialises the cohorts once.
     """
-    frames = []
-    for start in window_starts:
-        w1 = run_date(start, "window start")
-        w2 = w1 + dt.timedelta(days=days - 1)
-        rows = training_set(trips, plaza, w1, w2, skip_latest, stage)
-        frames.append(rows.withColumn("window_start", F.lit(w1)))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select("window_start", *S.TRAINING_COLUMNS)
+    starts = [run_date(s, "window start") for s in window_starts]
+    windows = [(w1, w1 + dt.timedelta(days=days - 1)) for w1 in starts]
+    cohort = C.label_cohort_windows(trips, plaza, windows, accepted_negatives=True)
+    if stage is not None:
+        cohort = stage(cohort)
+    keys = ("plaza_id", "window_start")
+    kept = C.keep_anchors(cohort, C.anchor_dates(cohort, skip_latest, keys), keys)
+    span = (min(w1 for w1, _ in windows), max(w2 for _, w2 in windows))
+    rows = TR.labelled_last_trips(trips, kept, plaza, window=span, carry=("window_start",))
+    return rows.select("window_start", *[F.col(f.name).cast(f.dataType) for f in S.TRAINING_ROWS.fields])
 
 
 def _date_range(first, last) -> tuple[dt.date, dt.date]:

@@ -51,3 +51,16 @@ def test_jobs_do_not_grow_with_dates(spark, small_dir):
     many = plan_text(scoring.score_backtest(spark, small_dir, dates=("2025-04-01", "2025-05-31")))
     assert one.count("Exchange") == many.count("Exchange")
     assert os.path.isdir(small_dir)
+
+
+def test_plaza_list_is_broadcast_only_under_its_limit(spark, small_dir):
+    from tripcast.catalog import common as K
+    from tripcast.operators.scoring import at_listed_plazas
+
+    grid = K.table(spark, small_dir, "week_flags")
+    plazas = K.table(spark, small_dir, "toll_plazas")
+    small = at_listed_plazas(grid, plazas)
+    large = at_listed_plazas(grid, plazas, max_broadcast=0)
+    assert "broadcast" in small._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in large._jdf.queryExecution().logical().toString().lower()
+    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)

@@ -38,6 +38,23 @@ def listed_plazas(plazas: DataFrame) -> DataFrame:
     return plazas.select("plaza_id").where(F.col("plaza_id").isNotNull()).distinct()
 
 
+# The plaza list is broadcast to every task only while it holds at most this many codes.
+MAX_BROADCAST_PLAZAS = 100_000
+
+
+def at_listed_plazas(df: DataFrame, plazas: DataFrame, max_broadcast: int = MAX_BROADCAST_PLAZAS) -> DataFrame:
+    """Rows of ``df`` whose ``plaza_id`` is in the plaza list.
+
+    The list is sent to every task when one small count shows it holds at
+    most ``max_broadcast`` codes, so the rows keep their partitioning and a
+    busy plaza never gathers in one shuffle partition; a longer list is
+    joined by shuffle instead.
+    """
+    listed = listed_plazas(plazas)
+    side = F.broadcast(listed) if listed.count() <= max_broadcast else listed
+    return df.join(side, "plaza_id", "left_semi")
+
+
 def known_plaza_pairs(grid: DataFrame, history: DataFrame, discounts: DataFrame, plazas: DataFrame) -> DataFrame:
     """Distinct (tag, listed plaza) pairs having a grid row, a history row and a discount row.
 
@@ -48,7 +65,7 @@ def known_plaza_pairs(grid: DataFrame, history: DataFrame, discounts: DataFrame,
     tags = with_trimmed_tags(history).select("tag_id")
     disc = with_trimmed_tags(discounts).select("tag_id", "plaza_id")
     return (
-        pairs.join(listed_plazas(plazas), "plaza_id", "left_semi")
+        at_listed_plazas(pairs, plazas)
         .join(tags, "tag_id", "left_semi")
         .join(disc, ["tag_id", "plaza_id"], "left_semi")
         .select("tag_id", "plaza_id")
@@ -76,7 +93,7 @@ def best_score_per_pair(scored: DataFrame) -> DataFrame:
 
 def plaza_scores(grid: DataFrame, history: DataFrame, discounts: DataFrame, plazas: DataFrame) -> DataFrame:
     """One standard-model probability per (tag, listed plaza) found in all three collections."""
-    g = grid.join(listed_plazas(plazas), "plaza_id", "left_semi")
+    g = at_listed_plazas(grid, plazas)
     return best_score_per_pair(score(join_features(g, history, discounts), STANDARD_MODEL))
 
 
@@ -127,6 +144,7 @@ __all__ = [
     "join_features",
     "known_plaza_pairs",
     "latest_grid_per_pair",
+    "at_listed_plazas",
     "listed_plazas",
     "plaza_scores",
     "score",

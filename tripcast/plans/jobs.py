@@ -155,7 +155,7 @@ def scoring_inputs(trips: DataFrame, as_of, history_start, days: int = DAYS) ->
 def plaza_scores_from_trips(trips: DataFrame, plazas: DataFrame, as_of, history_start) -> DataFrame:
     """Standard-model probability per (tag, listed plaza) from features derived from trips at ``as_of``."""
     grid, history, discounts = scoring_inputs(trips, as_of, history_start)
-    g = grid.join(SC.listed_plazas(plazas), "plaza_id", "left_semi")
+    g = SC.at_listed_plazas(grid, plazas)
     rows = g.join(history, "tag_id").join(discounts.select("tag_id", "plaza_id", "discount_applied"), ["tag_id", "plaza_id"])
     return SC.score(rows, STANDARD_MODEL).select("tag_id", "plaza_id", "probability")
 
@@ -241,7 +241,8 @@ def score_backtest(trips: DataFrame, plazas: DataFrame, first, last, history_sta
     ).withColumn("_k", F.datediff("p", "as_of") + days + 1)
     grid = exploded.groupBy("as_of", "tag_id", "plaza_id").agg(
         *[day_flag(F.col("_k") == k).alias(f"travelled_{k}") for k in range(1, days + 1)]
-    ).join(SC.listed_plazas(plazas), "plaza_id", "left_semi")
+    )
+    grid = SC.at_listed_plazas(grid, plazas)
 
     # History as of each run date: running totals over tag-days, carried forward.
     td = FT.tag_days(trips, h, l_ - dt.timedelta(days=1))

@@ -101,3 +101,8 @@ def lag_slices(spark: SparkSession, tables_dir: str, plaza: str = K.PLAZA, windo
 def cohort_label_counts(spark: SparkSession, tables_dir: str, window=K.WINDOW) -> DataFrame:
     """Per entry plaza: cohort size and make-up for the window."""
     return _label_counts(K.trips(spark, tables_dir), *window)
+
+
+def tag_reactivation(spark: SparkSession, tables_dir: str, plaza: str = K.PLAZA, window=K.WINDOW) -> DataFrame:
+    """Lapsed tags of the window, their idle days and stale flag, and whether they returned the next week."""
+    return C.tag_reactivation(K.trips(spark, tables_dir), plaza, *window)

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripcast.functions import accepted, date_param
+from tripcast.functions import accepted, date_param, run_date
 from tripcast.operators.trips import ENTRY, at_plaza
 
 
@@ -108,6 +108,45 @@ def label_cohort_windows(
     )
 
 
+def tag_reactivation(
+    trips: DataFrame,
+    plaza: str,
+    window_start: dt.date | str,
+    window_end: dt.date | str,
+    days: int = 7,
+    stale_after: int = 15,
+) -> DataFrame:
+    """Lapsed tags of a window and whether they came back to the plaza in the ``days`` after it.
+
+    One row per tag that entered at ``plaza`` but not in the window (the
+    lapsed half of :func:`label_cohort`). ``last_before`` is its latest entry
+    before the window, ``idle_days`` the days from it to the window start and
+    ``stale`` whether that exceeds ``stale_after``; ``return_date`` is its
+    first entry in ``W2 + 1 .. W2 + days`` and ``returned`` whether there is
+    one; ``days_away`` runs from ``last_before`` to ``return_date``. NULL
+    dates give NULL gaps and ``stale = 0``. One grouping per tag, so the
+    comparison of the stale flag with what happened costs a single pass.
+    """
+    w1, w2 = run_date(window_start, "window start"), run_date(window_end, "window end")
+    n1, n2 = w2 + dt.timedelta(days=1), w2 + dt.timedelta(days=days)
+    t = entering_trips(trips, plaza)
+    per_tag = t.groupBy("tag_id").agg(
+        F.max(F.when(F.col("trip_date").between(F.lit(w1), F.lit(w2)), F.col("trip_date"))).alias("_in"),
+        F.max(F.when(F.col("trip_date") < F.lit(w1), F.col("trip_date"))).alias("last_before"),
+        F.min(F.when(F.col("trip_date").between(F.lit(n1), F.lit(n2)), F.col("trip_date"))).alias("return_date"),
+    )
+    idle = F.datediff(F.lit(w1), F.col("last_before"))
+    return per_tag.where(F.col("_in").isNull()).select(
+        "tag_id",
+        "last_before",
+        idle.cast("int").alias("idle_days"),
+        F.when(idle > stale_after, 1).otherwise(0).cast("int").alias("stale"),
+        F.when(F.col("return_date").isNotNull(), 1).otherwise(0).cast("int").alias("returned"),
+        "return_date",
+        F.datediff("return_date", "last_before").cast("int").alias("days_away"),
+    )
+
+
 def active_tags(trips: DataFrame, plaza: str, window_start: dt.date | str, window_end: dt.date | str) -> DataFrame:
     """Tags that entered at ``plaza`` in the window, with their last in-window date."""
     w1, w2 = date_param(window_start), date_param(window_end)

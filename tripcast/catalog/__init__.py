@@ -9,5 +9,13 @@ parameters (plaza, performance window, history start, run date).
 
 Jobs that write (collections, CSV, partitioned tables) write below
 ``spark.checkpoint.dir``, which on a cluster names a shared folder; each call
-writes a fresh folder and never removes anything.
+writes a fresh folder and never removes anything. Jobs whose plan reads the
+trips or the labelled cohort in several branches also write that
+intermediate there once (:func:`tripcast.catalog.common.staged_trips`,
+:func:`tripcast.catalog.common.stage`) and read it back, so the delivery is
+deduplicated once per run and the lineage is cut.
+
+Beside the jobs, ``sql/<job>.sql`` states in DuckDB SQL what a job returns
+for its standard parameters, over the same tables registered as views by
+name; the tests compare the two.
 """

@@ -92,3 +92,29 @@ def components(spark: SparkSession, links: DataFrame, job: str) -> DataFrame:
             .distinct()
         )
         edges = stage(spark, edges, job, f"links-{turn}")
+
+
+#: Bytes of words: ASCII letters and digits, and every byte of longer characters.
+WORD = np.zeros(256, bool)
+WORD[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[0x41:0x5B] += 32
+
+
+def lowered(raw: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z and the capitals U+00C0 to U+00DE in lower case; no length changes."""
+    out = _LOWER[raw]
+    lead = np.flatnonzero(raw[:-1] == 0xC3) + 1
+    follow = out[lead]
+    out[lead] = np.where((follow >= 0x80) & (follow <= 0x9E) & (follow != 0x97), follow + np.uint8(32), follow)
+    return out
+
+
+def first_by_hash(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """At most ``n`` rows, chosen by a hash of ``key``: the same ones each time, and like a random sample."""
+    return rows.orderBy(F.xxhash64(F.lit("sample"), key), key).limit(n)
+
+
+def fold(key: str, folds: int):
+    """A row's fold: the CRC-32 of its key as text, modulo ``folds``; a NULL key has none."""
+    return F.crc32(F.col(key).cast("string")) % folds

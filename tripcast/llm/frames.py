@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -118,3 +119,46 @@ def first_by_hash(rows: DataFrame, key: str, n: int) -> DataFrame:
 def fold(key: str, folds: int):
     """A row's fold: the CRC-32 of its key as text, modulo ``folds``; a NULL key has none."""
     return F.crc32(F.col(key).cast("string")) % folds
+
+
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A value for each byte, and the powers of an odd number and of its inverse, modulo 2^64."""
+    base = 0x9E3779B97F4A7C15
+    out = []
+    for step in (base, pow(base, -1, 1 << 64)):
+        x = np.full(size, step, np.uint64)
+        x[0] = 1
+        out.append(np.cumprod(x))
+    return mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(base)), out[0], out[1]
+
+
+class SpanHashes:
+    """64-bit hashes of any spans of a text, from one running sum; equal bytes have equal hashes."""
+
+    def __init__(self, text: np.ndarray):
+        size = 1 << max(18, int(len(text)).bit_length())
+        value, power, self.inverse = _powers(size)
+        self.total = np.zeros(len(text) + 1, np.uint64)
+        np.cumsum(value[text] * power[: len(text)], out=self.total[1:])
+
+    def __call__(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Hash of the bytes from ``first`` up to ``last`` of each span."""
+        return mixed((self.total[last] - self.total[first]) * self.inverse[first])
+
+    def grams(self, length: int) -> np.ndarray:
+        """Hash of the ``length`` bytes from every position on."""
+        n = len(self.total) - length
+        return mixed((self.total[length:] - self.total[:-length]) * self.inverse[:n])
+
+
+def word_spans(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, first byte, byte after the last) of every run of word bytes; none crosses documents."""
+    inside = np.concatenate(([False], WORD[raw], [False]))
+    edge = inside[1:] != inside[:-1]
+    edge[starts] = inside[starts] | inside[starts + 1]
+    # Where the words of two documents touch, one ends and one starts at the same place.
+    touching = np.unique(starts[inside[starts] & inside[starts + 1]])
+    edges = np.sort(np.concatenate((np.flatnonzero(edge), touching)))
+    first = edges[::2]
+    return np.searchsorted(starts, first, side="right") - 1, first, edges[1::2]

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripcast.catalog.common import stage
-from tripcast.llm.frames import flat_text, mixed, read_table, text_runs
+from tripcast.llm.frames import SpanHashes, flat_text, read_table, text_runs
 from tripcast.llm.suffix_sort import sort_suffixes
 
 LENGTH = 200
@@ -39,18 +38,6 @@ SORT_AT_ONCE = 1 << 22
 CUT = T.StructType().add("kept", T.BinaryType()).add("n_removed", T.LongType()).add("n_spans", T.LongType())
 
 
-@lru_cache(maxsize=1)
-def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A value for each byte, and the powers of an odd number and of its inverse, modulo 2^64."""
-    base = 0x9E3779B97F4A7C15
-    out = []
-    for step in (base, pow(base, -1, 1 << 64)):
-        x = np.full(RUN + LENGTH + 1, step, np.uint64)
-        x[0] = 1
-        out.append(np.cumprod(x))
-    return mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(base)), out[0], out[1]
-
-
 def window_pieces(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     """(hash of the chosen string, hash of the piece, first window, windows, place of the string) of each piece.
 
@@ -60,10 +47,8 @@ def window_pieces(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]
     none = np.zeros(0, np.int64)
     if n < LENGTH:
         return none, none, none, none, none
-    value, power, inverse = _powers()
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(value[raw] * power[:n], out=total[1:])
-    grams = mixed((total[GRAM:] - total[:-GRAM]) * inverse[: n - GRAM + 1])
+    hashes = SpanHashes(raw)
+    grams = hashes.grams(GRAM)
     least = (grams & ~POSITION) | np.arange(len(grams), dtype=np.uint64)
     wide, span = LENGTH - GRAM + 1, 1
     while span * 2 <= wide:
@@ -81,7 +66,7 @@ def window_pieces(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]
     chosen = chosen[valid]
     new = np.flatnonzero(np.concatenate(([True], (np.diff(valid) != 1) | (np.diff(chosen) != 0))))
     first, windows, place = valid[new], np.diff(np.append(new, len(valid))), chosen[new]
-    piece = mixed((total[first + windows + LENGTH - 1] - total[first]) * inverse[first] + windows.astype(np.uint64))
+    piece = hashes(first, first + windows + LENGTH - 1)
     return grams[place].view(np.int64), piece.view(np.int64), first, windows, place
 
 

@@ -18,13 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.catalog.common import stage
-from tripcast.llm.frames import WORD, first_by_hash, fold, lowered, mixed, read_table, text_runs
+from tripcast.llm.frames import SpanHashes, first_by_hash, fold, lowered, read_table, text_runs, word_spans
 
 #: Labelled documents to learn from, at most.
 SAMPLE = 20_000
 #: Words and word beginnings the model may use, at most.
 FEATURES = 4_000
 BEGINNINGS = (4, 5, 6, 7, 8)
+#: By how much the log-likelihood of the labels must rise with a feature: more than the best of some 10^5
+#: features without meaning would reach by chance.
+LEAST_GAIN = 10.0
 THRESHOLD = 0.3
 FOLDS, HELD_OUT = 4, 2
 RUN = 1 << 18
@@ -44,32 +47,17 @@ class Sentences(NamedTuple):
 def sentences(raw: np.ndarray, starts: np.ndarray) -> Sentences:
     """Split documents after line ends and ``.!?``; a feature is the hash of a word or of its beginning."""
     text = lowered(raw)
-    inside = np.concatenate(([False], WORD[raw], [False]))
-    edge = inside[1:] != inside[:-1]
-    edge[starts] = inside[starts] | inside[starts + 1]  # words of two documents may touch
-    both = inside[starts] & inside[starts + 1]
-    edges = np.sort(np.concatenate((np.flatnonzero(edge), starts[both])))
-    first, last = edges[::2], edges[1::2]
-    doc = np.searchsorted(starts, first, side="right") - 1
+    doc, first, last = word_spans(raw, starts)
     part = np.cumsum(np.concatenate(([0], STOPS[raw])))[first]
     new = np.ones(len(first), bool)
     new[1:] = (doc[1:] != doc[:-1]) | (part[1:] != part[:-1])
     of = np.cumsum(new) - 1
-    text = np.concatenate((text, np.zeros(8, np.uint8)))
-    total = np.zeros(len(first), np.uint64)
-    found, owner = [], []
-    length = last - first
-    for n in range(int(length.max(initial=0))):
-        live = np.flatnonzero(length > n) if n else np.arange(len(first))
-        if n >= 32:  # longer words are told apart by their first 32 bytes and their length
-            break
-        total[live] = (total[live] + text[first[live] + n] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        total[live] ^= total[live] >> np.uint64(29)
-        if n + 1 in BEGINNINGS:
-            found.append(mixed(total[live]))
-            owner.append(of[live])
-    found.append(mixed(total + length.astype(np.uint64) + np.uint64(1 << 40)))
-    owner.append(of)
+    hashes, length = SpanHashes(text), last - first
+    found, owner = [hashes(first, last)], [of]
+    for n in BEGINNINGS:
+        live = np.flatnonzero(length >= n)
+        found.append(hashes(first[live], first[live] + n) + np.uint64(n))
+        owner.append(of[live])
     return Sentences(doc[new], first[new], np.concatenate(owner), np.concatenate(found).view(np.int64))
 
 
@@ -119,9 +107,11 @@ def bag_batches(batches: Iterator[pa.RecordBatch], features: np.ndarray) -> Iter
             yield pa.RecordBatch.from_arrays([batch.column("toxic").slice(row, end - row), n, *lists], ["toxic", "n", "of", "feature"])
 
 
-def fit(bags: list, features: np.ndarray, turns: int = 400, ridge: float = 1e-3) -> Model:
+def fit(bags: list, features: np.ndarray, turns: int = 400, ridge: float = 1e-4) -> Model:
     """Sentence weights and bias with the best likelihood of the document labels under noisy-or, by Adam."""
     toxic = np.array([r.toxic for r in bags], float)
+    if not toxic.any():
+        return Model(features, np.zeros(len(features)), -14.0)
     n = np.array([r.n for r in bags], float)
     doc = np.repeat(np.arange(len(bags)), [len(r.of) for r in bags])
     own = np.concatenate([np.zeros(0, np.int64), *(np.asarray(r.of, np.int64) for r in bags)])
@@ -140,7 +130,7 @@ def fit(bags: list, features: np.ndarray, turns: int = 400, ridge: float = 1e-3)
         g = slope[of] * p
         grad = np.append(np.bincount(feature, g[sentence], minlength=len(features)), g.sum() + (slope * plain * p0).sum())
         grad = grad / len(bags)
-        grad[:-1] += ridge / len(features) * x[:-1]
+        grad[:-1] += ridge / max(1, len(features)) * x[:-1]
         mean, square = 0.9 * mean + 0.1 * grad, 0.99 * square + 0.01 * grad**2
         x -= 0.1 * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.99**turn)) + 1e-8)
         x[:-1], x[-1] = np.maximum(x[:-1], 0), np.clip(x[-1], -14, -4)
@@ -161,7 +151,7 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> Model:
     # How much likelier the labels become if the feature's documents have a rate of their own.
     share = F.expr("(toxic + 0.5D) / (n + 1)")
     gain = F.expr("toxic") * F.log(share / rate) + F.expr("n - toxic") * F.log((1 - share) / (1 - rate))
-    telling = seen.where("toxic >= 2").where(share > 2 * rate).where(share > 0.5).orderBy(gain.desc(), "feature").limit(FEATURES)
+    telling = seen.where(share > 0.5).where(gain > LEAST_GAIN).orderBy(gain.desc(), "feature").limit(FEATURES)
     features = np.sort(np.array([r.feature for r in telling.select("feature").collect()], np.int64))
     bags = sample.mapInArrow(
         partial(bag_batches, features=features), "toxic int, n long, of array<long>, feature array<long>"

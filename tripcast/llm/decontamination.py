@@ -10,13 +10,14 @@ of these is in every document that holds the item, and no item is missed. Hits a
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripcast.llm.frames import SpanHashes, lowered, mixed, read_table, text_runs, word_spans
 
@@ -78,26 +79,31 @@ def sketched(rows: list, words: int, share: float) -> Items:
     return Items([r.item_id for r in rows], sets, sketch[order], item[order])
 
 
-def search_batches(batches: Iterator[pa.RecordBatch], items: Items, words: int, share: float) -> Iterator[pa.RecordBatch]:
+def matches(texts: pa.Array, items: Items, words: int, share: float) -> list[tuple[int, int, int, float]]:
+    """(row, item, shared shingles, containment) of each item found in each text."""
     low = np.zeros(1 << 20, bool)
     low[(items.sketch & np.uint64(0xFFFFF)).astype(np.int64)] = True
+    out = []
+    for row, _, raw, starts in text_runs(texts, RUN):
+        doc, h = shingles(raw, starts, words)
+        may = np.flatnonzero(low[(h & np.uint64(0xFFFFF)).astype(np.int64)])
+        a, b = (np.searchsorted(items.sketch, h[may], side=s) for s in ("left", "right"))
+        of = np.repeat(doc[may], b - a)
+        at = np.repeat(a, b - a) + np.arange(len(of)) - np.repeat(np.cumsum(b - a) - (b - a), b - a)
+        last, held = -1, set()
+        for d, i in sorted(set(zip(of.tolist(), items.item[at].tolist(), strict=True))):
+            if d != last:
+                last, held = d, word_shingles(texts[row + d].as_py(), words)
+            wanted = items.shingles[i]
+            shared = len(wanted & held)
+            if shared >= share * len(wanted):
+                out.append((row + d, i, shared, shared / len(wanted)))
+    return out
+
+
+def search_batches(batches: Iterator[pa.RecordBatch], items: Items, words: int, share: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        out: list[tuple[int, int, int, float]] = []
-        for row, _, raw, starts in text_runs(batch.column("text"), RUN):
-            doc, h = shingles(raw, starts, words)
-            may = np.flatnonzero(low[(h & np.uint64(0xFFFFF)).astype(np.int64)])
-            a, b = (np.searchsorted(items.sketch, h[may], side=s) for s in ("left", "right"))
-            of = np.repeat(doc[may], b - a)
-            at = np.repeat(a, b - a) + np.arange(len(of)) - np.repeat(np.cumsum(b - a) - (b - a), b - a)
-            last, held = -1, set()
-            for d, i in sorted(set(zip(of.tolist(), items.item[at].tolist(), strict=True))):
-                if d != last:
-                    last, held = d, word_shingles(batch.column("text")[row + d].as_py(), words)
-                wanted = items.shingles[i]
-                shared = len(wanted & held)
-                if shared >= share * len(wanted):
-                    out.append((row + d, i, shared, shared / len(wanted)))
-        if out:
+        if out := matches(batch.column("text"), items, words, share):
             rows, found, shared, part = zip(*out, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows)), pa.array([items.ids[i] for i in found]), pa.array(shared, pa.int64()), pa.array(part, pa.float64())],
@@ -105,6 +111,15 @@ def search_batches(batches: Iterator[pa.RecordBatch], items: Items, words: int,
             )
 
 
+def item_blocks(items: DataFrame, words: int, share: float) -> Iterator[Items]:
+    """Sketches of all items, in blocks of bounded size."""
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = -(-size // BLOCK_BYTES) or 1
+    for block in range(blocks):
+        some = items.select("item_id", "text").where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        yield sketched(some.collect(), words, share)
+
+
 def find_items(docs: DataFrame, items: DataFrame, words: int = WORDS, share: float = SHARE) -> DataFrame:
     """(doc_id, item_id, shared, containment) of every document that holds an item.
 
@@ -113,17 +128,33 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = WORDS, share: flo
     words in the document, and ``containment`` is their share, ``share`` or more. An item or text with fewer
     words is one shingle; one without any never matches. Repeated rows match as often as they occur.
     """
-    items = items.select("item_id", "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // BLOCK_BYTES) or 1
     kinds = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}"
-    found = None
-    for block in range(blocks):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        search = partial(search_batches, items=sketched(some, words, share), words=words, share=share)
-        part = docs.select("doc_id", "text").mapInArrow(search, f"{kinds}, shared long, containment double")
-        found = part if found is None else found.union(part)
-    return found
+    parts = [
+        docs.select("doc_id", "text").mapInArrow(
+            partial(search_batches, items=block, words=words, share=share), f"{kinds}, shared long, containment double"
+        )
+        for block in item_blocks(items, words, share)
+    ]
+    return reduce(DataFrame.union, parts)
+
+
+def holds_none(items: Items, words: int, share: float):
+    """A function from a text column to whether no item is found in it."""
+
+    @F.arrow_udf(T.BooleanType())
+    def clean(texts: pa.Array) -> pa.Array:
+        out = np.ones(len(texts), bool)
+        out[[row for row, *_ in matches(texts, items, words, share)]] = False
+        return pa.array(out)
+
+    return clean
+
+
+def drop_holders(docs: DataFrame, items: DataFrame, words: int = WORDS, share: float = SHARE) -> DataFrame:
+    """The rows of ``docs`` in which :func:`find_items` finds no item, with all their columns."""
+    for block in item_blocks(items, words, share):
+        docs = docs.where(holds_none(block, words, share)("text"))
+    return docs
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -255,6 +255,19 @@ def drop_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     )
 
 
+@F.arrow_udf(T.StringType())
+def readable(data: pa.Array) -> pa.Array:
+    """UTF-8 text of bytes; characters that were cut in two are left out."""
+    return pa.array([x.as_buffer().to_pybytes().decode(errors="ignore") if x.is_valid else None for x in data], pa.string())
+
+
+def keep_unrepeated_text(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with only the text that :func:`drop_repeats` leaves, and ``n_chars`` set to its length."""
+    left = F.when(F.col("doc.text").isNotNull(), readable("kept"))
+    columns = {"text": left, "n_chars": F.length(left).cast(docs.schema["n_chars"].dataType)}
+    return drop_repeats(spark, docs).select(*(columns.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
+
+
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document is repeated text, and a digest of what is left of it."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")

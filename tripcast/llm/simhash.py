@@ -198,6 +198,16 @@ def near_duplicate_groups(
     )
 
 
+def keep_one_of_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest doc_id, with all its columns.
+
+    Of rows with the same doc_id one stays. Rows without doc_id cannot be told apart and all stay.
+    """
+    first = near_duplicate_groups(spark, docs).where("doc_id = component_id").select("doc_id").distinct()
+    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.union(docs.where("doc_id is null"))
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicate_groups(spark, read_table(spark, tables_dir, "documents"))

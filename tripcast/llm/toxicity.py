@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripcast.catalog.common import stage
 from tripcast.llm.frames import SpanHashes, first_by_hash, fold, lowered, read_table, text_runs, word_spans
@@ -31,6 +32,7 @@ LEAST_GAIN = 10.0
 THRESHOLD = 0.3
 FOLDS, HELD_OUT = 4, 2
 RUN = 1 << 18
+SCORE = T.StructType().add("score", T.DoubleType()).add("offending", T.ArrayType(T.StringType()))
 STOPS = np.zeros(256, bool)
 STOPS[[0x0A, 0x21, 0x2E, 0x3F]] = True
 
@@ -159,22 +161,29 @@ def learn(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> Model:
     return fit(bags.collect(), features)
 
 
-def score_batches(batches: Iterator[pa.RecordBatch], model: Model, threshold: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, end, raw, starts in text_runs(batch.column("text"), RUN):
+def scorer(model: Model, threshold: float = THRESHOLD):
+    """A function from a text column to (score, offending): see :func:`score_documents`."""
+
+    @F.arrow_udf(SCORE)
+    def score(texts: pa.Array) -> pa.Array:
+        scores, found, counts = [], [], []
+        for row, end, raw, starts in text_runs(texts, RUN):
             s = sentences(raw, starts)
             of, feature = known(s, model.features)
             z = model.bias + np.bincount(of, model.weights[feature], minlength=len(s.doc))
             p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-            score = -np.expm1(np.bincount(s.doc, np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=end - row))
+            clean = np.bincount(s.doc, np.log1p(-np.minimum(p, 1 - 1e-12)), minlength=end - row)
+            scores.append(np.clip(-np.expm1(clean), 0, 1))
             bad = np.flatnonzero(p >= threshold)
-            stop = np.append(s.start[1:], len(raw))[bad]
-            stop = np.minimum(stop, starts[s.doc[bad] + 1])
-            texts = [raw[i:j].tobytes().decode(errors="ignore").strip() for i, j in zip(s.start[bad].tolist(), stop.tolist(), strict=True)]
-            cut = np.searchsorted(s.doc[bad], np.arange(end - row + 1))
-            places = pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array(texts, pa.string()))
-            rows = batch.slice(row, end - row)
-            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.clip(score, 0, 1)), places], ["doc_id", "score", "offending"])
+            stop = np.minimum(np.append(s.start[1:], len(raw))[bad], starts[s.doc[bad] + 1])
+            places = zip(s.start[bad].tolist(), stop.tolist(), strict=True)
+            found += [raw[i:j].tobytes().decode(errors="ignore").strip() for i, j in places]
+            counts.append(np.bincount(s.doc[bad], minlength=end - row))
+        cut = np.concatenate(([0], *counts)).cumsum()
+        places = pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array(found, pa.string()))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0), *scores])), places], ["score", "offending"])
+
+    return score
 
 
 def score_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -185,11 +194,13 @@ def score_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame, thr
     no sentence and score 0. Labels without doc_id or value are ignored; of several for one document, 1 wins.
     With no toxic document to learn from, every score is close to 0.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        partial(score_batches, model=learn(spark, docs, labels), threshold=threshold),
-        f"doc_id {kind}, score double, offending array<string>",
-    )
+    score = scorer(learn(spark, docs, labels), threshold)
+    return docs.select("doc_id", score("text").alias("found")).select("doc_id", "found.*")
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their columns."""
+    return docs.where(scorer(learn(spark, docs, labels), threshold)("text")["score"] < threshold)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripcast.catalog.common import stage
-from tripcast.llm.frames import SpanHashes, flat_text, read_table, text_runs
+from tripcast.llm.frames import SpanHashes, flat_text, mixed, read_table, text_runs
 from tripcast.llm.suffix_sort import sort_suffixes
 
 LENGTH = 200
@@ -70,25 +70,50 @@ def window_pieces(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]
     return grams[place].view(np.int64), piece.view(np.int64), first, windows, place
 
 
-PIECES = "key long, n_bytes int, gram long, piece long, first int, windows int, place int"
+PIECES = "key long, n_bytes int, file long, piece long, first int, windows int, place int, twice boolean"
 
 
 def piece_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces of all texts, with the hash of the string they are filed under.
+
+    A piece that recurs within a batch is known to repeat. One copy stands for it in the file, marked ``twice``;
+    the others only need to be kept, so they get files of their own and never crowd that of a common string.
+    """
     for batch in batches:
-        keys, sizes = batch.column("key"), batch.column("n_bytes")
+        found: list[tuple[np.ndarray, ...]] = []
         for row, end, raw, starts in text_runs(batch.column("text"), RUN):
+            if end > row + 1:
+                gram, piece, first, windows, place = window_pieces(raw, starts)
+                of = np.searchsorted(starts, first, side="right") - 1
+                found.append((row + of, gram, piece, first - starts[of], windows, place - starts[of]))
+                continue
             # A longer text is taken in parts that overlap by all but one byte of a window.
             for part in range(0, max(1, len(raw) - LENGTH + 1), RUN):
-                some = raw[part : part + RUN + LENGTH - 1] if end == row + 1 else raw
-                gram, piece, first, windows, place = window_pieces(some, np.minimum(starts, len(some)))
-                of = pa.array(row + np.searchsorted(starts, first, side="right") - 1) if end > row + 1 else None
-                of = of if of is not None else pa.array(np.full(len(first), row))
-                base = starts[of.to_numpy() - row] if end > row + 1 else -part
-                numbers = [gram, piece, (first - base).astype(np.int32), windows.astype(np.int32), (place - base).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays(
-                    [keys.take(of), sizes.take(of), *map(pa.array, numbers)],
-                    ["key", "n_bytes", "gram", "piece", "first", "windows", "place"],
-                )
+                some = raw[part : part + RUN + LENGTH - 1]
+                gram, piece, first, windows, place = window_pieces(some, np.array([0, len(some)]))
+                found.append((np.full(len(first), row), gram, piece, first + part, windows, place + part))
+        if not found:
+            continue
+        of, gram, piece, first, windows, place = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.lexsort((piece, gram))
+        same = (np.diff(gram[order]) == 0) & (np.diff(piece[order]) == 0)
+        copy, twice = np.zeros(len(order), bool), np.zeros(len(order), bool)
+        copy[order[1:]] = same
+        twice[order[1:]] = same
+        twice[order[:-1]] |= same
+        own = mixed(piece.view(np.uint64) + np.arange(len(piece), dtype=np.uint64)).view(np.int64)
+        rows = pa.array(of)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("key").take(rows),
+                batch.column("n_bytes").take(rows),
+                pa.array(np.where(copy, own, gram)),
+                pa.array(piece),
+                *(pa.array(x.astype(np.int32)) for x in (first, windows, place)),
+                pa.array(twice),
+            ],
+            ["key", "n_bytes", "file", "piece", "first", "windows", "place", "twice"],
+        )
 
 
 def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,13 +243,14 @@ def drop_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
         .select("key", "n_bytes", F.col("doc.text").alias("text"))
         .mapInArrow(piece_batches, PIECES)
     )
-    file = Window.partitionBy("gram").orderBy("piece")
+    file = Window.partitionBy("file").orderBy("piece")
     whole = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     after = F.lead("piece").over(file)
     pieces = (
         pieces.withColumns(
             {
-                "known": F.coalesce(F.lag("piece").over(file) == F.col("piece"), F.lit(False))
+                "known": F.col("twice")
+                | F.coalesce(F.lag("piece").over(file) == F.col("piece"), F.lit(False))
                 | F.coalesce(after == F.col("piece"), F.lit(False)),
                 "ask": (F.min("piece").over(whole) != F.max("piece").over(whole))
                 & F.coalesce(after != F.col("piece"), F.lit(True)),

@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.catalog.common import stage
@@ -111,9 +111,23 @@ def lowered(raw: np.ndarray) -> np.ndarray:
     return out
 
 
+def sample_hash(key: str) -> Column:
+    """A hash of ``key`` to sample by; NULL keys have one too."""
+    return F.xxhash64(F.lit("sample"), key)
+
+
+def thinned(key: str, n: int, rows: Column | int) -> Column:
+    """Whether a row is among about twice ``n`` of ``rows`` rows; true for all if there are fewer."""
+    return F.pmod(sample_hash(key), F.lit(1 << 30)) * rows <= 2.0 * n * (1 << 30)
+
+
 def first_by_hash(rows: DataFrame, key: str, n: int) -> DataFrame:
-    """At most ``n`` rows, chosen by a hash of ``key``: the same ones each time, and like a random sample."""
-    return rows.orderBy(F.xxhash64(F.lit("sample"), key), key).limit(n)
+    """At most ``n`` rows, chosen by a hash of ``key``: the same ones each time, and like a random sample.
+
+    The rows are thinned out before they are sorted, so what meets in one place is bounded by ``n``. Rows with
+    equal keys share a hash: if one key holds most rows, ``n`` may not be reached.
+    """
+    return rows.where(thinned(key, n, rows.count())).orderBy(sample_hash(key), key).limit(n)
 
 
 def fold(key: str, folds: int):

@@ -8,7 +8,7 @@ For each language the n-grams it knows are counted, less those expected by false
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcast.catalog.common import stage
-from tripcast.llm.frames import WORD, fold, lowered, read_table, segment_sums, text_runs
+from tripcast.llm.frames import WORD, fold, lowered, read_table, sample_hash, segment_sums, text_runs, thinned
 
 #: Labelled documents to learn from, n-grams kept and languages told apart, at most.
 SAMPLE = 4_000
@@ -62,9 +62,11 @@ def positions(grams: np.ndarray) -> list[np.ndarray]:
 def learn(spark: SparkSession, docs: DataFrame) -> Filters:
     """Filters from at most ``SAMPLE`` documents of each language outside the held-out fold."""
     usable = docs.where("lang is not null and text is not null").where(fold("doc_id", FOLDS) != HELD_OUT)
-    languages = [r.lang for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit("sample"), "doc_id"), "doc_id")
-    chosen = usable.where(F.col("lang").isin(languages)).select("doc_id", "lang", F.row_number().over(order).alias("nth"))
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()
+    languages = [r.lang for r in sizes]
+    few = reduce(lambda e, r: F.when(F.col("lang") == r.lang, thinned("doc_id", SAMPLE, r.n)).otherwise(e), sizes, F.lit(False))
+    order = Window.partitionBy("lang").orderBy(sample_hash("doc_id"), "doc_id")
+    chosen = usable.where(few).select("doc_id", "lang", F.row_number().over(order).alias("nth"))
     chosen = chosen.where(f"nth <= {SAMPLE}").select("doc_id").distinct()
     sample = stage(spark, usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text"), "language", "sample")
     counts = sample.mapInArrow(gram_batches, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))

@@ -101,23 +101,27 @@ def transformed() -> dict[str, Column]:
     }
 
 
-def distance(scale: float) -> Column:
-    """Squared Mahalanobis distance from the group's mean ``m`` under its covariance ``c``, by Cholesky factors."""
+def factored(usual: DataFrame, scale: float) -> DataFrame:
+    """Means and the Cholesky factor of each covariance, column by column, so that no expression grows."""
     names = list(FLOORS)
-    lower: dict[tuple[int, int], Column] = {}
-    total, z = F.lit(0.0), []
     for i, a in enumerate(names):
-        x = F.col(a) - F.col(f"m_{a}")
         for j, b in enumerate(names[: i + 1]):
             c = F.col(f"c_{b}_{a}") * scale + (FLOORS[a] ** 2 if i == j else 0.0)
             for k in range(j):
-                c = c - lower[i, k] * lower[j, k]
-            lower[i, j] = F.sqrt(F.greatest(c, F.lit(1e-9))) if i == j else c / lower[j, j]
+                c = c - F.col(f"l_{i}{k}") * F.col(f"l_{j}{k}")
+            factor = F.sqrt(F.greatest(c, F.lit(1e-9))) if i == j else c / F.col(f"l_{j}{j}")
+            usual = usual.withColumn(f"l_{i}{j}", factor)
+    return usual.select("part", *(f"m_{a}" for a in names), *(f"l_{i}{j}" for i in range(len(names)) for j in range(i + 1)))
+
+
+def with_distance(rows: DataFrame, name: str) -> DataFrame:
+    """Squared Mahalanobis distance of each row from the mean joined to it."""
+    for i, a in enumerate(FLOORS):
+        x = F.col(a) - F.col(f"m_{a}")
         for k in range(i):
-            x = x - lower[i, k] * z[k]
-        z.append(x / lower[i, i])
-        total = total + z[i] * z[i]
-    return total
+            x = x - F.col(f"l_{i}{k}") * F.col(f"z_{k}")
+        rows = rows.withColumn(f"z_{i}", x / F.col(f"l_{i}{i}"))
+    return rows.withColumn(name, sum((F.col(f"z_{i}") ** 2 for i in range(1, len(FLOORS))), F.col("z_0") ** 2))
 
 
 def moments() -> list[Column]:
@@ -127,7 +131,7 @@ def moments() -> list[Column]:
 
 
 def robust_moments(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Mean and covariance of the closest part of each ``part`` of ``rows``."""
+    """Mean and factored covariance of the closest rows of each ``part``."""
     names = list(FLOORS)
     middle = rows.groupBy("part").agg(*(F.percentile_approx(a, F.array(*map(F.lit, (0.25, 0.5, 0.75)))).alias(a) for a in names))
     spread = [
@@ -136,10 +140,12 @@ def robust_moments(spark: SparkSession, rows: DataFrame) -> DataFrame:
         for b in names[: i + 1]
     ]
     now = middle.select("part", *(F.col(a)[1].alias(f"m_{a}") for a in names), *spread)
+    now = stage(spark, factored(now, 1.0), "quality", "start")
     for step in range(STEPS):
-        far = rows.join(now, "part").select("part", *names, distance(CONSISTENCY if step else 1.0).alias("far"))
+        far = with_distance(rows.select("part", *names).join(now, "part"), "far").select("part", *names, "far")
         edge = far.groupBy("part").agg(F.percentile_approx("far", KEPT_SHARE, 1000).alias("edge"))
-        now = stage(spark, far.join(edge, "part").where("far <= edge").groupBy("part").agg(*moments()), "quality", f"step-{step}")
+        close = far.join(edge, "part").where("far <= edge").groupBy("part").agg(*moments())
+        now = stage(spark, factored(close, CONSISTENCY), "quality", f"step-{step}")
     return now
 
 
@@ -158,7 +164,7 @@ def judge_quality(spark: SparkSession, docs: DataFrame, key: str = "doc_id") ->
     sizes = rows.groupBy("part").agg(F.count_if(~F.col("base_failed")).alias("n"))
     rows = rows.join(sizes, "part").withColumn("part", F.when(F.col("n") >= LEAST_GROUP, F.col("part")).otherwise("")).drop("n")
     usual = robust_moments(spark, rows.where("not base_failed"))
-    judged = rows.join(usual, "part", "left").withColumn("distance_squared", distance(CONSISTENCY))
+    judged = with_distance(rows.join(usual, "part", "left"), "distance_squared")
     kept = ~F.col("base_failed") & (F.coalesce("distance_squared", F.lit(0.0)) <= CUTOFF)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select(F.col("key").alias(key), *counts, "base_failed", kept.alias("kept"), "distance_squared")

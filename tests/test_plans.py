@@ -53,14 +53,12 @@ def test_jobs_do_not_grow_with_dates(spark, small_dir):
     assert os.path.isdir(small_dir)
 
 
-def test_plaza_list_is_broadcast_only_under_its_limit(spark, small_dir):
+def test_only_listed_plazas_are_kept(spark, small_dir):
     from tripcast.catalog import common as K
     from tripcast.operators.scoring import at_listed_plazas
 
-    grid = K.table(spark, small_dir, "week_flags")
-    plazas = K.table(spark, small_dir, "toll_plazas")
-    small = at_listed_plazas(grid, plazas)
-    large = at_listed_plazas(grid, plazas, max_broadcast=0)
-    assert "broadcast" in small._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in large._jdf.queryExecution().logical().toString().lower()
-    assert sorted(map(tuple, small.collect()), key=str) == sorted(map(tuple, large.collect()), key=str)
+    grid, plazas = K.table(spark, small_dir, "week_flags"), K.table(spark, small_dir, "toll_plazas")
+    listed = {r.plaza_id for r in plazas.collect()}
+    expected = [tuple(r) for r in grid.collect() if r.plaza_id in listed]
+    got = at_listed_plazas(grid, plazas).select(*grid.columns).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)

@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 
 from tests import fixture as FX
 from tripcast import schema as S
@@ -104,3 +105,23 @@ def test_conform_keeps_the_schema_when_empty(spark):
 def test_money_keeps_two_places(spark):
     df = FX.txns(spark).where("txn_id = 4")
     assert df.first().discount_amount == Decimal("2.50")
+
+
+@pytest.mark.parametrize(
+    "document,error",
+    [
+        ('{"tagId": "A", "tag_id": "A", "TXN_ID": 7}', None),
+        ('{"tagId": "A", "tag_id": "B", "txn_id": 7}', "tag_id"),
+        ('{"tag_id": "A", "txn_id": "seven"}', "txn_id"),
+        ('{"tag_id": "A", "txn_', "(?i)malformed"),
+    ],
+)
+def test_unreadable_documents_raise(spark, tmp_path, document, error):
+    """Documents made up for the test, three of them damaged on purpose."""
+    (tmp_path / "part.json").write_text(document + "\n")
+    df = read_documents(spark, str(tmp_path), T.StructType().add("tag_id", "string").add("txn_id", "long"))
+    if error is None:
+        assert [tuple(r) for r in df.collect()] == [("A", 7)]
+    else:
+        with pytest.raises(Exception, match=error):
+            df.collect()

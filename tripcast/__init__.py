@@ -1,4 +1,4 @@
-"""tripcast: toll-trip pass prediction as composable Spark DataFrame jobs.
+"""tripcast: toll-trip pass scoring as composable Spark DataFrame jobs.
 
 From a table of toll transactions the library labels vehicle tags as active
 or lapsed for a plaza and performance window, builds point-in-time features

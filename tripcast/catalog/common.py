@@ -86,14 +86,18 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/tripcast/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def publish(spark: SparkSession, job: str, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Append each frame to its own document collection of a fresh run folder; return them read back.
+def publish(
+    spark: SparkSession, job: str, frames: dict[str, DataFrame], base: str | None = None
+) -> dict[str, DataFrame]:
+    """Append each frame to its own document collection below ``base``; return the collections read back.
+
+    Without ``base`` they go to a fresh run folder.
 
     Reading back the written collection gives the caller the stored rows and
     cuts the lineage, so a second output computed from the first reuses the
     stored copy instead of recomputing it.
     """
-    base = work_dir(spark, job)
+    base = base or work_dir(spark, job)
     out = {}
     for name, df in frames.items():
         path = f"{base}/{name}"

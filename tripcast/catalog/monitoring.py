@@ -8,7 +8,6 @@ from tripcast.catalog import common as K
 from tripcast.operators import features as FT
 from tripcast.operators import monitoring as M
 from tripcast.operators import quality as Q
-from tripcast.operators.trips import latest_versions
 
 
 def validate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,11 +15,6 @@ def validate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.validation_report(K.txns(spark, tables_dir), K.table(spark, tables_dir, "toll_plazas"))
 
 
-def quarantine_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest versions the ingest rejects, with every rule each breaks."""
-    return Q.quarantine(latest_versions(K.txns(spark, tables_dir)))
-
-
 def plaza_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per exit day and (entry plaza, exit plaza): trips, distinct tags and mean travel minutes."""
     return M.plaza_pair_flows(K.trips(spark, tables_dir))

@@ -31,3 +31,4 @@ SELECT tag_id, last_before,
        return_date,
        CAST(return_date - last_before AS INTEGER) AS days_away
 FROM gaps
+WHERE last_before IS NOT NULL

@@ -63,6 +63,11 @@ class LogisticModel:
     def stale_term(self) -> Column:
         return F.lit(self.stale_weight) * stale_flag().cast("double")
 
+    def flags_term(self, columns: list[str]) -> Column:
+        """The weighted sum of some of the feature columns; NULL if any is NULL."""
+        weights = dict(self.flag_weights)
+        return sum((F.lit(weights[c]) * F.col(c).cast("double") for c in columns), F.lit(0.0))
+
     def z(self) -> Column:
         total = self.density_term() + self.stale_term()
         for column, weight in self.flag_weights:

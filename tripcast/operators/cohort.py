@@ -118,13 +118,13 @@ def tag_reactivation(
 ) -> DataFrame:
     """Lapsed tags of a window and whether they came back to the plaza in the ``days`` after it.
 
-    One row per tag that entered at ``plaza`` but not in the window (the
-    lapsed half of :func:`label_cohort`). ``last_before`` is its latest entry
+    One row per tag that entered at ``plaza`` before the window but not in
+    it; a tag first seen after the window cannot come back. ``last_before`` is its latest entry
     before the window, ``idle_days`` the days from it to the window start and
     ``stale`` whether that exceeds ``stale_after``; ``return_date`` is its
     first entry in ``W2 + 1 .. W2 + days`` and ``returned`` whether there is
-    one; ``days_away`` runs from ``last_before`` to ``return_date``. NULL
-    dates give NULL gaps and ``stale = 0``. One grouping per tag, so the
+    one; ``days_away`` runs from ``last_before`` to ``return_date``. A tag
+    that did not return has a NULL ``return_date`` and ``days_away``. One grouping per tag, so the
     comparison of the stale flag with what happened costs a single pass.
     """
     w1, w2 = run_date(window_start, "window start"), run_date(window_end, "window end")
@@ -136,7 +136,7 @@ def tag_reactivation(
         F.min(F.when(F.col("trip_date").between(F.lit(n1), F.lit(n2)), F.col("trip_date"))).alias("return_date"),
     )
     idle = F.datediff(F.lit(w1), F.col("last_before"))
-    return per_tag.where(F.col("_in").isNull()).select(
+    return per_tag.where(F.col("_in").isNull() & F.col("last_before").isNotNull()).select(
         "tag_id",
         "last_before",
         idle.cast("int").alias("idle_days"),

@@ -38,21 +38,9 @@ def listed_plazas(plazas: DataFrame) -> DataFrame:
     return plazas.select("plaza_id").where(F.col("plaza_id").isNotNull()).distinct()
 
 
-# The plaza list is broadcast to every task only while it holds at most this many codes.
-MAX_BROADCAST_PLAZAS = 100_000
-
-
-def at_listed_plazas(df: DataFrame, plazas: DataFrame, max_broadcast: int = MAX_BROADCAST_PLAZAS) -> DataFrame:
-    """Rows of ``df`` whose ``plaza_id`` is in the plaza list.
-
-    The list is sent to every task when one small count shows it holds at
-    most ``max_broadcast`` codes, so the rows keep their partitioning and a
-    busy plaza never gathers in one shuffle partition; a longer list is
-    joined by shuffle instead.
-    """
-    listed = listed_plazas(plazas)
-    side = F.broadcast(listed) if listed.count() <= max_broadcast else listed
-    return df.join(side, "plaza_id", "left_semi")
+def at_listed_plazas(df: DataFrame, plazas: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``plaza_id`` is in the plaza list."""
+    return df.join(listed_plazas(plazas), "plaza_id", "left_semi")
 
 
 def known_plaza_pairs(grid: DataFrame, history: DataFrame, discounts: DataFrame, plazas: DataFrame) -> DataFrame:
@@ -92,9 +80,23 @@ def best_score_per_pair(scored: DataFrame) -> DataFrame:
 
 
 def plaza_scores(grid: DataFrame, history: DataFrame, discounts: DataFrame, plazas: DataFrame) -> DataFrame:
-    """One standard-model probability per (tag, listed plaza) found in all three collections."""
-    g = at_listed_plazas(grid, plazas)
-    return best_score_per_pair(score(join_features(g, history, discounts), STANDARD_MODEL))
+    """One standard-model probability per (tag, listed plaza) found in all three collections.
+
+    It is the highest over all combinations of stored rows, NULL only when all
+    are NULL. The model adds a part from each collection and its link only
+    rises, so each collection is reduced to its best part per key before the
+    join, whose size does not depend on how often runs appended to it.
+    """
+    m = STANDARD_MODEL
+    on_grid = [*S.FLAG_COLUMNS, "daily_pass"]
+    g = at_listed_plazas(with_trimmed_tags(grid), plazas).groupBy("tag_id", "plaza_id")
+    g = g.agg(F.max(m.flags_term(on_grid)).alias("_grid"))
+    h = with_trimmed_tags(history).groupBy("tag_id").agg(F.max(m.density_term() + m.stale_term()).alias("_history"))
+    d = with_trimmed_tags(discounts).groupBy("tag_id", "plaza_id")
+    d = d.agg(F.max(m.flags_term(["discount_applied"])).alias("_discount"))
+    z = F.col("_history") + F.col("_grid") + F.col("_discount")
+    joined = g.join(d, ["tag_id", "plaza_id"]).join(h, "tag_id")
+    return joined.select("tag_id", "plaza_id", m.probability(z).alias("probability"))
 
 
 def score_inline(features: DataFrame) -> DataFrame:

@@ -39,7 +39,9 @@ def _commit_log(spark: SparkSession, table_dir: str, key_type: T.DataType) -> Da
     schema = T.StructType([T.StructField("slice", key_type, True), T.StructField("attempt", T.StringType(), True)])
     try:
         return spark.read.schema(schema).parquet(f"{table_dir}/{COMMITS}")
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -119,9 +121,13 @@ def read_committed(
     # Commits are written after their data, so a committed table has a data folder.
     full = T.StructType(schema.fields + [T.StructField("attempt", T.StringType(), True)])
     data = spark.read.schema(full).option("basePath", f"{table_dir}/{DATA}").parquet(f"{table_dir}/{DATA}")
-    latest = c.groupBy("slice").agg(F.max("attempt").alias("attempt"))
+    # One small row per slice on the driver; as literals they prune the folders of superseded attempts.
+    live: dict[str, list] = {}
+    for r in c.groupBy("slice").agg(F.max("attempt").alias("attempt")).collect():
+        live.setdefault(r["attempt"], []).append(r["slice"])
     if slice_column is None:
-        newest = latest.agg(F.max("attempt").alias("attempt"))
-        return data.join(newest, "attempt", "left_semi").select(*schema.fieldNames())
-    keep = latest.withColumnRenamed("slice", slice_column)
-    return data.join(keep, [slice_column, "attempt"], "left_semi").select(*schema.fieldNames())
+        return data.where(F.col("attempt") == max(live)).select(*schema.fieldNames())
+    keep = F.lit(False)
+    for attempt, slices in live.items():
+        keep = keep | ((F.col("attempt") == attempt) & F.col(slice_column).isin(slices))
+    return data.where(keep).select(*schema.fieldNames())

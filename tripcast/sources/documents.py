@@ -9,7 +9,7 @@ in word separators (``tagId``, ``TAG_ID`` and ``tag_id`` all name the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,10 @@ def read_documents(
     With ``fmt="mongodb"``, ``collection`` is the collection name and
     ``options`` carries the connection settings; ``prefer_secondary`` reads
     from secondary copies when one is available. With ``fmt="json"``,
-    ``collection`` is a folder of JSON-lines documents.
+    ``collection`` is a folder of JSON-lines documents; equal values under two
+    spellings of a field are one value. A document that is no JSON, a value that
+    does not fit its type and differing values for one field raise an error:
+    nothing is turned into NULL.
     """
     opts = dict(options or {})
     if fmt == MONGODB:
@@ -40,20 +43,23 @@ def read_documents(
         return reader.options(**opts).load()
     if fmt != JSON:
         raise ValueError(f"unsupported document format {fmt!r}")
-    # Parse each document into a text map keyed by the normalized field name,
-    # then pick the declared fields and convert them; unknown fields are dropped.
+    # Parse each document into its fields, then pick the declared ones by their
+    # normalized names and convert them; unknown fields are dropped.
     raw = spark.read.options(**opts).text(collection)
-    fields = F.transform_keys(
-        F.from_json("value", T.MapType(T.StringType(), T.StringType())),
-        lambda k, _v: F.lower(F.regexp_replace(k, "_", "")),
-    )
-    parsed = raw.select(fields.alias("doc"))
-    return parsed.select(
-        *[
-            F.col("doc").getItem(field_key(f.name)).try_cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    fields = F.from_json("value", T.MapType(T.StringType(), T.StringType()), {"mode": "FAILFAST"})
+    parsed = raw.select(F.map_entries(fields).alias("doc"))
+    return parsed.select(*[_field("doc", f).alias(f.name) for f in schema.fields])
+
+
+def _field(entries: str, field: T.StructField) -> Column:
+    """A declared field's value. One that cannot be converted, or two that differ, stop the read."""
+    own = F.filter(entries, lambda e: F.lower(F.regexp_replace(e["key"], "_", "")) == field_key(field.name))
+    values = F.array_distinct(F.filter(F.transform(own, lambda e: e["value"]), lambda v: v.isNotNull()))
+    text = F.try_element_at(values, F.lit(1))
+    value = text.try_cast(field.dataType)
+    wrong = (F.size(values) > 1) | (text.isNotNull() & value.isNull())
+    message = F.concat(F.lit(f"field {field.name} cannot be read from "), F.to_json(values))
+    return F.when(wrong, F.raise_error(message).cast(field.dataType)).otherwise(value)
 
 
 def field_key(name: str) -> str:

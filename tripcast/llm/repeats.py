@@ -33,8 +33,10 @@ GRAM = 64
 BLOCK = 24
 RUN = 1 << 18
 POSITION = np.uint64((1 << 19) - 1)
+#: Pieces looked through for copies before they are shuffled.
+FILED_AT_ONCE = 1 << 16
 #: Suffixes sorted at once.
-SORT_AT_ONCE = 1 << 22
+SORT_AT_ONCE = 1 << 20
 CUT = T.StructType().add("kept", T.BinaryType()).add("n_removed", T.LongType()).add("n_spans", T.LongType())
 
 
@@ -73,47 +75,46 @@ def window_pieces(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]
 PIECES = "key long, n_bytes int, file long, piece long, first int, windows int, place int, twice boolean"
 
 
-def piece_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces of all texts, with the hash of the string they are filed under.
+def filed(batch: pa.RecordBatch, found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Pieces of some of a batch's texts, with the hash each is filed under.
 
-    A piece that recurs within a batch is known to repeat. One copy stands for it in the file, marked ``twice``;
-    the others only need to be kept, so they get files of their own and never crowd that of a common string.
+    A piece that recurs among them is known to repeat. One copy stands for it in the file of its string, marked
+    ``twice``; the others only need to be kept, so they get files of their own and never crowd a common string's.
     """
+    of, gram, piece, first, windows, place = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.lexsort((piece, gram))
+    same = (np.diff(gram[order]) == 0) & (np.diff(piece[order]) == 0)
+    copy, twice = np.zeros(len(order), bool), np.zeros(len(order), bool)
+    copy[order[1:]] = same
+    twice[order[1:]] = same
+    twice[order[:-1]] |= same
+    own = mixed(piece.view(np.uint64) + np.arange(len(piece), dtype=np.uint64)).view(np.int64)
+    rows = pa.array(of)
+    numbers = (pa.array(x.astype(np.int32)) for x in (first, windows, place))
+    return pa.RecordBatch.from_arrays(
+        [batch.column("key").take(rows), batch.column("n_bytes").take(rows), pa.array(np.where(copy, own, gram)), pa.array(piece), *numbers, pa.array(twice)],
+        ["key", "n_bytes", "file", "piece", "first", "windows", "place", "twice"],
+    )
+
+
+def piece_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found: list[tuple[np.ndarray, ...]] = []
+        size = 0
         for row, end, raw, starts in text_runs(batch.column("text"), RUN):
-            if end > row + 1:
-                gram, piece, first, windows, place = window_pieces(raw, starts)
-                of = np.searchsorted(starts, first, side="right") - 1
-                found.append((row + of, gram, piece, first - starts[of], windows, place - starts[of]))
-                continue
             # A longer text is taken in parts that overlap by all but one byte of a window.
-            for part in range(0, max(1, len(raw) - LENGTH + 1), RUN):
+            for part in range(0, max(1, len(raw) - LENGTH + 1), RUN) if end == row + 1 else (0,):
                 some = raw[part : part + RUN + LENGTH - 1]
-                gram, piece, first, windows, place = window_pieces(some, np.array([0, len(some)]))
-                found.append((np.full(len(first), row), gram, piece, first + part, windows, place + part))
-        if not found:
-            continue
-        of, gram, piece, first, windows, place = (np.concatenate(x) for x in zip(*found, strict=True))
-        order = np.lexsort((piece, gram))
-        same = (np.diff(gram[order]) == 0) & (np.diff(piece[order]) == 0)
-        copy, twice = np.zeros(len(order), bool), np.zeros(len(order), bool)
-        copy[order[1:]] = same
-        twice[order[1:]] = same
-        twice[order[:-1]] |= same
-        own = mixed(piece.view(np.uint64) + np.arange(len(piece), dtype=np.uint64)).view(np.int64)
-        rows = pa.array(of)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("key").take(rows),
-                batch.column("n_bytes").take(rows),
-                pa.array(np.where(copy, own, gram)),
-                pa.array(piece),
-                *(pa.array(x.astype(np.int32)) for x in (first, windows, place)),
-                pa.array(twice),
-            ],
-            ["key", "n_bytes", "file", "piece", "first", "windows", "place", "twice"],
-        )
+                gram, piece, first, windows, place = window_pieces(some, np.minimum(starts, len(some)))
+                of = np.searchsorted(starts, first, side="right") - 1
+                shift = part - starts[of]
+                found.append((row + of, gram, piece, first + shift, windows, place + shift))
+                size += len(of)
+                if size >= FILED_AT_ONCE:
+                    yield filed(batch, found)
+                    found, size = [], 0
+        if size:
+            yield filed(batch, found)
 
 
 def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """A twenty-trip toll table built by hand, covering day boundaries, ties, NULLs and the label rules.
 
-All tags, plazas and amounts are made up for the tests. Run parameters: plaza
+All tags and amounts are made up for the tests. Run parameters: plaza
 002001, window 2017-03-24..2017-03-30, history start 2016-01-01, run date
 2017-03-28; every trip is posted at its exit time.
 """

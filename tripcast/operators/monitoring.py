@@ -89,9 +89,8 @@ def heavy_hitter_tags(trips: DataFrame, share: float = 0.01) -> DataFrame:
     """Tags carrying at least ``share`` of all trips, with their trip counts.
 
     Counts are exact and combined map-side, so even a tag holding a third of
-    all trips costs one partial count per task. The total is one small
-    count action, read on the driver as a single number and compared with
-    every tag count.
+    all trips costs one partial count per task. The total is a
+    subquery inside the same plan, compared with every tag count.
     """
     counts = trips.groupBy("tag_id").agg(F.count(F.lit(1)).alias("approx_trips"))
     total = trips.agg(F.count(F.lit(1))).scalar()

@@ -25,11 +25,13 @@ def test_reads_back_every_turn(spark):
         (1, 0, "user", "Hé"), (1, 1, "assistant", said), (1, 2, "assistant", "<"), (1, 3, "assistant", "s>😀"),
         (2, 5, "assistant", None), (2, 4, None, "x"), (2, None, "system", ""), (3, 0, "user", said), (3, 0, "user", said),
         (None, 0, "assistant", "lone"), (4, 0, "assis<s>tant", " \n"),
-    ]
+    ]
     table = spark.createDataFrame([(*r, 7) for r in rows], "conv_id long, turn int, role string, text string, nth int")
     turns = chat.format_conversations(table)
     out = {r.conv_id: r for r in chat.conversation_digests(turns).collect()}
-    key = lambda r: (r[0] is not None, r[0] or 0)
+    def key(r):
+        return (r[0] is not None, r[0] or 0)
+
     for conv, group in groupby(sorted(rows, key=key), key=lambda r: r[0]):
         group = sorted(group, key=lambda r: (r[1] is not None, r[1] or 0))
         texts = "".join(f"{r[2] or ''}\n{r[3] or ''}\n" for r in group)

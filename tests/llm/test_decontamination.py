@@ -15,7 +15,9 @@ def slow(text):
 
 def test_equals_brute_force(spark, monkeypatch):
     rng = random.Random(4)
-    new = lambda n: [rng.choice(["É", "the", "Of", *(f"w{i}" for i in range(60))]) for _ in range(n)]
+    def new(n):
+        return [rng.choice(["É", "the", "Of", *(f"w{i}" for i in range(60))]) for _ in range(n)]
+
     items = [new(n) for n in (1, 3, 4, 5, 6, 9, 12, 30, 30, 80, 400)]
     docs = [None, "", " .,", "the", "é"]
     for _ in range(150):

@@ -9,7 +9,9 @@ import corpus_pipeline
 
 def test_stages_on_made_up_documents(spark, tmp_path):
     rng = random.Random(8)
-    new = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    def new(n):
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+
     item, passage, base = new(20), new(60), new(300)
     rows = [(i, new(40), "en", "s", 0) for i in range(60)]
     rows += [(100 + i, f"Fine. You grunk {new(5)}.", "en", "s", 0) for i in range(30)]

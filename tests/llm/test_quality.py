@@ -40,7 +40,9 @@ def test_statistics_equal_brute_force(spark):
 def test_rejects_what_is_unlike_its_group(spark):
     """A fifth of the group is junk full of symbols; it neither passes nor makes ordinary texts fail."""
     rng = random.Random(3)
-    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 9)))
+    def word():
+        return "".join(rng.choice("abcdefgh") for _ in range(rng.randrange(2, 9)))
+
     rows = [(i, " ".join(word() + ("|#" if i % 5 == 0 else "") for _ in range(rng.choice([12, 80, 900]))), "en", "s") for i in range(400)]
     rows.append((900, rows[1][1], "xx", None))
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")

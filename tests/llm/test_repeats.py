@@ -47,7 +47,9 @@ def slow(texts, length=200):
 
 def made_up_texts(seed):
     rng = random.Random(seed)
-    new = lambda n: "".join(rng.choice("abcdeé fgh\n") for _ in range(n))
+    def new(n):
+        return "".join(rng.choice("abcdeé fgh\n") for _ in range(n))
+
     passages = [new(n) for n in (120, 190, 199, 200, 201, 230, 300, 900)]
     texts = [None, "", "short", "é" * 99, "é" * 100, "é" * 101, "x" * 500, "ab" * 150]
     for _ in range(60):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.catalog.common import stage
-from tripcast.llm.frames import read_table
+from tripcast.llm.frames import read_table, with_group_values
 
 SPACE = " \t\n\x0b\f\r"
 WINDOW = 5
@@ -42,8 +42,8 @@ def repeated_words(words: Column) -> Column:
 
     def repeats(hashes: Column) -> Column:
         # Equal windows are neighbours once sorted; positions come along only if there are any.
-        found = lambda s: F.size(s) > F.size(F.array_distinct(s))
-        return F.when(let(hashes, found), let(hashes, covered)).otherwise(0)
+        twice = let(hashes, lambda s: F.size(s) > F.size(F.array_distinct(s)))
+        return F.when(twice, let(hashes, covered)).otherwise(0)
 
     def covered(hashes: Column) -> Column:
         placed = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -141,10 +141,12 @@ def robust_moments(spark: SparkSession, rows: DataFrame) -> DataFrame:
     ]
     now = middle.select("part", *(F.col(a)[1].alias(f"m_{a}") for a in names), *spread)
     now = stage(spark, factored(now, 1.0), "quality", "start")
+    rows = rows.select("key", "part", *names)
     for step in range(STEPS):
-        far = with_distance(rows.select("part", *names).join(now, "part"), "far").select("part", *names, "far")
+        far = with_distance(with_group_values(rows, now, "part", "key"), "far").select("key", "part", *names, "far")
         edge = far.groupBy("part").agg(F.percentile_approx("far", KEPT_SHARE, 1000).alias("edge"))
-        close = far.join(edge, "part").where("far <= edge").groupBy("part").agg(*moments())
+        edge = stage(spark, edge, "quality", f"edge-{step}")
+        close = with_group_values(far, edge, "part", "key").where("far <= edge").groupBy("part").agg(*moments())
         now = stage(spark, factored(close, CONSISTENCY), "quality", f"step-{step}")
     return now
 
@@ -162,9 +164,10 @@ def judge_quality(spark: SparkSession, docs: DataFrame, key: str = "doc_id") ->
     rows = stage(spark, rows.withColumns(transformed() | {"base_failed": F.expr(failed)}), "quality", "statistics")
     # Texts that fail anyway say nothing about the others.
     sizes = rows.groupBy("part").agg(F.count_if(~F.col("base_failed")).alias("n"))
-    rows = rows.join(sizes, "part").withColumn("part", F.when(F.col("n") >= LEAST_GROUP, F.col("part")).otherwise("")).drop("n")
+    sizes = stage(spark, sizes, "quality", "sizes")
+    rows = with_group_values(rows, sizes, "part", "key").withColumn("part", F.when(F.col("n") >= LEAST_GROUP, F.col("part")).otherwise("")).drop("n")
     usual = robust_moments(spark, rows.where("not base_failed"))
-    judged = with_distance(rows.join(usual, "part", "left"), "distance_squared")
+    judged = with_distance(with_group_values(rows, usual, "part", "key", "left"), "distance_squared")
     kept = ~F.col("base_failed") & (F.coalesce("distance_squared", F.lit(0.0)) <= CUTOFF)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select(F.col("key").alias(key), *counts, "base_failed", kept.alias("kept"), "distance_squared")

@@ -15,15 +15,26 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripcast.llm.frames import first_by_hash, read_table
+from tripcast.catalog.common import stage
+from tripcast.llm.frames import first_by_hash, read_table, with_group_values
 
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 #: Addresses decided by rules to learn from, at most.
 SAMPLE = 50_000
 FEATURES = (
-    "length", "host_length", "host_labels", "depth", "digits", "hyphens", "entropy", "parameters", "fragment",
-    "secure", "suffix_share", "suffix_blocked",
-)
+    "length",
+    "host_length",
+    "host_labels",
+    "depth",
+    "digits",
+    "hyphens",
+    "entropy",
+    "parameters",
+    "fragment",
+    "secure",
+    "suffix_share",
+    "suffix_blocked",
+)
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -47,7 +58,6 @@ def first_rule(rules: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
 def lexical(url: Column) -> dict[str, Column]:
     """Features of an address alone."""
     n = F.greatest(F.length(url), F.lit(1))
-    left = lambda c: F.length(F.regexp_replace(url, c, ""))
     counts = F.transform(
         F.array_distinct(F.split(url, "")), lambda c: (F.length(url) - F.length(F.replace(url, c))).cast("double")
     )
@@ -57,10 +67,10 @@ def lexical(url: Column) -> dict[str, Column]:
         "host_length": F.length("host"),
         "host_labels": F.size(F.split("host", r"\.")),
         "depth": F.size(F.filter(F.split("path", "/"), lambda x: x != "")),
-        "digits": (F.length(url) - left("[0-9]")) / n,
+        "digits": F.regexp_count(url, F.lit("[0-9]")) / n,
         "hyphens": F.length("host") - F.length(F.replace(F.col("host"), F.lit("-"))),
         "entropy": F.log2(n) - plogp / n,
-        "parameters": F.when(F.instr(url, "?") > 0, F.length(url) - left("&") + 1).otherwise(0),
+        "parameters": F.when(F.instr(url, "?") > 0, F.regexp_count(url, F.lit("&")) + 1).otherwise(0),
         "fragment": (F.instr(url, "#") > 0).cast("int"),
         "secure": url.startswith("https:").cast("int"),
     }
@@ -83,8 +93,9 @@ def judge_urls(pages: DataFrame, key: str, rules: Sequence[tuple[str, str]] = RU
     suffixes = split.groupBy("suffix").agg(
         F.count("*").alias("n"), ((blocked + 0.5) / (F.count("says") + 1)).alias("suffix_blocked")
     )
+    suffixes = stage(pages.sparkSession, suffixes, "urls", "suffixes")
     total = suffixes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    rows = split.join(suffixes, "suffix").withColumns(
+    rows = with_group_values(split, suffixes, "suffix", "key").withColumns(
         lexical(F.col("url")) | {"suffix_share": F.col("n") / max(1, total)}
     )
     ruled = rows.where("says is not null").withColumn("label", (F.col("says") == "block").cast("double"))

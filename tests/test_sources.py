@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tests import fixture as FX
 from tripcast import schema as S
+from tripcast.plans import ingest as IN
 from tripcast.sources import jdbc_read_options, read_csv, read_documents, write_csv, write_documents
 
 
@@ -125,3 +126,16 @@ def test_unreadable_documents_raise(spark, tmp_path, document, error):
     else:
         with pytest.raises(Exception, match=error):
             df.collect()
+
+
+def test_unreadable_documents_are_kept_apart(spark, scratch):
+    """Deliberately broken documents, made up for the test, go to the quarantine unchanged."""
+    schema = T.StructType().add("tag_id", T.StringType()).add("txn_id", T.LongType())
+    good = ['{"tagId": " A ", "TXN_ID": 1}', '{"tag_id": "B", "TagID": "B"}', "{}"]
+    bad = {'{"tagId": "A", "txn': ["document"], "7": ["document"], '{"txnId": "x"}': ["txn_id"], '{"tagId": "A", "tag_id": "B"}': ["tag_id"]}
+    raw = spark.createDataFrame([(d,) for d in [*good, *bad, None]], "value string")
+    IN.ingest_documents(raw, scratch, schema)
+    read = IN.read_ingested_documents(spark, scratch, schema).collect()
+    assert sorted(map(tuple, read), key=str) == [(" A ", 1), ("B", None), (None, None)]
+    rejected = {r.value: r.reasons for r in IN.read_rejected_documents(spark, scratch).collect()}
+    assert rejected == {**bad, None: ["document"]}

@@ -35,8 +35,8 @@ def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare_trips(txns(spark, tables_dir))
 
 
-def staged_trips(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
-    """:func:`trips`, computed once and written below the run folder; read back.
+def staged_trips(spark: SparkSession, tables_dir: str, job: str, columns: list[str] | None = None) -> DataFrame:
+    """:func:`trips`, or some of its columns, computed once and written below the run folder; read back.
 
     Jobs that use trips in several branches of one plan (cohort, history,
     labels, several windows or run dates) read this table: the delivery is
@@ -47,9 +47,7 @@ def staged_trips(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
     The files are those of the deduplicating shuffle, so their number and
     size follow the session's shuffle partitioning.
     """
-    path = f"{work_dir(spark, job)}/trips"
-    trips(spark, tables_dir).write.mode("errorifexists").parquet(path)
-    return spark.read.schema(S.TRIPS).parquet(path)
+    return stage(spark, trips(spark, tables_dir).select(*(columns or S.TRIP_COLUMNS)), job, "trips")
 
 
 def stage(spark: SparkSession, df: DataFrame, job: str, name: str) -> DataFrame:

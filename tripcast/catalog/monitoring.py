@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.catalog import common as K
 from tripcast.operators import features as FT
 from tripcast.operators import monitoring as M
+from tripcast.operators import movements as MV
 from tripcast.operators import quality as Q
+from tripcast.operators import reconcile as R
+from tripcast.plans import jobs as J
+
+EARLIER_WINDOW = (dt.date(2025, 5, 12), dt.date(2025, 5, 18))
 
 
 def validate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,3 +43,28 @@ def approx_recency_quantiles(
 def heavy_hitter_tags(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Tags carrying at least 1% of all trips."""
     return M.heavy_hitter_tags(K.trips(spark, tables_dir), share)
+
+
+def next_plaza(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the vehicles of each exit plaza pass next, how often and after how many hours."""
+    trips = K.staged_trips(spark, tables_dir, "next_plaza", ["tag_id", "trip_date", "exit_ts", "txn_id", "exit_plaza_id"])
+    return MV.next_plazas(K.stage(spark, MV.moves(trips), "next_plaza", "moves"))
+
+
+def shared_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tags used by several vehicles, by licence plate or by trips at the same time."""
+    return MV.shared_tags(K.staged_trips(spark, tables_dir, "shared_tags", ["tag_id", "vehicle_number", "entry_ts", "exit_ts"]))
+
+
+def reconcile_qualified_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions that the document export lacks, repeats, holds outdated or should no longer hold."""
+    return R.reconcile_documents(K.txns(spark, tables_dir), K.table(spark, tables_dir, "qualified_trips"))
+
+
+def cohort_feature_drift(
+    spark: SparkSession, tables_dir: str, earlier=EARLIER_WINDOW, later=K.WINDOW, history_start=K.HISTORY_START
+) -> DataFrame:
+    """Per entry plaza, how the cohort features of two performance windows differ."""
+    trips = K.staged_trips(spark, tables_dir, "cohort_feature_drift")
+    features = [J.cohort_features(trips, None, *window, history_start) for window in (earlier, later)]
+    return M.feature_drift(*features)

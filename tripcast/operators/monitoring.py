@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions import accepted, date_param
+from tripcast.functions.model import stale_flag, standard_density_ratio
 from tripcast.operators import cohort as C
 
 
@@ -121,3 +122,24 @@ def cohort_label_counts(trips: DataFrame, window_start, window_end) -> DataFrame
         F.sum(F.when(lapsed & (F.col("_any") > w2), 1).otherwise(0)).cast("long").alias("negatives_after_window"),
         F.sum(F.when(~lapsed | F.col("_acc").isNotNull(), 1).otherwise(0)).cast("long").alias("accepted_tags"),
     )
+
+
+def feature_drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Per plaza: stale share, mean travel density and daily-pass share of two cohorts, and their change.
+
+    Both are cohort features of the same plazas. A tag without history counts
+    as not stale, with density 0 and no daily pass.
+    """
+    measures = {
+        "stale_share": stale_flag().cast("double"),
+        "mean_density": F.coalesce(F.lit(100.0) * standard_density_ratio(), F.lit(0.0)),
+        "daily_pass_share": F.coalesce(F.col("daily_pass").cast("double"), F.lit(0.0)),
+    }
+    ends = {"earlier": earlier, "later": later}
+    rows = [df.select("plaza_id", F.lit(end).alias("window"), *(m.alias(c) for c, m in measures.items())) for end, df in ends.items()]
+    means = [F.avg(F.when(F.col("window") == end, F.col(c))).alias(f"{c}_{end}") for c in measures for end in ends]
+    both = rows[0].union(rows[1]).groupBy("plaza_id").agg(F.count_if(F.col("window") == "later").alias("tags"), *means)
+    out = ["plaza_id", "tags"]
+    for c in measures:
+        out += [f"{c}_earlier", f"{c}_later", (F.col(f"{c}_later") - F.col(f"{c}_earlier")).alias(f"{c}_change")]
+    return both.select(*out)

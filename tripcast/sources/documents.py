@@ -51,17 +51,44 @@ def read_documents(
     return parsed.select(*[_field("doc", f).alias(f.name) for f in schema.fields])
 
 
-def _field(entries: str, field: T.StructField) -> Column:
-    """A declared field's value. One that cannot be converted, or two that differ, stop the read."""
+def _values(entries: str, field: T.StructField) -> Column:
+    """The distinct values of a document, as text, under any spelling of a declared field."""
     own = F.filter(entries, lambda e: F.lower(F.regexp_replace(e["key"], "_", "")) == field_key(field.name))
-    values = F.array_distinct(F.filter(F.transform(own, lambda e: e["value"]), lambda v: v.isNotNull()))
+    return F.array_distinct(F.filter(F.transform(own, lambda e: e["value"]), lambda v: v.isNotNull()))
+
+
+def _read_value(values: Column, field: T.StructField) -> tuple[Column, Column]:
+    """A declared field's value, and whether it cannot be read: it does not fit the type, or there are several."""
     text = F.try_element_at(values, F.lit(1))
     value = text.try_cast(field.dataType)
-    wrong = (F.size(values) > 1) | (text.isNotNull() & value.isNull())
+    return value, (F.size(values) > 1) | (text.isNotNull() & value.isNull())
+
+
+def _field(entries: str, field: T.StructField) -> Column:
+    """A declared field's value. One that cannot be converted, or two that differ, stop the read."""
+    values = _values(entries, field)
+    value, wrong = _read_value(values, field)
     message = F.concat(F.lit(f"field {field.name} cannot be read from "), F.to_json(values))
     return F.when(wrong, F.raise_error(message).cast(field.dataType)).otherwise(value)
 
 
+def checked_documents(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    """Each JSON document of column ``value`` under ``schema``, with the ``reasons`` why it cannot be read.
+
+    Fields are matched as in :func:`read_documents`. ``reasons`` is empty for a
+    readable document; otherwise it names the broken text (``document``) or
+    the fields whose value does not fit or has two differing spellings.
+    """
+    fields = F.when(F.try_parse_json("value").isNotNull(), F.from_json("value", T.MapType(T.StringType(), T.StringType())))
+    doc = raw.select("value", F.map_entries(fields).alias("doc"))
+    found = doc.select("value", "doc", *(_values("doc", f).alias(f.name) for f in schema.fields))
+    read = {f.name: _read_value(F.col(f.name), f) for f in schema.fields}
+    reasons = F.when(F.col("doc").isNull(), F.array(F.lit("document"))).otherwise(
+        F.array_compact(F.array(*(F.when(wrong, F.lit(name)) for name, (_, wrong) in read.items())))
+    )
+    return found.select("value", *(value.alias(name) for name, (value, _) in read.items()), reasons.alias("reasons"))
+
+
 def field_key(name: str) -> str:
     """The form in which field names are compared: lower case, without underscores."""
     return name.replace("_", "").lower()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -9,9 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tripcast import schema as S
 from tripcast.catalog import common as K
-from tripcast.catalog import features, monitoring, training
+from tripcast.catalog import features, monitoring, scoring, training
+from tripcast.functions import STANDARD_MODEL
 from tripcast.operators.monitoring import daily_plaza_tags
+from tripcast.plans.jobs import backtest_examples
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +94,21 @@ def test_scored_training_rows_without_lags_are_even(spark, tables):
         if not any(r[f"lag_{k}"] for k in range(1, 8)):
             assert r.probability == 0.5
         assert 0 < r.probability < 1 and not math.isnan(r.probability)
+
+
+def test_weekly_refit_matches_a_direct_fit(spark, tables):
+    week = dt.date(2025, 5, 19)
+    trips = K.staged_trips(spark, tables, "refit_test")
+    plazas = K.table(spark, tables, "toll_plazas")
+    examples = backtest_examples(trips, plazas, "2025-04-01", "2025-05-25", K.HISTORY_START).toPandas()
+    flags = [*S.FLAG_COLUMNS, "daily_pass", "discount_applied"]
+    x = np.column_stack([examples.unique_days / examples.max_days, examples.min_days > 15, examples[flags]]).astype(float)
+    y, late = examples.passed.to_numpy(float), (examples.as_of >= week).to_numpy()
+    weights = newton_fit(x[~late], y[~late])
+    fixed = np.array([4.4259, -1.962858, *(w for _, w in STANDARD_MODEL.flag_weights)])
+    got = {r.model: r for r in scoring.weekly_model_refit(spark, tables, [week]).collect()}
+    for model, w in (("reference", fixed), ("refit", weights)):
+        p = 1 / (1 + np.exp(-x[late] @ w))
+        assert (got[model].examples, got[model].positives) == (late.sum(), y[late].sum())
+        assert got[model].log_loss == pytest.approx(-np.log(np.where(y[late] == 1, p, 1 - p)).mean(), rel=1e-6)
+        assert got[model].brier == pytest.approx(((p - y[late]) ** 2).mean(), rel=1e-6)

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tripcast.catalog import common as K
 from tripcast.operators import scoring as SC
 from tripcast.plans import jobs as J
+from tripcast.plans import refit as RF
 
 BACKTEST_DATES = ("2025-04-01", "2025-05-31")
+REFIT_WEEKS = ("2025-04-28", "2025-05-05", "2025-05-12", "2025-05-19")
 
 
 def _stored(spark, tables_dir):
@@ -97,3 +99,18 @@ def score_calibration(
 ) -> DataFrame:
     """Predicted against observed pass rates in ten probability bins over the backtest."""
     return J.calibration(_backtest(spark, tables_dir, dates, history_start))
+
+
+def weekly_model_refit(
+    spark: SparkSession,
+    tables_dir: str,
+    weeks=REFIT_WEEKS,
+    dates=BACKTEST_DATES,
+    history_start=K.HISTORY_START,
+    out: str | None = None,
+) -> DataFrame:
+    """The standard model refitted before each week, saved as a named version and compared with the fixed weights."""
+    trips = K.staged_trips(spark, tables_dir, "weekly_model_refit")
+    examples = J.backtest_examples(trips, K.table(spark, tables_dir, "toll_plazas"), *dates, history_start)
+    patterns = K.stage(spark, RF.example_patterns(examples), "weekly_model_refit", "patterns")
+    return RF.weekly_refit(patterns, out or f"{K.work_dir(spark, 'weekly_model_refit')}/models", dates[0], weeks)

@@ -218,7 +218,13 @@ def _date_range(first, last) -> tuple[dt.date, dt.date]:
 
 
 def score_backtest(trips: DataFrame, plazas: DataFrame, first, last, history_start, days: int = DAYS) -> DataFrame:
-    """:func:`plaza_scores_from_trips` for every run date ``first..last`` in one plan, with ``passed``.
+    """Standard-model probability of every one of the :func:`backtest_examples`, with ``passed``."""
+    scored = SC.score(backtest_examples(trips, plazas, first, last, history_start, days), STANDARD_MODEL)
+    return scored.select("as_of", "tag_id", "plaza_id", "probability", "passed")
+
+
+def backtest_examples(trips: DataFrame, plazas: DataFrame, first, last, history_start, days: int = DAYS) -> DataFrame:
+    """The inputs of :func:`plaza_scores_from_trips` for every run date ``first..last`` in one plan, with ``passed``.
 
     Grid: each (tag, plaza, posting day) feeds the ``days + 1`` run dates
     whose week holds it. History as of each run date is an as-of lookup: the
@@ -296,15 +302,14 @@ def score_backtest(trips: DataFrame, plazas: DataFrame, first, last, history_sta
             F.when(F.coalesce(F.col("_first_disc") < F.col("as_of"), F.lit(False)), 1).otherwise(0),
         )
     )
-    scored = SC.score(rows, STANDARD_MODEL)
     passed = (
         trips.where(F.col("exit_plaza_id").isNotNull() & F.col("trip_date").between(F.lit(f), F.lit(l_)))
         .select("tag_id", F.col("exit_plaza_id").alias("plaza_id"), F.col("trip_date").alias("as_of"))
         .distinct()
         .withColumn("passed", F.lit(1))
     )
-    return scored.join(passed, ["as_of", "tag_id", "plaza_id"], "left").select(
-        "as_of", "tag_id", "plaza_id", "probability", F.coalesce("passed", F.lit(0)).cast("int").alias("passed")
+    return rows.join(passed, ["as_of", "tag_id", "plaza_id"], "left").withColumn(
+        "passed", F.coalesce("passed", F.lit(0)).cast("int")
     )
 
 

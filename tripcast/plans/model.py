@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 from tripcast import schema as S
 
 
-def fit_lag_weights(rows: DataFrame, features: list[str] | None = None, max_iter: int = 200) -> DataFrame:
+def fit_lag_weights(
+    rows: DataFrame, features: list[str] | None = None, max_iter: int = 200, count: str | None = None
+) -> DataFrame:
     """Weights ``w_k`` of ``1 / (1 + exp(-sum w_k * lag_k))`` maximising the label likelihood.
 
     No intercept and no penalty, as in the fixed models. Returns one row per
     feature with its weight. A flag that separates the labels has no finite
-    maximiser; its weight is then whatever the optimiser stops at.
+    maximiser; its weight is then whatever the optimiser stops at. ``count`` names a column with how many
+    examples each row stands for.
     """
     cols = features or S.LAG_COLUMNS
-    patterns = rows.groupBy(*cols, "event").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    patterns = rows.groupBy(*cols, "event").agg(F.sum(F.col(count) if count else F.lit(1)).cast("double").alias("weight"))
     data = VectorAssembler(inputCols=cols, outputCol="features").transform(
         patterns.withColumn("label", F.col("event").cast("double"))
     )

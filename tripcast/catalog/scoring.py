@@ -10,6 +10,8 @@ from tripcast.plans import jobs as J
 from tripcast.plans import refit as RF
 
 BACKTEST_DATES = ("2025-04-01", "2025-05-31")
+#: What the scoring features are derived from.
+SCORING_COLUMNS = ["tag_id", "trip_date", "posted_ts", "exit_plaza_id", "reason_desc", "discount_amount"]
 REFIT_WEEKS = ("2025-04-28", "2025-05-05", "2025-05-12", "2025-05-19")
 
 
@@ -61,7 +63,7 @@ def plaza_scores_from_trips(
     spark: SparkSession, tables_dir: str, as_of=K.RUN_DATE, history_start=K.HISTORY_START
 ) -> DataFrame:
     """Derive grid, history and discount features from trips and score every tag at every listed plaza."""
-    trips = K.staged_trips(spark, tables_dir, "plaza_scores_from_trips")
+    trips = K.staged_trips(spark, tables_dir, "plaza_scores_from_trips", SCORING_COLUMNS)
     return J.plaza_scores_from_trips(trips, K.table(spark, tables_dir, "toll_plazas"), as_of, history_start)
 
 
@@ -69,14 +71,14 @@ def derive_scoring_inputs(
     spark: SparkSession, tables_dir: str, as_of=K.RUN_DATE, history_start=K.HISTORY_START
 ) -> DataFrame:
     """Write the grid, history and discount collections for a run date; return the stored grid."""
-    trips = K.staged_trips(spark, tables_dir, "scoring_inputs")
+    trips = K.staged_trips(spark, tables_dir, "scoring_inputs", SCORING_COLUMNS)
     grid, history, discounts = J.scoring_inputs(trips, as_of, history_start)
     stored = K.publish(spark, "scoring_inputs", {"grid": grid, "history": history, "discounts": discounts})
     return stored["grid"]
 
 
 def _backtest(spark, tables_dir, dates, history_start):
-    trips = K.staged_trips(spark, tables_dir, "score_backtest")
+    trips = K.staged_trips(spark, tables_dir, "score_backtest", SCORING_COLUMNS)
     return J.score_backtest(trips, K.table(spark, tables_dir, "toll_plazas"), dates[0], dates[1], history_start)
 
 
@@ -110,7 +112,7 @@ def weekly_model_refit(
     out: str | None = None,
 ) -> DataFrame:
     """The standard model refitted before each week, saved as a named version and compared with the fixed weights."""
-    trips = K.staged_trips(spark, tables_dir, "weekly_model_refit")
+    trips = K.staged_trips(spark, tables_dir, "weekly_model_refit", SCORING_COLUMNS)
     examples = J.backtest_examples(trips, K.table(spark, tables_dir, "toll_plazas"), *dates, history_start)
     patterns = K.stage(spark, RF.example_patterns(examples), "weekly_model_refit", "patterns")
     return RF.weekly_refit(patterns, out or f"{K.work_dir(spark, 'weekly_model_refit')}/models", dates[0], weeks)

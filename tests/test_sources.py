@@ -15,6 +15,7 @@ from tests import fixture as FX
 from tripcast import schema as S
 from tripcast.plans import ingest as IN
 from tripcast.sources import jdbc_read_options, read_csv, read_documents, write_csv, write_documents
+from tripcast.sources.documents import COMPARABLE_NAMES, stored_schema, under_schema
 
 
 @pytest.fixture()
@@ -139,3 +140,12 @@ def test_unreadable_documents_are_kept_apart(spark, scratch):
     assert sorted(map(tuple, read), key=str) == [(" A ", 1), ("B", None), (None, None)]
     rejected = {r.value: r.reasons for r in IN.read_rejected_documents(spark, scratch).collect()}
     assert rejected == {**bad, None: ["document"]}
+
+
+def test_stored_names_map_to_declared_ones(spark):
+    schema = T.StructType().add("tag_id", T.StringType()).add("exit_ts", T.TimestampNTZType())
+    assert stored_schema(schema).fieldNames() == ["tagid", "exitts"]
+    stored = spark.createDataFrame([("T1", None)], stored_schema(schema))
+    assert under_schema(stored, schema).columns == ["tag_id", "exit_ts"]
+    rename = COMPARABLE_NAMES["$replaceWith"]["$arrayToObject"]["$map"]["in"]["k"]
+    assert rename == {"$toLower": {"$replaceAll": {"input": "$$this.k", "find": "_", "replacement": ""}}}

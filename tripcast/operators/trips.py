@@ -43,6 +43,17 @@ def latest_versions(txns: DataFrame, key: str = "txn_id", version: str = "posted
     return txns.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
 
 
+def versions_of(log: DataFrame, txns: DataFrame) -> DataFrame:
+    """Every version in ``log`` of the transactions in ``txns``.
+
+    The lowest and highest ``txn_id`` looked for (one row, read on the driver)
+    bound the scan. Ids rise with time, so files and row groups of other times
+    are skipped by their statistics.
+    """
+    low, high = txns.agg(F.min("txn_id"), F.max("txn_id")).first()
+    return log.where(F.col("txn_id").between(low, high)).join(txns.select("txn_id"), "txn_id", "left_semi")
+
+
 def normalize_trips(txns: DataFrame) -> DataFrame:
     """Trim tags, drop rows whose tag is NULL or empty, add ``trip_date``.
 

@@ -22,6 +22,8 @@ from tripcast.operators import scoring as SC
 from tripcast.operators import training as TR
 
 DAYS = 7
+#: Equal steps of probability within which the scores of a plaza are ranked.
+SCORE_BANDS = 4096
 
 
 def plaza_week_grid(documents: DataFrame, as_of, days: int = DAYS) -> DataFrame:
@@ -317,9 +319,9 @@ def auc_by_plaza(backtest: DataFrame) -> DataFrame:
     """Per plaza: rows, positives, rank AUC (ties count one half) and Brier score of non-NULL scores.
 
     Rows are first reduced to one per (plaza, distinct probability) with their
-    positive and negative counts; the ranking window then runs over distinct
-    score values, whose number is bounded by the model's discrete feature
-    space, not by the number of scored rows.
+    positive and negative counts. These are ranked in narrow score bands, then
+    the bands of a plaza are ranked as wholes, so no task sorts all scores of
+    a busy plaza.
     """
     b = backtest.where(F.col("probability").isNotNull())
     per = b.groupBy("plaza_id", "probability").agg(
@@ -327,14 +329,20 @@ def auc_by_plaza(backtest: DataFrame) -> DataFrame:
         F.sum(1 - F.col("passed")).cast("long").alias("_neg"),
         F.sum((F.col("probability") - F.col("passed")) ** 2).alias("_sse"),
     )
-    below = Window.partitionBy("plaza_id").orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
-    per = per.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
-    agg = per.groupBy("plaza_id").agg(
-        F.sum(F.col("_pos") + F.col("_neg")).cast("long").alias("rows"),
-        F.sum("_pos").cast("long").alias("positives"),
-        F.sum("_neg").cast("long").alias("_negatives"),
-        F.sum(F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))).alias("_wins"),
-        F.sum("_sse").alias("_sse"),
+    per = per.withColumn("_band", F.floor(F.col("probability") * SCORE_BANDS)).withColumn("_wins", 0.5 * F.col("_pos") * F.col("_neg"))
+    for keys, order in ((["plaza_id", "_band"], "probability"), (["plaza_id"], "_band")):
+        below = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        beaten = F.col("_pos") * F.coalesce(F.sum("_neg").over(below), F.lit(0))
+        per = per.withColumn("_wins", F.col("_wins") + beaten).groupBy(*keys).agg(
+            *(F.sum(c).alias(c) for c in ("_pos", "_neg", "_wins", "_sse"))
+        )
+    agg = per.select(
+        "plaza_id",
+        (F.col("_pos") + F.col("_neg")).alias("rows"),
+        F.col("_pos").alias("positives"),
+        F.col("_neg").alias("_negatives"),
+        "_wins",
+        "_sse",
     )
     return agg.select(
         "plaza_id",

@@ -97,10 +97,12 @@ def read_committed_slices(
         c = c.where(F.col("slice") <= F.lit(max_slice))
     if only is not None:
         c = c.where(F.col("slice") == F.lit(only))
-    latest = c.groupBy("slice").agg(F.max("attempt").alias("attempt")).select("attempt")
-    full = T.StructType(schema.fields + [T.StructField("attempt", T.StringType(), True)])
-    data = spark.read.schema(full).option("basePath", f"{table_dir}/{DATA}").parquet(f"{table_dir}/{DATA}")
-    return data.join(latest, "attempt", "left_semi").select(*schema.fieldNames())
+    # One small row per slice on the driver; only the folders named there are listed and read.
+    live = sorted({r["attempt"] for r in c.groupBy("slice").agg(F.max("attempt").alias("attempt")).collect()})
+    if not live:
+        return spark.createDataFrame([], schema)
+    folders = [f"{table_dir}/{DATA}/attempt={a}" for a in live]
+    return spark.read.schema(schema).option("basePath", f"{table_dir}/{DATA}").parquet(*folders).select(*schema.fieldNames())
 
 
 def read_committed(

@@ -9,6 +9,8 @@ in word separators (``tagId``, ``TAG_ID`` and ``tag_id`` all name the
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +31,8 @@ def read_documents(
 
     With ``fmt="mongodb"``, ``collection`` is the collection name and
     ``options`` carries the connection settings; ``prefer_secondary`` reads
-    from secondary copies when one is available. With ``fmt="json"``,
+    from secondary copies when one is available. There the store itself brings
+    the names into one form; of two spellings in a document the last counts. With ``fmt="json"``,
     ``collection`` is a folder of JSON-lines documents; equal values under two
     spellings of a field are one value. A document that is no JSON, a value that
     does not fit its type and differing values for one field raise an error:
@@ -37,10 +40,11 @@ def read_documents(
     """
     opts = dict(options or {})
     if fmt == MONGODB:
-        reader = spark.read.format(MONGODB).schema(schema).option("collection", collection)
+        stages = [*json.loads(opts.pop("aggregation.pipeline", "[]")), COMPARABLE_NAMES]
+        reader = spark.read.format(MONGODB).schema(stored_schema(schema)).option("collection", collection)
         if prefer_secondary:
             reader = reader.option("readPreference.name", "secondaryPreferred")
-        return reader.options(**opts).load()
+        return under_schema(reader.options(**opts).option("aggregation.pipeline", json.dumps(stages)).load(), schema)
     if fmt != JSON:
         raise ValueError(f"unsupported document format {fmt!r}")
     # Parse each document into its fields, then pick the declared ones by their
@@ -94,6 +98,32 @@ def field_key(name: str) -> str:
     return name.replace("_", "").lower()
 
 
+#: The aggregation stage that gives every top-level field of a stored document the name :func:`field_key` gives it.
+COMPARABLE_NAMES = {
+    "$replaceWith": {
+        "$arrayToObject": {
+            "$map": {
+                "input": {"$objectToArray": "$$ROOT"},
+                "in": {
+                    "k": {"$toLower": {"$replaceAll": {"input": "$$this.k", "find": "_", "replacement": ""}}},
+                    "v": "$$this.v",
+                },
+            }
+        }
+    }
+}
+
+
+def stored_schema(schema: T.StructType) -> T.StructType:
+    """``schema`` with the names that its fields have after :data:`COMPARABLE_NAMES`."""
+    return T.StructType([T.StructField(field_key(f.name), f.dataType, True) for f in schema.fields])
+
+
+def under_schema(stored: DataFrame, schema: T.StructType) -> DataFrame:
+    """Documents read under :func:`stored_schema`, with the declared names."""
+    return stored.select(*(F.col(field_key(name)).alias(name) for name in schema.fieldNames()))
+
+
 def write_documents(
     df: DataFrame,
     collection: str,

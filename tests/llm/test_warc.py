@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from tripcast.llm import warc
 
 PAGE = (
@@ -35,3 +37,17 @@ def test_records_are_linked_and_keep_their_source(spark):
     assert headers["WARC-Refers-To"] == "<urn:a>" and headers["WARC-Source-Payload-Digest"] == "sha1:ABC"
     assert block[: int(headers["Content-Length"])].decode() == text.content
     assert warc.derive_records(table.limit(0), "id").count() == 0
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>x</title><body>text",
+        "<head><meta charset=utf-8><title>a <b> c</title><style>p{}</style><p>text</p>",
+        "<title>x</title><script>'</head>'</script>text",
+        "<head><title>never closed<body>text<svg><title>x</title></svg>",
+        "<head><title>x</title></head><template-card>text",
+    ],
+)
+def test_text_after_a_head_that_is_not_closed(page):
+    assert warc.plain_text(page) == "text"

@@ -18,11 +18,14 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-HIDDEN = ("script", "style", "template", "head")
+HIDDEN = ("script", "style", "template")
 INLINE = frozenset("a abbr b bdi bdo cite code data em font i kbd mark q s samp small span strong sub sup time tt u var wbr".split())
-# What is not closed goes on to the end, so no part of a page is read twice.
+# A hidden element that is not closed goes on to the end, a title only to the next tag. A head needs no rule: nothing
+# in it but these has text, and its end tag may be left out. No part of a page is read more than twice.
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(HIDDEN)})\b.*?(?:</\1\s*>|\Z)|</?([a-z][a-z0-9]*)[^>]*(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(HIDDEN)})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    r"|<title(?=[\s/>])[^>]*+>(?:[^<]*+(?:<(?!/?title\b)[^<]*+)*+</title\s*>|[^<]*)"
+    r"|</?([a-z][a-z0-9]*)[^>]*(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.I | re.S,
 )
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)

@@ -32,6 +32,17 @@ def test_odd_texts_have_a_language(spark):
     assert {r.lang_pred for r in language.identify_languages(spark, docs.withColumn("lang", docs.lang.substr(9, 1)).where("lang is null")).collect()} <= {"und"}
 
 
+def test_every_language_is_learnt(spark):
+    """Seventy made-up languages, each with words of its own; the last ones have the fewest documents."""
+    def text(i):
+        return " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{x}{y}" for x in "klmnop" for y in "qrstuv")
+
+    rows = [(100 * i + j, text(i), f"l{i:02}") for i in range(70) for j in range(12 if i < 64 else 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    out = {r.doc_id: r.lang_pred for r in language.identify_languages(spark, docs).collect()}
+    assert out == {doc: lang for doc, _, lang in rows}
+
+
 @pytest.mark.parametrize("scale,least", [("sf0.01", 0.7), ("sf0.1", 0.9)])
 def test_held_out_toxicity(spark, data_root, scale, least):
     folder = os.path.join(data_root, scale)

@@ -1,14 +1,15 @@
 """Language of documents by n-gram filters that hold a bit for each language.
 
-Each language's frequent n-grams go into a Bloom filter. The filters are bit-sliced: one table, whose entry at
-a position holds that position's bit of every filter, so one look-up tells all languages that know an n-gram.
+Each language's frequent n-grams go into a Bloom filter. The filters are bit-sliced: one table for
+64 languages, whose entry at a position holds that position's bit of every filter, so one look-up tells which of
+them know an n-gram.
 For each language the n-grams it knows are counted, less those expected by false positives; most wins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +21,9 @@ from pyspark.sql import functions as F
 from tripcast.catalog.common import stage
 from tripcast.llm.frames import WORD, fold, lowered, read_table, sample_hash, segment_sums, text_runs, thinned
 
-#: Labelled documents to learn from, n-grams kept and languages told apart, at most.
+#: Labelled documents to learn from and n-grams kept for each language, at most.
 SAMPLE = 4_000
 GRAMS = 6_000
-LANGUAGES = 64
 BITS = 18
 FOLDS, HELD_OUT = 5, 0
 RUN = 1 << 17
@@ -51,7 +51,7 @@ def gram_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 class Filters(NamedTuple):
     languages: list[str]  # the most common first, so that it wins a tie
-    table: np.ndarray
+    tables: list[np.ndarray]  # of 64 languages each, the last of the rest
     false_rate: np.ndarray
 
 
@@ -59,39 +59,43 @@ def positions(grams: np.ndarray) -> list[np.ndarray]:
     return [(grams * h) >> np.uint32(32 - BITS) for h in HASHES]
 
 
+def bit_of(masks: np.ndarray, bit: int) -> np.ndarray:
+    return masks >> masks.dtype.type(bit) & masks.dtype.type(1)
+
+
 def learn(spark: SparkSession, docs: DataFrame) -> Filters:
     """Filters from at most ``SAMPLE`` documents of each language outside the held-out fold."""
     usable = docs.where("lang is not null and text is not null").where(fold("doc_id", FOLDS) != HELD_OUT)
-    sizes = usable.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()
-    languages = [r.lang for r in sizes]
-    few = reduce(lambda e, r: F.when(F.col("lang") == r.lang, thinned("doc_id", SAMPLE, r.n)).otherwise(e), sizes, F.lit(False))
+    sizes = stage(spark, usable.groupBy("lang").agg(F.count("*").alias("n_docs")), "language", "sizes")
+    languages = [r.lang for r in sizes.orderBy(F.desc("n_docs"), "lang").collect()]
+    few = usable.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(thinned("doc_id", SAMPLE, F.col("n_docs")))
     order = Window.partitionBy("lang").orderBy(sample_hash("doc_id"), "doc_id")
-    chosen = usable.where(few).select("doc_id", "lang", F.row_number().over(order).alias("nth"))
+    chosen = few.select("doc_id", "lang", F.row_number().over(order).alias("nth"))
     chosen = chosen.where(f"nth <= {SAMPLE}").select("doc_id").distinct()
     sample = stage(spark, usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text"), "language", "sample")
     counts = sample.mapInArrow(gram_batches, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     top = counts.withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
-    kind = np.min_scalar_type((1 << max(1, len(languages))) - 1)
-    table = np.zeros(1 << BITS, kind)
+    tables = [np.zeros(1 << BITS, np.min_scalar_type((1 << min(64, len(languages) - i)) - 1)) for i in range(0, len(languages), 64)]
+    number = {lang: i for i, lang in enumerate(languages)}
     for r in top.where(f"nth <= {GRAMS}").groupBy("lang").agg(F.collect_list("gram").alias("grams")).collect():
-        if r.lang in languages:
+        if r.lang in number:
+            table = tables[number[r.lang] // 64]
             for at in positions(np.array(r.grams, np.uint32)):
-                table[at] |= kind.type(1 << languages.index(r.lang))
-    share = [float(np.mean(table >> kind.type(i) & kind.type(1))) for i in range(len(languages))]
-    return Filters(languages, table, np.array(share) ** len(HASHES))
+                table[at] |= table.dtype.type(1 << number[r.lang] % 64)
+    share = [float(np.mean(bit_of(tables[i // 64], i % 64))) for i in range(len(languages))]
+    return Filters(languages, tables, np.array(share) ** len(HASHES))
 
 
 def language_batches(batches: Iterator[pa.RecordBatch], filters: Filters) -> Iterator[pa.RecordBatch]:
-    one = filters.table.dtype.type(1)
     names = np.array([*filters.languages, "und"], object)
     for batch in batches:
         for row, end, raw, starts in text_runs(batch.column("text"), RUN):
             a, b = positions(four_grams(raw))
-            held = filters.table[a] & filters.table[b]
+            held = [table[a] & table[b] for table in filters.tables]
             n = np.diff(starts).astype(float)
             known = np.zeros((end - row, len(names)))
             for i, rate in enumerate(filters.false_rate):
-                hits = segment_sums((held >> filters.table.dtype.type(i)) & one, starts)
+                hits = segment_sums(bit_of(held[i // 64], i % 64), starts)
                 known[:, i] = np.maximum(0, (hits - n * rate) / (1 - min(rate, 0.999)))
             best = known[:, :-1].argmax(axis=1) if len(names) > 1 else np.zeros(end - row, int)
             texts = batch.column("text").slice(row, end - row)

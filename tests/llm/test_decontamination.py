@@ -8,9 +8,9 @@ import re
 from tripcast.llm import decontamination
 
 
-def slow(text):
+def slow(text, n=5):
     w = re.findall(r"\w+", (text or "").lower())
-    return {tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+    return {tuple(w[i : i + n]) for i in range(max(1, len(w) - n + 1))} if w else set()
 
 
 def test_equals_brute_force(spark, monkeypatch):
@@ -29,9 +29,9 @@ def test_equals_brute_force(spark, monkeypatch):
     rows = [*enumerate(docs), (5, docs[5]), (None, items[8][1])]
     expected = []
     for d, text in rows:
-        held = slow(text)
         for i, t in items:
             want = slow(t)
+            held = slow(text, len(next(iter(want), "?")))  # a short item is looked for at its own length
             if want and len(want & held) >= 0.8 * len(want):
                 expected.append((d, i, len(want & held)))
     a = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, item_id int")

@@ -58,6 +58,7 @@ def word_shingles(text: str, words: int) -> set[tuple[bytes, ...]]:
 class Items(NamedTuple):
     ids: list
     shingles: list[set]
+    words: list[int]  # in a shingle of each item
     sketch: np.ndarray  # sorted hashes
     item: np.ndarray  # the item of each
 
@@ -76,24 +77,27 @@ def sketched(rows: list, words: int, share: float) -> Items:
             owner.append(np.full(len(h), i))
     sketch, item = np.concatenate(hashes), np.concatenate(owner)
     order = np.argsort(sketch, kind="stable")
-    return Items([r.item_id for r in rows], sets, sketch[order], item[order])
+    return Items([r.item_id for r in rows], sets, [len(next(iter(s), ())) for s in sets], sketch[order], item[order])
 
 
-def matches(texts: pa.Array, items: Items, words: int, share: float) -> list[tuple[int, int, int, float]]:
+def matches(texts: pa.Array, items: Items, share: float) -> list[tuple[int, int, int, float]]:
     """(row, item, shared shingles, containment) of each item found in each text."""
     low = np.zeros(1 << 20, bool)
     low[(items.sketch & np.uint64(0xFFFFF)).astype(np.int64)] = True
+    lengths = sorted(set(items.words) - {0})
     out = []
-    for row, _, raw, starts in text_runs(texts, RUN):
-        doc, h = shingles(raw, starts, words)
+    for row, _, raw, starts in text_runs(texts, RUN) if lengths else ():
+        found = [shingles(raw, starts, n) for n in lengths]
+        doc, h = (np.concatenate(x) for x in zip(*found, strict=True)) if len(found) > 1 else found[0]
         may = np.flatnonzero(low[(h & np.uint64(0xFFFFF)).astype(np.int64)])
         a, b = (np.searchsorted(items.sketch, h[may], side=s) for s in ("left", "right"))
         of = np.repeat(doc[may], b - a)
         at = np.repeat(a, b - a) + np.arange(len(of)) - np.repeat(np.cumsum(b - a) - (b - a), b - a)
-        last, held = -1, set()
-        for d, i in sorted(set(zip(of.tolist(), items.item[at].tolist(), strict=True))):
-            if d != last:
-                last, held = d, word_shingles(texts[row + d].as_py(), words)
+        last, held = None, set()
+        hits = set(zip(of.tolist(), items.item[at].tolist(), strict=True))
+        for d, n, i in sorted((d, items.words[i], i) for d, i in hits):
+            if (d, n) != last:
+                last, held = (d, n), word_shingles(texts[row + d].as_py(), n)
             wanted = items.shingles[i]
             shared = len(wanted & held)
             if shared >= share * len(wanted):
@@ -101,9 +105,9 @@ def matches(texts: pa.Array, items: Items, words: int, share: float) -> list[tup
     return out
 
 
-def search_batches(batches: Iterator[pa.RecordBatch], items: Items, words: int, share: float) -> Iterator[pa.RecordBatch]:
+def search_batches(batches: Iterator[pa.RecordBatch], items: Items, share: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if out := matches(batch.column("text"), items, words, share):
+        if out := matches(batch.column("text"), items, share):
             rows, found, shared, part = zip(*out, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows)), pa.array([items.ids[i] for i in found]), pa.array(shared, pa.int64()), pa.array(part, pa.float64())],
@@ -125,26 +129,27 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = WORDS, share: flo
 
     ``docs`` needs doc_id and text, ``items`` item_id and text; other columns are ignored. Words are runs of
     letters and digits, without regard to case; ``shared`` counts the item's distinct shingles of ``words``
-    words in the document, and ``containment`` is their share, ``share`` or more. An item or text with fewer
-    words is one shingle; one without any never matches. Repeated rows match as often as they occur.
+    words in the document, and ``containment`` is their share, ``share`` or more. An item with fewer words
+    is one shingle, found wherever these words follow one another: a one-word item is in every text with that word.
+    An item without words never matches. Repeated rows match as often as they occur.
     """
     kinds = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {items.schema['item_id'].dataType.simpleString()}"
     parts = [
         docs.select("doc_id", "text").mapInArrow(
-            partial(search_batches, items=block, words=words, share=share), f"{kinds}, shared long, containment double"
+            partial(search_batches, items=block, share=share), f"{kinds}, shared long, containment double"
         )
         for block in item_blocks(items, words, share)
     ]
     return reduce(DataFrame.union, parts)
 
 
-def holds_none(items: Items, words: int, share: float):
+def holds_none(items: Items, share: float):
     """A function from a text column to whether no item is found in it."""
 
     @F.arrow_udf(T.BooleanType())
     def clean(texts: pa.Array) -> pa.Array:
         out = np.ones(len(texts), bool)
-        out[[row for row, *_ in matches(texts, items, words, share)]] = False
+        out[[row for row, *_ in matches(texts, items, share)]] = False
         return pa.array(out)
 
     return clean
@@ -153,7 +158,7 @@ def holds_none(items: Items, words: int, share: float):
 def drop_holders(docs: DataFrame, items: DataFrame, words: int = WORDS, share: float = SHARE) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_items` finds no item, with all their columns."""
     for block in item_blocks(items, words, share):
-        docs = docs.where(holds_none(block, words, share)("text"))
+        docs = docs.where(holds_none(block, share)("text"))
     return docs
 
 

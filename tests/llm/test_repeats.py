@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tripcast.llm import repeats
@@ -58,8 +59,9 @@ def made_up_texts(seed):
     return [*texts, copy, copy[:300] + "!" + copy[300:], copy[3:]]
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_equals_brute_force(spark, seed, monkeypatch):
+@pytest.mark.parametrize("seed,many", [(1, repeats.MANY), (2, repeats.MANY), (3, repeats.MANY), (1, 0), (2, 6)])
+def test_equals_brute_force(spark, seed, many, monkeypatch):
+    monkeypatch.setattr(repeats, "MANY", many)
     texts = made_up_texts(seed)
     rows = [(i, t, 1, b"?") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, key int, kept binary")
@@ -69,6 +71,17 @@ def test_equals_brute_force(spark, seed, monkeypatch):
         assert (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) == (n_bytes, removed, runs, kept), i
 
 
+def test_variants_around_a_common_passage_do_not_meet():
+    """Each text goes on differently after the passage: only windows that are equal share a hash."""
+    rng = random.Random(7)
+    passage = "".join(rng.choice("abcdefgh") for _ in range(190))
+    texts = [passage + "".join(rng.choice("abcdefgh") for _ in range(30)) for _ in range(50)]
+    ask = {"first": 0, "windows": 21, "place": 60, "known": False, "many": True}
+    rows = [{"doc": {"text": t}, "key": i, "n_bytes": len(t), "asks": [ask]} for i, t in enumerate(texts)]
+    (out,) = repeats.cut_batches(iter([pa.RecordBatch.from_pylist(rows)]))
+    assert max(Counter(out.column("core").to_pylist()).values()) == 1 and not any(out.column("text").to_pylist())
+
+
 def test_long_text_in_parts(spark, monkeypatch):
     """A text beyond the size handled at once gives the same as a short one, within it and across texts."""
     rng = random.Random(5)

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ LENGTH = 200
 GRAM = 64
 #: Windows are brought together by the text that this many neighbours of them share.
 BLOCK = 24
+#: Pieces around one string beyond which their windows are compared by hash, so that no task holds all their texts.
+MANY = 1 << 16
 RUN = 1 << 18
 POSITION = np.uint64((1 << 19) - 1)
 #: Pieces looked through for copies before they are shuffled.
@@ -118,9 +121,13 @@ def piece_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of the pieces asked for, in blocks of windows, each with a hash of what all its windows share."""
-    names = ["core", "key", "n_bytes", "first", "turn", "known", "text"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.binary()]
+    """The text of the pieces asked for, in blocks of windows, each with a hash of what all its windows share.
+
+    Of pieces whose string has very many, each window comes alone and without text: ``core`` and ``window`` are two
+    hashes of it. Blocks have no ``window``.
+    """
+    names = ["core", "key", "n_bytes", "first", "turn", "known", "window", "text"]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.binary()]
     for batch in batches:
         out: list[tuple] = []
         size = 0
@@ -128,11 +135,17 @@ def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = memoryview(doc["text"].as_buffer())
             for ask in asks:
                 first, last, place = ask["first"], ask["first"] + ask["windows"] - 1, ask["place"]
+                if ask["many"]:
+                    for at in range(first, last + 1):
+                        high, low = divmod(xxhash.xxh3_128_intdigest(text[at : at + LENGTH]), 1 << 64)
+                        out.append((high - (1 << 63), key, n_bytes, at, 0, ask["known"], low - (1 << 63), b""))
+                    size += (last - first + 1) * LENGTH
+                    continue
                 for block in range((place - last) // BLOCK, (place - first) // BLOCK + 1):
                     low, high = place - block * BLOCK - BLOCK + 1, place - block * BLOCK
-                    core = xxhash.xxh3_64_intdigest(text[high : low + LENGTH], block) - (1 << 63)
+                    core = xxhash.xxh3_64_intdigest(text[high : max(low + LENGTH, place + GRAM)], block) - (1 << 63)
                     low, high = max(low, first), min(high, last)
-                    out.append((core, key, n_bytes, low, place - low, ask["known"], bytes(text[low : high + LENGTH])))
+                    out.append((core, key, n_bytes, low, place - low, ask["known"], None, bytes(text[low : high + LENGTH])))
                     size += high - low + LENGTH
             if size > 1 << 24:
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out, strict=True), kinds, strict=True)], names)
@@ -177,10 +190,27 @@ def repeated_runs(table: pa.Table) -> pa.RecordBatch:
     )
 
 
+def equal_windows(table: pa.Table) -> pa.RecordBatch:
+    """The single windows, sorted by their hashes, that equal a neighbour."""
+    same = np.logical_and(*(np.diff(table.column(c).to_numpy()) == 0 for c in ("core", "window")))
+    again = np.append(same, False) | np.concatenate(([False], same))
+    hit = again & ~table.column("known").to_numpy()
+    key, n_bytes, first = (table.column(c).to_numpy()[hit] for c in ("key", "n_bytes", "first"))
+    lo = first.astype(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (key, n_bytes, lo, lo + LENGTH)], ["key", "n_bytes", "lo", "hi"])
+
+
 def sort_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """:func:`repeated_runs` over a sorted partition, in runs of whole groups."""
+    """:func:`repeated_runs` over a sorted partition, in runs of whole groups, and :func:`equal_windows` as they come."""
     held: list[pa.RecordBatch] = []
+    before: list[pa.RecordBatch] = []  # the last single window; the next batch may start with its equal
     for batch in batches:
+        single = batch.column("window").is_valid()
+        if single.true_count:
+            windows = batch.filter(single)
+            yield equal_windows(pa.Table.from_batches([*before, windows]))
+            before = [windows.slice(windows.num_rows - 1)]
+            batch = batch.filter(pc.invert(single))
         core = batch.column("core").to_numpy()
         if held and len(core) and held[-1].column("core")[-1].as_py() != core[0]:
             yield repeated_runs(pa.Table.from_batches(held))
@@ -255,22 +285,23 @@ def drop_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
                 | F.coalesce(after == F.col("piece"), F.lit(False)),
                 "ask": (F.min("piece").over(whole) != F.max("piece").over(whole))
                 & F.coalesce(after != F.col("piece"), F.lit(True)),
+                "many": F.count("*").over(whole) > MANY,
             }
         )
         .where("known or ask")
-        .select("key", "n_bytes", "first", "windows", "place", "known", "ask")
+        .select("key", "n_bytes", "first", "windows", "place", "known", "ask", "many")
     )
     pieces = stage(spark, pieces, "repeats", "pieces")
 
     # One exchange of the texts serves both joins: whole rows pass through each.
     keyed = keyed.repartition("key", "n_bytes")
-    asks = pieces.where("ask").groupBy("key", "n_bytes").agg(F.collect_list(F.struct("first", "windows", "place", "known")).alias("asks"))
+    asks = pieces.where("ask").groupBy("key", "n_bytes").agg(F.collect_list(F.struct("first", "windows", "place", "known", "many")).alias("asks"))
     found = (
         keyed.join(asks, ["key", "n_bytes"])
         .select("doc", "key", "n_bytes", "asks")
-        .mapInArrow(cut_batches, "core long, key long, n_bytes int, first int, turn int, known boolean, text binary")
+        .mapInArrow(cut_batches, "core long, key long, n_bytes int, first int, turn int, known boolean, window long, text binary")
         .repartition("core")
-        .sortWithinPartitions("core")
+        .sortWithinPartitions("core", "window")
         .mapInArrow(sort_batches, "key long, n_bytes int, lo long, hi long")
     )
     known = pieces.where("known").selectExpr("key", "n_bytes", "bigint(first) lo", f"bigint(first + windows - 1 + {LENGTH}) hi")

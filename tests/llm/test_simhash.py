@@ -59,6 +59,16 @@ def test_groups_equal_brute_force(spark, max_bits):
     assert sorted(map(tuple, out), key=str) == sorted(expected, key=str)
 
 
+def test_keeps_one_row_of_each_group(spark):
+    """Ids that are repeated or missing cost no text and keep no copy."""
+    a, b, c, d = (" ".join(f"{x}{i * i % 97}" for i in range(80)) for x in "abcd")
+    rows = [(1, a, "x"), (1, b, "x"), (1, b, "x"), (2, a, "y"), (None, a, "z"), (None, c, "x"), (None, c, "x"), (None, c, "y"), (3, d, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string")
+    out = simhash.keep_one_of_each(spark, docs)
+    assert out.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in out.collect()) == [(0, c), (1, a), (1, b), (3, d)]
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -201,11 +201,16 @@ def near_duplicate_groups(
 def keep_one_of_each(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id, with all its columns.
 
-    Of rows with the same doc_id one stays. Rows without doc_id cannot be told apart and all stay.
+    Rows are told apart by all their columns, so ids may be repeated or missing. A row without doc_id stays only if
+    no other of its group has one.
     """
-    first = near_duplicate_groups(spark, docs).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.union(docs.where("doc_id is null"))
+    row = F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64(*docs.columns).alias("hash")
+    )
+    groups = near_duplicate_groups(spark, docs.select(row.alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row")).distinct()
+    keyed = docs.select(F.struct("*").alias("doc"), row.alias("row"))
+    return keyed.join(first, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

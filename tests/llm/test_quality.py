@@ -49,3 +49,14 @@ def test_rejects_what_is_unlike_its_group(spark):
     out = {r.doc_id: r for r in quality.judge_quality(spark, docs).collect()}
     assert all(out[i].kept for i in range(400) if i % 5) and out[900].kept
     assert np.mean([not out[i].kept for i in range(0, 400, 5)]) > 0.6
+
+
+def test_small_sources_are_judged_within_their_language(spark):
+    """All sources are small; one made-up language has much longer words than the other."""
+    rng = random.Random(4)
+    def text(least):
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(least + rng.randrange(5))) for _ in range(200))
+
+    rows = [(i, text(3), "xx", f"s{i % 10}") for i in range(400)] + [(i, text(18), "yy", f"s{i % 3}") for i in range(400, 490)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert all(r.kept for r in quality.judge_quality(spark, docs).collect())

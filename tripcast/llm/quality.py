@@ -8,7 +8,7 @@ Everything is expressed in Spark's own functions; groups are keys, not loops.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripcast.catalog.common import stage
@@ -28,7 +28,7 @@ CONSISTENCY = 1.487
 STEPS = 3
 #: Squared distance beyond which a text is rejected: one in 200,000 of normal data in four dimensions.
 CUTOFF = 30.0
-#: Smaller groups are judged together.
+#: Smaller groups are judged together with those of their language, or with all others if these are too few as well.
 LEAST_GROUP = 50
 
 
@@ -157,15 +157,19 @@ def judge_quality(spark: SparkSession, docs: DataFrame, key: str = "doc_id") ->
     ``docs`` needs text, lang, source and the column named ``key``; other columns are ignored. Returns one row per
     row of ``docs``: key, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed (too few words,
     or too many in repeated windows), kept (neither that nor an outlier in its language and source) and
-    distance_squared. A NULL text has no words and fails; NULL languages and sources are values like any other.
+    distance_squared. Sources with fewer than ``LEAST_GROUP`` usable texts in a language are judged together. A NULL text has no words and fails; NULL languages and sources are values like any other.
     """
     rows = word_statistics(docs.select(F.col(key).alias("key"), F.to_json(F.struct("lang", "source")).alias("part"), "text"))
     failed = f"n_words < {LEAST_WORDS} or 100 * n_repeat_words > {REPEATS} * n_words"
     rows = stage(spark, rows.withColumns(transformed() | {"base_failed": F.expr(failed)}), "quality", "statistics")
     # Texts that fail anyway say nothing about the others.
     sizes = rows.groupBy("part").agg(F.count_if(~F.col("base_failed")).alias("n"))
-    sizes = stage(spark, sizes, "quality", "sizes")
-    rows = with_group_values(rows, sizes, "part", "key").withColumn("part", F.when(F.col("n") >= LEAST_GROUP, F.col("part")).otherwise("")).drop("n")
+    language = F.get_json_object("part", "$.lang")
+    small = F.col("n") < LEAST_GROUP
+    pooled = F.sum(F.when(small, F.col("n"))).over(Window.partitionBy(language))
+    pool = F.when(pooled >= LEAST_GROUP, F.concat(F.lit("small "), F.to_json(F.struct(language.alias("lang"))))).otherwise("")
+    sizes = stage(spark, sizes.select("part", F.when(small, pool).otherwise(F.col("part")).alias("pool")), "quality", "sizes")
+    rows = with_group_values(rows, sizes, "part", "key").drop("part").withColumnRenamed("pool", "part")
     usual = robust_moments(spark, rows.where("not base_failed"))
     judged = with_distance(with_group_values(rows, usual, "part", "key", "left"), "distance_squared")
     kept = ~F.col("base_failed") & (F.coalesce("distance_squared", F.lit(0.0)) <= CUTOFF)

@@ -177,9 +177,9 @@ class SpanHashes:
         return mixed((self.total[length:] - self.total[:-length]) * self.inverse[:n])
 
 
-def word_spans(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(document, first byte, byte after the last) of every run of word bytes; none crosses documents."""
-    inside = np.concatenate(([False], WORD[raw], [False]))
+def word_spans(raw: np.ndarray, starts: np.ndarray, word: np.ndarray = WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, first byte, byte after the last) of every run of ``word`` bytes; none crosses documents."""
+    inside = np.concatenate(([False], word[raw], [False]))
     edge = inside[1:] != inside[:-1]
     edge[starts] = inside[starts] | inside[starts + 1]
     # Where the words of two documents touch, one ends and one starts at the same place.

@@ -52,6 +52,7 @@ def made_up_rows(seed):
 def test_groups_equal_brute_force(spark, monkeypatch, seed, crowd, percent):
     """A small crowd size deals the groups into chunks."""
     monkeypatch.setattr(shingle_join, "CROWD", crowd)
+    monkeypatch.setattr(shingle_join, "TRIES", crowd)
     rows = made_up_rows(seed)
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, part int")
     out = shingle_join.similar_groups(spark, docs, percent=percent).collect()
@@ -75,6 +76,6 @@ def test_similar_sets_share_a_part_and_survive_the_tree(seed, percent):
     want = {(i, j) for i in range(len(sets)) for j in range(i + 1, len(sets)) if shingle_join.similar(sets[i], sets[j], percent)}
     keys = [set(shingle_join.part_keys(s, percent).tolist()) for s in sets]
     assert all(keys[i] & keys[j] or np.array_equal(sets[i], sets[j]) for i, j in want)
-    tree = signature_tree.SignatureTree(np.array([signature_tree.bitmap(s) for s in sets]), np.array([len(s) for s in sets]), np.zeros(len(sets), np.int64))
+    tree = signature_tree.SignatureTree(signature_tree.stacked([signature_tree.bitmap(s) for s in sets]), np.array([len(s) for s in sets]), np.zeros(len(sets), np.int64))
     found = [tuple(sorted(p)) for a, b in tree.pairs(percent) for p in zip(a.tolist(), b.tolist(), strict=True)]
     assert len(found) == len(set(found)) and want <= set(found)

@@ -11,8 +11,10 @@ hold sets from different groups are searched by signature trees alone, and the f
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +24,15 @@ from pyspark.sql import types as T
 
 from tripcast.catalog.common import stage
 from tripcast.llm.frames import SPACES, SpanHashes, components, mixed, read_table, text_runs, with_group_values, word_spans
-from tripcast.llm.signature_tree import SignatureTree, bitmap
+from tripcast.llm.signature_tree import SignatureTree, bitmap, stacked
 
 SHINGLE_WORDS = 4
 #: Shingles in common, in percent of those in either.
 PERCENT = 85
 #: Sets in one signature tree, at most.
 CROWD = 256
+#: Pairs of two groups that are tried at one key before all of them are.
+TRIES = 16
 
 
 def shingle_sets(raw: np.ndarray, starts: np.ndarray, words: int) -> Iterator[np.ndarray]:
@@ -158,8 +162,8 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def tree_of(group: pa.Table, labels: np.ndarray) -> SignatureTree:
-    bits = np.frombuffer(b"".join(group.column("bits").to_pylist()), "<u8").reshape(group.num_rows, -1)
-    return SignatureTree(bits, group.column("n").to_numpy(), labels)
+    bits = [np.frombuffer(x.as_buffer(), "<u8") for x in group.column("bits")]
+    return SignatureTree(stacked(bits), group.column("n").to_numpy(), labels)
 
 
 def link_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -178,22 +182,37 @@ def link_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
             yield pa.RecordBatch.from_pydict({"a": a, "b": b})
 
 
-def candidate_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets with different roots that the signature tree cannot tell apart."""
+def candidate_batches(batches: Iterator[pa.RecordBatch], percent: int, tries: int | None) -> Iterator[pa.RecordBatch]:
+    """Pairs of sets with different roots that the signature tree cannot tell apart, ``tries`` for two roots at most."""
     for group in groups_of(batches, ["part", "x", "y"]):
         prints, roots = (group.column(c).to_numpy() for c in ("print", "root"))
+        tried: Counter[tuple[int, int]] = Counter()
         for a, b in tree_of(group, roots).pairs(percent):
+            if tries and group.num_rows > 2:
+                keep = []
+                for i, pair in enumerate(zip(*np.sort([roots[a], roots[b]], axis=0).tolist(), strict=True)):
+                    tried[pair] += 1
+                    if tried[pair] <= tries:
+                        keep.append(i)
+                a, b = a[keep], b[keep]
             if len(a):
                 yield pa.RecordBatch.from_pydict({"a": np.minimum(prints[a], prints[b]), "b": np.maximum(prints[a], prints[b])})
 
 
+def distinct_groups(shared: DataFrame) -> DataFrame:
+    """(part, print, size) with one part only for each group of sets: the same sets often share several."""
+    members = F.struct(F.count("*").alias("n"), F.min("print"), F.max("print"), F.bit_xor(F.xxhash64("print")))
+    groups = shared.groupBy("part").agg(members.alias("members")).groupBy("members").agg(F.min("part").alias("part"))
+    return with_group_values(shared, groups.select("part", F.col("members.n").alias("size")), "part", "print")
+
+
 def one_key_each(shared: DataFrame) -> DataFrame:
-    """(part, chunk, print): every set at the smallest of its shared parts.
+    """(part, chunk, print): every set at that of its shared parts which most sets have.
 
     A part chosen by more than ``CROWD`` sets is dealt into chunks. Two of its sets go to all chunks, so that groups
     of near copies still meet.
     """
-    chosen = shared.groupBy("print").agg(F.min("part").alias("part"))
+    chosen = shared.groupBy("print").agg(F.max_by("part", F.struct("size", "part")).alias("part"))
     crowds = chosen.groupBy("part").agg(F.count("*").alias("n"), F.min("print").alias("one"), F.max("print").alias("other"))
     crowds = crowds.where(F.col("n") > CROWD).withColumn("chunks", F.expr(f"n div {CROWD} + 1"))
     dealt = with_group_values(chosen, crowds.select("part", "chunks"), "part", "print", "left")
@@ -202,16 +221,17 @@ def one_key_each(shared: DataFrame) -> DataFrame:
     return dealt.union(common.select("part", "chunk", F.explode("print"))).distinct()
 
 
-def unsettled(shared: DataFrame, roots: DataFrame) -> DataFrame:
+def unsettled(shared: DataFrame, roots: DataFrame, least: int) -> DataFrame:
     """(part, x, y, print, root): the parts with sets of different groups, in blocks that each fit one tree.
 
-    Only sets of different groups need to meet. The largest group of a part is dealt into chunks, and each chunk
+    Left out are parts whose largest group has fewer than ``least`` sets there. Only sets of different groups need to
+    meet. The largest group of a part is dealt into chunks, and each chunk
     meets every chunk of the other sets; these also meet one another.
     """
-    rooted = shared.join(roots.select(F.col("node").alias("print"), "root"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+    rooted = shared.drop("size").join(roots.select(F.col("node").alias("print"), "root"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     sizes = rooted.groupBy("part", "root").agg(F.count("*").alias("n")).groupBy("part")
     sizes = sizes.agg(F.count("*").alias("groups"), F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("all"))
-    sizes = sizes.where("groups > 1").select("part", "main", F.expr(f"(most - 1) div {CROWD} + 1").alias("p"), F.expr(f"(all - most - 1) div {CROWD} + 1").alias("q"))
+    sizes = sizes.where(f"groups > 1 and most >= {least}").select("part", "main", F.expr(f"(most - 1) div {CROWD} + 1").alias("p"), F.expr(f"(all - most - 1) div {CROWD} + 1").alias("q"))
     rows = with_group_values(rooted, sizes, "part", "print").withColumn("own", F.expr("pmod(xxhash64(print), if(root = main, p, q))"))
     blocks = F.expr(
         "if(root = main, transform(sequence(0, q - 1), i -> struct(own as x, i as y)),"
@@ -221,6 +241,21 @@ def unsettled(shared: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.select("part", "print", "root", F.explode(blocks).alias("block")).select("part", "block.x", "block.y", "print", "root")
 
 
+def checked_links(spark: SparkSession, left: DataFrame, tokens: DataFrame, percent: int, tries: int | None) -> DataFrame:
+    """Links between the groups in ``left``: pairs that its signature trees leave, checked on the shingles."""
+
+    @F.arrow_udf(T.BooleanType())
+    def alike(a: pa.Array, b: pa.Array) -> pa.Array:
+        sides = (([np.frombuffer(t.as_buffer(), "<u8") for t in x]) for x in (a, b))
+        return pa.array([similar(x, y, percent) for x, y in zip(*sides, strict=True)], pa.bool_())
+
+    blocks = left.join(tokens.drop("tokens"), "print").repartition("part", "x", "y").sortWithinPartitions("part", "x", "y")
+    pairs = blocks.mapInArrow(partial(candidate_batches, percent=percent, tries=tries), "a long, b long").distinct()
+    one, other = (tokens.select(F.col("print").alias(c), F.col("tokens").alias(f"{c}_tokens")) for c in "ab")
+    checked = stage(spark, pairs, "shingle_join", "pairs").join(one, "a").join(other, "b").where(alike("a_tokens", "b_tokens"))
+    return stage(spark, checked.select("a", "b"), "shingle_join", "checked")
+
+
 def similar_groups(spark: SparkSession, docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Every document with the size of its shingle set and its group of similar documents.
 
@@ -238,7 +273,8 @@ def similar_groups(spark: SparkSession, docs: DataFrame, words: int = SHINGLE_WO
     sets = stage(spark, sized.groupBy("print").agg(F.min("doc_id").alias("first")), "shingle_join", "sets")
     parts = sized.where("n > 0").select("print", "parts").dropDuplicates(["print"]).select(F.explode("parts").alias("part"), "print")
     shared = parts.repartition("part").sortWithinPartitions("part").mapInArrow(shared_batches, "part long, print long")
-    shared = stage(spark, shared, "shingle_join", "shared")
+    shared = distinct_groups(stage(spark, shared, "shingle_join", "shared"))
+    shared = stage(spark, shared, "shingle_join", "groups")
 
     met = shared.select("print").distinct()
     wanted = stage(spark, sets.join(met, "print").select(F.col("first").alias("doc_id")).distinct(), "shingle_join", "wanted")
@@ -248,18 +284,11 @@ def similar_groups(spark: SparkSession, docs: DataFrame, words: int = SHINGLE_WO
 
     keyed = one_key_each(shared).join(tokens, "print").repartition("part", "chunk").sortWithinPartitions("part", "chunk")
     links = stage(spark, keyed.mapInArrow(partial(link_batches, percent=percent), "a long, b long"), "shingle_join", "links")
-    left = unsettled(shared, components(spark, links, "shingle_join")).join(tokens.drop("tokens"), "print")
-    pairs = left.repartition("part", "x", "y").sortWithinPartitions("part", "x", "y")
-    pairs = stage(spark, pairs.mapInArrow(partial(candidate_batches, percent=percent), "a long, b long").distinct(), "shingle_join", "pairs")
-
-    @F.arrow_udf(T.BooleanType())
-    def alike(a: pa.Array, b: pa.Array) -> pa.Array:
-        sides = (([np.frombuffer(t.as_buffer(), "<u8") for t in x]) for x in (a, b))
-        return pa.array([similar(x, y, percent) for x, y in zip(*sides, strict=True)], pa.bool_())
-
-    one, other = (tokens.select(F.col("print").alias(c), F.col("tokens").alias(f"{c}_tokens")) for c in "ab")
-    checked = pairs.join(one, "a").join(other, "b").where(alike("a_tokens", "b_tokens")).select("a", "b")
-    roots = components(spark, links.union(checked), "shingle_join")
+    # Groups that belong together mostly show it in a few tries, which spares comparing all their members.
+    for tries, least in ((TRIES, 1), (None, isqrt(TRIES) + 1)):
+        left = unsettled(shared, components(spark, links, "shingle_join"), least)
+        links = links.union(checked_links(spark, left, tokens, percent, tries))
+    roots = components(spark, links, "shingle_join")
 
     rooted = sets.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("print", "component_id")

@@ -11,19 +11,27 @@ from collections.abc import Iterator
 
 import numpy as np
 
-WORDS = 16  # 64-bit words of a bitmap
 FAN = 8
 PAIRS_AT_ONCE = 1 << 14
 
 
 def bitmap(tokens: np.ndarray) -> np.ndarray:
-    """The bits of a set's token hashes."""
-    at = (tokens >> np.uint64(20)).astype(np.int64) % (64 * WORDS)
-    bits = np.zeros(64 * WORDS, bool)
-    bits[at] = True
+    """The bits of a set's token hashes: a power of two of them, three to six times as many as there are tokens."""
+    bits = np.zeros(max(64, 1 << (3 * len(tokens)).bit_length()), bool)
+    bits[(tokens >> np.uint64(16)).astype(np.int64) & (len(bits) - 1)] = True
     return np.packbits(bits, bitorder="little").view("<u8")
 
 
+def stacked(bitmaps: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps as rows of one length, that of the shortest: longer ones are folded."""
+    words, out = min(map(len, bitmaps)), []
+    for bits in bitmaps:
+        while len(bits) > words:
+            bits = bits[: len(bits) // 2] | bits[len(bits) // 2 :]
+        out.append(bits)
+    return np.array(out)
+
+
 class SignatureTree:
     """Sets given by bitmap, size and label; sets of one label need not be compared, but for label 0, which is none."""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tripcast.llm import language, toxicity
@@ -32,6 +33,26 @@ def test_odd_texts_have_a_language(spark):
     assert {r.lang_pred for r in language.identify_languages(spark, docs.withColumn("lang", docs.lang.substr(9, 1)).where("lang is null")).collect()} <= {"und"}
 
 
+def test_texts_are_judged_alone():
+    """Short texts, whose n-grams would reach into the next one; order and batches make no difference."""
+    sample = pa.RecordBatch.from_pydict({"lang": ["de", "en"], "text": ["der die und das dem den", "the and of then that this"]})
+    tables, names = np.zeros(1 << language.BITS, np.uint8), ["de", "en"]
+    for batch in language.gram_batches(iter([sample])):
+        for lang, gram in zip(batch.column("lang").to_pylist(), batch.column("gram").to_pylist(), strict=True):
+            for at in language.positions(np.array([gram], np.uint32)):
+                tables[at] |= np.uint8(1 << names.index(lang))
+    filters = language.Filters(names, [tables], np.zeros(2))
+    texts = ["d", "the", "er", "", "t", "der", None, "a", "und", "of", "é", "th"]
+
+    def judged(order, size):
+        rows = [(i, texts[i]) for i in order]
+        batches = (pa.RecordBatch.from_pydict({"doc_id": [i for i, _ in part], "text": pa.array([t for _, t in part], pa.string())}) for part in (rows[k : k + size] for k in range(0, len(rows), size)))
+        return sorted((tuple(r.values()) for b in language.language_batches(batches, filters) for r in b.to_pylist()))
+
+    whole = judged(range(len(texts)), len(texts))
+    assert whole == judged(range(len(texts)), 1) == judged(range(len(texts) - 1, -1, -1), 5)
+
+
 def test_every_language_is_learnt(spark):
     """Seventy made-up languages, each with words of its own; the last ones have the fewest documents."""
     def text(i):

@@ -31,17 +31,23 @@ LETTER = regex.compile(r"\p{L}")
 HASHES = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA77))
 
 
-def four_grams(raw: np.ndarray) -> np.ndarray:
-    """The four bytes from every position on, lower-cased, with anything between words as a space."""
-    text = np.where(WORD[raw], lowered(raw), np.uint8(0x20))
-    text = np.concatenate((text, np.full(3, 0x20, np.uint8))).astype(np.uint32)
-    return text[:-3] | text[1:-2] << np.uint32(8) | text[2:-1] << np.uint32(16) | text[3:] << np.uint32(24)
+def four_grams(raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The four bytes from every position on, lower-cased, with anything between words and after a text as spaces."""
+    text = np.where(WORD[raw], lowered(raw), np.uint8(0x20)).astype(np.uint32)
+    grams, begins, ends = text.copy(), starts[:-1], starts[1:]
+    for k in (1, 2, 3):
+        after = np.full(len(text), 0x20, np.uint32)
+        after[:-k] = text[k:]
+        for back in range(1, k + 1):  # bytes of the next text
+            after[(ends - back)[ends - back >= begins]] = 0x20
+        grams |= after << np.uint32(8 * k)
+    return grams
 
 
 def gram_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, end, raw, starts in text_runs(batch.column("text"), 1 << 22):
-            grams = four_grams(raw)
+            grams = four_grams(raw, starts)
             of = batch.column("lang").slice(row, end - row).dictionary_encode()
             lang = np.repeat(of.indices.to_numpy(), np.diff(starts)).astype(np.int64)
             both, n = np.unique(lang << 32 | grams, return_counts=True)
@@ -68,11 +74,12 @@ def learn(spark: SparkSession, docs: DataFrame) -> Filters:
     usable = docs.where("lang is not null and text is not null").where(fold("doc_id", FOLDS) != HELD_OUT)
     sizes = stage(spark, usable.groupBy("lang").agg(F.count("*").alias("n_docs")), "language", "sizes")
     languages = [r.lang for r in sizes.orderBy(F.desc("n_docs"), "lang").collect()]
-    few = usable.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(thinned("doc_id", SAMPLE, F.col("n_docs")))
+    few = usable.select("doc_id", "lang").join(sizes, "lang").where(thinned("doc_id", SAMPLE, F.col("n_docs")))
     order = Window.partitionBy("lang").orderBy(sample_hash("doc_id"), "doc_id")
     chosen = few.select("doc_id", "lang", F.row_number().over(order).alias("nth"))
-    chosen = chosen.where(f"nth <= {SAMPLE}").select("doc_id").distinct()
-    sample = stage(spark, usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text"), "language", "sample")
+    # Stored, so that Spark knows whether it is small enough to spare the texts a shuffle.
+    chosen = stage(spark, chosen.where(f"nth <= {SAMPLE}").select("doc_id").distinct(), "language", "chosen")
+    sample = stage(spark, usable.join(chosen, "doc_id", "left_semi").select("lang", "text"), "language", "sample")
     counts = sample.mapInArrow(gram_batches, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     top = counts.withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))
     tables = [np.zeros(1 << BITS, np.min_scalar_type((1 << min(64, len(languages) - i)) - 1)) for i in range(0, len(languages), 64)]
@@ -90,7 +97,7 @@ def language_batches(batches: Iterator[pa.RecordBatch], filters: Filters) -> Ite
     names = np.array([*filters.languages, "und"], object)
     for batch in batches:
         for row, end, raw, starts in text_runs(batch.column("text"), RUN):
-            a, b = positions(four_grams(raw))
+            a, b = positions(four_grams(raw, starts))
             held = [table[a] & table[b] for table in filters.tables]
             n = np.diff(starts).astype(float)
             known = np.zeros((end - row, len(names)))

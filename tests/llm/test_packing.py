@@ -15,7 +15,7 @@ from tripcast.llm import packing
 def made_up_rows():
     rng = random.Random(3)
     words = ["the", "naïve", "<|endoftext|>", "it's", "42", "½²", "日本語", "\r\n", "  ", "é", "😀", "\x00", "I'LL", "_x_", "٣٤"]
-    texts = [None, "", " ", "a" * 5000, *(" ".join(rng.choices(words, k=rng.choice([1, 5, 90, 2000]))) for _ in range(250))]
+    texts = [None, "", " ", "a" * 5000, " " * 1_000_000, "x <|endoftext|> y", *(" ".join(rng.choices(words, k=rng.choice([1, 5, 90, 2000]))) for _ in range(250))]
     rows = [(i, t) for i, t in enumerate(texts)]
     return [*rows, rows[9], (None, "no id"), (None, None)]
 
@@ -25,7 +25,6 @@ def test_every_token_in_one_place(spark):
     docs = spark.createDataFrame([(d, t, 1, 2) for d, t in rows], "doc_id long, text string, tail int, ids int")
     out = packing.pack_documents(spark, docs).collect()
     encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encode.encode_special_tokens = True
     expected = {d: [*encode.encode(t or "", add_special_tokens=False).ids, 0] for d, t in rows if d not in (None, rows[9][0])}
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in out:

@@ -43,12 +43,12 @@ def unescape(text: str) -> str:
 
 def turn_batches(batches: Iterator[pa.RecordBatch], ranks: str, learnt: str) -> Iterator[pa.RecordBatch]:
     encoder = byte_level_encoder(ranks)
-    turn, text, end = (encoder.max_token_value + 1 + i for i in range(3))
+    turn, text, end = (encoder.top + 1 + i for i in range(3))
     for batch in batches:
         ids, masks, formatted = [], [], []
         for role, said in zip(batch.column("role").to_pylist(), batch.column("text").to_pylist(), strict=True):
             parts = [escape(role or ""), escape(said or "")]
-            a, b = (encoder.encode_to_numpy(x, disallowed_special=()) for x in parts)
+            a, b = (encoder.encode(x, special=False) for x in parts)
             ids.append(np.concatenate(([turn], a, [text], b, [end])).astype(np.int32))
             step = np.zeros(len(ids[-1]) + 1, np.int8)
             if role == learnt:  # the end marker is learnt too: the model has to stop
@@ -82,11 +82,11 @@ def format_conversations(rows: DataFrame, ranks: str | None = None, learnt: str
 
 def digest_batches(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
     encoder = byte_level_encoder(ranks)
-    top = encoder.max_token_value
+    top = encoder.top
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 
     def text(ids: np.ndarray) -> str:
-        return unescape(encoder.decode_bytes(ids.tolist()).decode())
+        return unescape(encoder.fast.decode_bytes(ids.tolist()).decode())
 
     def finished(done: list) -> pa.RecordBatch:
         columns = zip(*((c, n, a.hexdigest(), m, b.hexdigest(), f) for c, n, a, m, b, f in done), strict=True)

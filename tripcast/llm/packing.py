@@ -14,9 +14,10 @@ by their rank among those of equal length; a common length is ranked in ``SALTS`
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tripcast.catalog.common import stage
 from tripcast.llm.frames import read_table
@@ -36,12 +38,39 @@ TURNS = 300
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+class Encoder:
+    """Token ids of texts under a byte-level vocabulary: NAME.tiktoken with its ranks and NAME.json with the rest.
+
+    The fast encoder gives the same ids as the vocabulary's own but fails on very long runs of white space; such a text
+    is left to the other.
+    """
+
+    def __init__(self, ranks: str):
+        with open(ranks, "rb") as f:
+            merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        self.whole = f"{os.path.splitext(ranks)[0]}.json"
+        with open(self.whole, encoding="utf-8") as f:
+            added = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+        self.fast = tiktoken.Encoding(os.path.basename(ranks), pat_str=SPLIT, mergeable_ranks=merges, special_tokens=added)
+        #: The highest id in use, that of added tokens included.
+        self.top = self.fast.max_token_value
+
+    @cached_property
+    def slow(self) -> Tokenizer:
+        return Tokenizer.from_file(self.whole)
+
+    def encode(self, text: str, special: bool = True) -> np.ndarray:
+        """Ids of a text; strings of added tokens become these tokens, or ordinary text if not ``special``."""
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
+        except ValueError:
+            self.slow.encode_special_tokens = not special
+            return np.array(self.slow.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 @lru_cache(maxsize=2)
-def byte_level_encoder(path: str) -> tiktoken.Encoding:
-    """The encoder of a rank file: one base64 token and its id on each line."""
-    with open(path, "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+def byte_level_encoder(ranks: str) -> Encoder:
+    return Encoder(ranks)
 
 
 def default_ranks() -> str:
@@ -50,11 +79,11 @@ def default_ranks() -> str:
 
 def token_batches(batches: Iterator[pa.RecordBatch], ranks: str) -> Iterator[pa.RecordBatch]:
     encoder = byte_level_encoder(ranks)
-    kind = "<u2" if encoder.max_token_value < 1 << 16 else "<u4"
+    kind = "<u2" if encoder.top < 1 << 16 else "<u4"
     for batch in batches:
         ids, size = [], []
         for text in batch.column("text"):
-            found = encoder.encode_to_numpy(text.as_py() or "", disallowed_special=())
+            found = encoder.encode(text.as_py() or "")
             ids.append(np.append(found, END_ID).astype(kind).tobytes())
             size.append(len(found) + 1)
         yield pa.RecordBatch.from_arrays(
@@ -167,7 +196,8 @@ def pack_documents(spark: SparkSession, docs: DataFrame, ranks: str | None = Non
     ``docs`` needs doc_id and text; other columns are ignored. A document is its text's ids and then id 0; a
     NULL or empty text is that id alone. Returns one row per piece: doc_id, doc_tokens, start (of the piece in
     its document), length, sequence_id, offset (in the sequence) and ids (binary, little-endian 32-bit). Every
-    sequence is full but the last one of those laid end to end. ``ranks`` is a byte-level vocabulary file.
+    sequence is full but the last one of those laid end to end. ``ranks`` is the rank file of a byte-level
+    vocabulary, with its JSON file beside it.
     """
     ranks = ranks or default_ranks()
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -200,7 +230,7 @@ def pack_documents(spark: SparkSession, docs: DataFrame, ranks: str | None = Non
         rank_base=np.cumsum(n, axis=1) - n,
         full_base=(np.cumsum(full) - full.ravel()).reshape(full.shape),
         window=window,
-        kind="<u2" if byte_level_encoder(ranks).max_token_value < 1 << 16 else "<u4",
+        kind="<u2" if byte_level_encoder(ranks).top < 1 << 16 else "<u4",
     )
     return ranked.mapInArrow(
         place, f"doc_id {kind}, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"

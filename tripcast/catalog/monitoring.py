@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripcast.catalog import common as K
 from tripcast.operators import features as FT
+from tripcast.operators import journeys as JN
 from tripcast.operators import monitoring as M
 from tripcast.operators import movements as MV
 from tripcast.operators import quality as Q
 from tripcast.operators import reconcile as R
+from tripcast.operators import traffic as TF
 from tripcast.plans import jobs as J
 
+#: The dates on which trips exit.
+DATES = (K.HISTORY_START, dt.date(2025, 5, 31))
 EARLIER_WINDOW = (dt.date(2025, 5, 12), dt.date(2025, 5, 18))
 
 
@@ -68,3 +72,35 @@ def cohort_feature_drift(
     trips = K.staged_trips(spark, tables_dir, "cohort_feature_drift")
     features = [J.cohort_features(trips, None, *window, history_start) for window in (earlier, later)]
     return M.feature_drift(*features)
+
+
+def days_to_return(spark: SparkSession, tables_dir: str, dates=DATES) -> DataFrame:
+    """Per plaza, the share of tags that are back within each number of days."""
+    waits = TF.return_waits(K.trips(spark, tables_dir), *dates)
+    return TF.days_to_return(K.stage(spark, waits, "days_to_return", "waits"))
+
+
+def traffic_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and approximate distinct tags by day, week and month, made from stored daily results."""
+    daily = K.stage(spark, TF.daily_traffic(K.trips(spark, tables_dir)), "traffic_rollup", "daily")
+    return TF.traffic_rollup(daily)
+
+
+def plaza_count_alarms(spark: SparkSession, tables_dir: str, dates=DATES) -> DataFrame:
+    """Days on which a plaza's daily traffic has moved to a new level."""
+    return TF.count_alarms(TF.daily_counts(K.trips(spark, tables_dir), K.table(spark, tables_dir, "toll_plazas"), *dates))
+
+
+def journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vehicle's trips joined into journeys."""
+    return JN.journeys(K.trips(spark, tables_dir))
+
+
+def route_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of plazas that many journeys share."""
+    return JN.route_patterns(K.stage(spark, JN.routes(K.trips(spark, tables_dir)), "route_patterns", "routes"))
+
+
+def convoy_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of tags that keep passing the same plazas together."""
+    return JN.convoy_tags(K.staged_trips(spark, tables_dir, "convoy_tags", ["tag_id", "txn_id", "exit_plaza_id", "exit_ts"]))

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripcast.catalog import common as K
+from tripcast.functions.columns import run_date
+from tripcast.operators import calibration as CB
 from tripcast.operators import scoring as SC
+from tripcast.operators import traffic as TF
 from tripcast.plans import jobs as J
 from tripcast.plans import refit as RF
 
 BACKTEST_DATES = ("2025-04-01", "2025-05-31")
+#: Last day of the outcomes that calibration learns from.
+LEARNED_UNTIL = "2025-04-30"
 #: What the scoring features are derived from.
 SCORING_COLUMNS = ["tag_id", "trip_date", "posted_ts", "exit_plaza_id", "reason_desc", "discount_amount"]
 REFIT_WEEKS = ("2025-04-28", "2025-05-05", "2025-05-12", "2025-05-19")
@@ -103,6 +111,30 @@ def score_calibration(
     return J.calibration(_backtest(spark, tables_dir, dates, history_start))
 
 
+def calibrated_scores(
+    spark: SparkSession, tables_dir: str, dates=BACKTEST_DATES, learned_until=LEARNED_UNTIL, history_start=K.HISTORY_START, out: str | None = None
+) -> DataFrame:
+    """Backtest scores after ``learned_until``, with the pass rate that scores like them had up to then.
+
+    The mapping is saved below ``out`` by that date; a later run there uses it as it is.
+    """
+    scores = K.stage(spark, _backtest(spark, tables_dir, dates, history_start), "calibrated_scores", "scores")
+    until = run_date(learned_until)
+    mapping = CB.saved_mapping(
+        spark, out or f"{K.work_dir(spark, 'calibrated_scores')}/mapping", until, lambda: scores.where(F.col("as_of") <= F.lit(until))
+    )
+    return CB.calibrate(scores.where(F.col("as_of") > F.lit(until)), mapping)
+
+
+def expected_plaza_traffic(
+    spark: SparkSession, tables_dir: str, dates=BACKTEST_DATES, learned_until=LEARNED_UNTIL, history_start=K.HISTORY_START, out: str | None = None
+) -> DataFrame:
+    """Per day and plaza: how many of the scored tags to expect, how many came, and how many came unscored."""
+    scores = calibrated_scores(spark, tables_dir, dates, learned_until, history_start, out)
+    first = run_date(learned_until) + dt.timedelta(days=1)
+    return TF.expected_traffic(scores, K.trips(spark, tables_dir), K.table(spark, tables_dir, "toll_plazas"), first, dates[1])
+
+
 def weekly_model_refit(
     spark: SparkSession,
     tables_dir: str,

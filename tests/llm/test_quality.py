@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 
@@ -51,6 +52,26 @@ def test_rejects_what_is_unlike_its_group(spark):
     assert np.mean([not out[i].kept for i in range(0, 400, 5)]) > 0.6
 
 
+def test_small_groups_get_the_least_determinant(spark):
+    """Against a search of all choices of nine of twelve rows; some groups hold three that lie elsewhere."""
+    rng = np.random.default_rng(5)
+    names, groups = list(quality.FLOORS), {}
+    for g in range(12):
+        x = rng.normal(size=(12, 4)) @ rng.normal(size=(4, 4))
+        x[:3] += rng.normal(size=4) * (g % 3) * 6
+        groups[f"g{g}"] = x
+    rows = [(int(i), part, *map(float, r)) for part, x in groups.items() for i, r in enumerate(x)]
+    table = spark.createDataFrame(rows, f"key long, part string, {', '.join(f'{n} double' for n in names)}")
+    out = {r.part: r.volume for r in quality.robust_moments(spark, table).collect()}
+    floors = np.diag([quality.FLOORS[n] ** 2 for n in names])
+
+    def volume(x):
+        return np.linalg.slogdet(np.cov(x.T, bias=True) * quality.CONSISTENCY + floors)[1]
+
+    off = [out[part] - min(volume(x[list(c)]) for c in combinations(range(12), 9)) for part, x in groups.items()]
+    assert min(off) > -1e-9 and max(off) < 0.7 and np.median(off) < 0.05, off
+
+
 def test_small_sources_are_judged_within_their_language(spark):
     """All sources are small; one made-up language has much longer words than the other."""
     rng = random.Random(4)

@@ -1,14 +1,18 @@
 """Quality rules: fixed limits on a text's words, and outliers among texts of its language and source.
 
 A text whose statistics are unlike those of its group is rejected by its Mahalanobis distance. Mean and
-covariance come from the minimum-covariance-determinant method: they are estimated on the three quarters of the
-group that lie closest together, found by repeated concentration steps, so that junk does not shift them.
-Everything is expressed in Spark's own functions; groups are keys, not loops.
+covariance come from the minimum-covariance-determinant method: of all choices of three quarters of a group, they
+are estimated on the one that lies closest together, so that junk does not shift them. It is searched from several
+starts by concentration steps, each of which takes the rows nearest to the last estimate and lowers the determinant.
+Estimates of a language and source are drawn towards those of the language, and these towards those of all texts,
+the more the fewer texts there are. Everything is expressed in Spark's own functions; groups are keys, not loops.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripcast.catalog.common import stage
@@ -25,11 +29,12 @@ FLOORS = {"word_length": 0.1, "symbols": 0.5, "repeats": 0.5, "lines": 0.5}
 KEPT_SHARE = 0.75
 #: What the covariance of the closest three quarters of normal data in four dimensions is too small by.
 CONSISTENCY = 1.487
-STEPS = 3
 #: Squared distance beyond which a text is rejected: one in 200,000 of normal data in four dimensions.
 CUTOFF = 30.0
-#: Smaller groups are judged together with those of their language, or with all others if these are too few as well.
-LEAST_GROUP = 50
+#: A group's estimate weighs as much as that of the wider group once it has this many texts.
+PRIOR = 50
+#: Steps end when no determinant falls by more than this share. They always end; the limit only guards against rounding.
+SETTLED, MOST_STEPS = 1e-4, 50
 
 
 def let(value: Column, body) -> Column:
@@ -101,8 +106,14 @@ def transformed() -> dict[str, Column]:
     }
 
 
+def covariances() -> list[tuple[str, str, str]]:
+    """(column, statistic, statistic) of each entry of a covariance matrix, one triangle of it."""
+    names = list(FLOORS)
+    return [(f"c_{b}_{a}", a, b) for i, a in enumerate(names) for b in names[: i + 1]]
+
+
 def factored(usual: DataFrame, scale: float) -> DataFrame:
-    """Means and the Cholesky factor of each covariance, column by column, so that no expression grows."""
+    """``usual`` with the Cholesky factor of each covariance, column by column, so that no expression grows."""
     names = list(FLOORS)
     for i, a in enumerate(names):
         for j, b in enumerate(names[: i + 1]):
@@ -111,7 +122,7 @@ def factored(usual: DataFrame, scale: float) -> DataFrame:
                 c = c - F.col(f"l_{i}{k}") * F.col(f"l_{j}{k}")
             factor = F.sqrt(F.greatest(c, F.lit(1e-9))) if i == j else c / F.col(f"l_{j}{j}")
             usual = usual.withColumn(f"l_{i}{j}", factor)
-    return usual.select("part", *(f"m_{a}" for a in names), *(f"l_{i}{j}" for i in range(len(names)) for j in range(i + 1)))
+    return usual
 
 
 def with_distance(rows: DataFrame, name: str) -> DataFrame:
@@ -125,30 +136,64 @@ def with_distance(rows: DataFrame, name: str) -> DataFrame:
 
 
 def moments() -> list[Column]:
-    names = list(FLOORS)
-    mean = [F.avg(a).alias(f"m_{a}") for a in names]
-    return mean + [F.covar_pop(b, a).alias(f"c_{b}_{a}") for i, a in enumerate(names) for b in names[: i + 1]]
+    mean = [F.avg(a).alias(f"m_{a}") for a in FLOORS]
+    return [F.count("*").alias("n"), *mean, *(F.covar_pop(b, a).alias(c) for c, a, b in covariances())]
+
+
+def starting_moments(rows: DataFrame) -> DataFrame:
+    """(part, trial, n, moments): several first guesses for each part.
+
+    The median with the spread of the middle half, the moments of all rows, and those of either half of them.
+    """
+    middle = rows.groupBy("part").agg(
+        F.count("*").alias("n"), *(F.percentile_approx(a, F.array(*map(F.lit, (0.25, 0.5, 0.75)))).alias(a) for a in FLOORS)
+    )
+    spread = [(((F.col(a)[2] - F.col(a)[0]) / 1.349) ** 2 if a == b else F.lit(0.0)).alias(c) for c, a, b in covariances()]
+    robust = middle.select("part", F.lit("0").alias("start"), "n", *(F.col(a)[1].alias(f"m_{a}") for a in FLOORS), *spread)
+    half = F.when(F.pmod(F.xxhash64("key"), F.lit(2)) == 0, "2").otherwise("3")
+    plain = rows.withColumn("start", F.explode(F.array(F.lit("1"), half))).groupBy("part", "start").agg(*moments())
+    both = robust.unionByName(plain)
+    return both.withColumn("trial", F.concat("start", F.lit(" "), "part")).drop("start")
 
 
 def robust_moments(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Mean and factored covariance of the closest rows of each ``part``."""
-    names = list(FLOORS)
-    middle = rows.groupBy("part").agg(*(F.percentile_approx(a, F.array(*map(F.lit, (0.25, 0.5, 0.75)))).alias(a) for a in names))
-    spread = [
-        (((F.col(a)[2] - F.col(a)[0]) / 1.349) ** 2 if a == b else F.lit(0.0)).alias(f"c_{b}_{a}")
-        for i, a in enumerate(names)
-        for b in names[: i + 1]
-    ]
-    now = middle.select("part", *(F.col(a)[1].alias(f"m_{a}") for a in names), *spread)
-    now = stage(spark, factored(now, 1.0), "quality", "start")
-    rows = rows.select("key", "part", *names)
-    for step in range(STEPS):
-        far = with_distance(with_group_values(rows, now, "part", "key"), "far").select("key", "part", *names, "far")
-        edge = far.groupBy("part").agg(F.percentile_approx("far", KEPT_SHARE, 1000).alias("edge"))
-        edge = stage(spark, edge, "quality", f"edge-{step}")
-        close = with_group_values(far, edge, "part", "key").where("far <= edge").groupBy("part").agg(*moments())
-        now = stage(spark, factored(close, CONSISTENCY), "quality", f"step-{step}")
-    return now
+    """(part, n, moments, determinant) of the closest rows of each ``part``; ``n`` counts all its rows.
+
+    ``rows`` has key, part and the statistics. Each trial goes on until it settles; the smallest determinant wins.
+    """
+    sizes = rows.groupBy("part").agg(F.count("*").alias("n"))
+    volume = F.lit(2.0) * sum((F.log(F.col(f"l_{i}{i}")) for i in range(1, len(FLOORS))), F.log("l_00"))
+    now = factored(starting_moments(rows), 1.0).withColumn("volume", F.lit(None).cast("double"))
+    now, done = stage(spark, now, "quality", "start"), []
+    for step in range(MOST_STEPS):
+        far = with_distance(with_group_values(rows, now.drop("n", "volume"), "part", "key"), "far").select("key", "part", "trial", *FLOORS, "far")
+        edge = stage(spark, far.groupBy("trial").agg(F.percentile_approx("far", KEPT_SHARE, 1000).alias("edge")), "quality", f"edge-{step}")
+        close = with_group_values(far, edge, "trial", "key").where("far <= edge").groupBy("part", "trial").agg(*moments())
+        next_ = factored(close, CONSISTENCY).withColumn("volume", volume)
+        next_ = next_.join(now.select("trial", F.col("volume").alias("before")), "trial")
+        next_ = stage(spark, next_.withColumn("settled", F.coalesce(F.col("volume") > F.col("before") - SETTLED, F.lit(False))), "quality", f"step-{step}")
+        done.append(next_.where("settled").drop("before", "settled"))
+        now = next_.where("not settled").drop("before", "settled")
+        if now.isEmpty():
+            break
+    every = reduce(DataFrame.unionByName, done, now)
+    columns = [f"m_{a}" for a in FLOORS] + [c for c, _, _ in covariances()]
+    best = every.groupBy("part").agg(F.min_by(F.struct("volume", *columns), F.struct("volume", "trial")).alias("best"))
+    return stage(spark, best.select("part", "best.*").join(sizes, "part"), "quality", "moments")
+
+
+def drawn_towards(own: DataFrame, wider: DataFrame) -> DataFrame:
+    """Moments of ``own`` mixed with those of the ``wider`` group that its column ``above`` names."""
+    wide = wider.select(F.col("part").alias("above"), *(F.col(c).alias(f"w_{c}") for c in wider.columns if c[:2] in ("m_", "c_")))
+    both = own.join(wide, "above", "left")
+    share = F.coalesce(F.col("n") / (F.col("n") + PRIOR), F.lit(0.0))
+    columns = {}
+    for a in FLOORS:
+        columns[f"m_{a}"] = F.coalesce(share * F.col(f"m_{a}"), F.lit(0.0)) + (1 - share) * F.col(f"w_m_{a}")
+    for c, a, b in covariances():
+        apart = (F.col(f"m_{a}") - F.col(f"w_m_{a}")) * (F.col(f"m_{b}") - F.col(f"w_m_{b}"))
+        columns[c] = F.coalesce(share * F.col(c) + share * (1 - share) * apart, F.lit(0.0)) + (1 - share) * F.col(f"w_{c}")
+    return both.select("part", *(value.alias(name) for name, value in columns.items()))
 
 
 def judge_quality(spark: SparkSession, docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -157,20 +202,20 @@ def judge_quality(spark: SparkSession, docs: DataFrame, key: str = "doc_id") ->
     ``docs`` needs text, lang, source and the column named ``key``; other columns are ignored. Returns one row per
     row of ``docs``: key, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed (too few words,
     or too many in repeated windows), kept (neither that nor an outlier in its language and source) and
-    distance_squared. Sources with fewer than ``LEAST_GROUP`` usable texts in a language are judged together. A NULL text has no words and fails; NULL languages and sources are values like any other.
+    distance_squared. A NULL text has no words and fails; NULL languages and sources are values like any other.
     """
-    rows = word_statistics(docs.select(F.col(key).alias("key"), F.to_json(F.struct("lang", "source")).alias("part"), "text"))
+    parts = {"part": F.to_json(F.struct("lang", "source")), "speech": F.concat(F.lit("language "), F.to_json(F.struct("lang")))}
+    rows = word_statistics(docs.select(F.col(key).alias("key"), *(p.alias(name) for name, p in parts.items()), "text"))
     failed = f"n_words < {LEAST_WORDS} or 100 * n_repeat_words > {REPEATS} * n_words"
     rows = stage(spark, rows.withColumns(transformed() | {"base_failed": F.expr(failed)}), "quality", "statistics")
-    # Texts that fail anyway say nothing about the others.
-    sizes = rows.groupBy("part").agg(F.count_if(~F.col("base_failed")).alias("n"))
-    language = F.get_json_object("part", "$.lang")
-    small = F.col("n") < LEAST_GROUP
-    pooled = F.sum(F.when(small, F.col("n"))).over(Window.partitionBy(language))
-    pool = F.when(pooled >= LEAST_GROUP, F.concat(F.lit("small "), F.to_json(F.struct(language.alias("lang"))))).otherwise("")
-    sizes = stage(spark, sizes.select("part", F.when(small, pool).otherwise(F.col("part")).alias("pool")), "quality", "sizes")
-    rows = with_group_values(rows, sizes, "part", "key").drop("part").withColumnRenamed("pool", "part")
-    usual = robust_moments(spark, rows.where("not base_failed"))
+    # Texts that fail anyway say nothing about the others. Each other one counts in its own group and the wider ones.
+    usable = rows.where("not base_failed").select("key", F.explode(F.array("part", "speech", F.lit("all"))).alias("part"), *FLOORS)
+    found = robust_moments(spark, usable)
+    groups = rows.select("part", "speech").distinct()
+    speeches = groups.select(F.col("speech").alias("part"), F.lit("all").alias("above")).distinct().join(found, "part", "left")
+    speeches = stage(spark, drawn_towards(speeches, found), "quality", "languages")
+    usual = drawn_towards(groups.withColumnRenamed("speech", "above").join(found, "part", "left"), speeches)
+    usual = stage(spark, factored(usual, CONSISTENCY), "quality", "usual")
     judged = with_distance(with_group_values(rows, usual, "part", "key", "left"), "distance_squared")
     kept = ~F.col("base_failed") & (F.coalesce("distance_squared", F.lit(0.0)) <= CUTOFF)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

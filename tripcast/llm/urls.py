@@ -1,7 +1,8 @@
 """Allow or block web addresses: by rule where one fits, else by gradient-boosted trees on lexical features.
 
 The addresses that rules decide are the labels the trees learn from, so the trees carry the rules' intent to
-addresses that no rule names. All features come from the address's characters and from counts over all
+addresses that no rule names. What is known of a suffix is how common it is and how many of all its addresses are
+blocked, the row's own label left out; of the first part of a path, how common it is; each tree level sees only some of the features, so none decides alone. All features come from the address's characters and from counts over all
 addresses; everything runs in Spark's own expressions and its tree learner.
 """
 
@@ -12,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from tripcast.llm.frames import first_by_hash, read_table, with_group_values
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 #: Addresses decided by rules to learn from, at most.
 SAMPLE = 50_000
+#: The first parts of paths are counted by hash in this many places, so that their counts stay few.
+SECTIONS = 1 << 14
 FEATURES = (
     "length",
     "host_length",
@@ -32,6 +36,7 @@ FEATURES = (
     "parameters",
     "fragment",
     "secure",
+    "section_share",
     "suffix_share",
     "suffix_blocked",
 )
@@ -88,24 +93,28 @@ def judge_urls(pages: DataFrame, key: str, rules: Sequence[tuple[str, str]] = RU
     host, path = host_and_path(F.col("url"))
     split = pages.select(F.col(key).alias("key"), F.coalesce("url", F.lit("")).alias("url"), host.alias("host"), path.alias("path"))
     rule, says = first_rule(rules)
-    split = split.withColumns({"rule": rule, "says": says, "suffix": F.regexp_extract("host", r"[^.]*$", 0)})
-    blocked = F.count_if(F.col("says") == "block")
-    suffixes = split.groupBy("suffix").agg(
-        F.count("*").alias("n"), ((blocked + 0.5) / (F.count("says") + 1)).alias("suffix_blocked")
-    )
+    section = F.pmod(F.xxhash64(F.regexp_extract("path", r"^/([^/]*)/", 1)), F.lit(SECTIONS))
+    split = split.withColumns({"rule": rule, "says": says, "suffix": F.regexp_extract("host", r"[^.]*$", 0), "section": section})
+    suffixes = split.groupBy("suffix").agg(F.count("*").alias("n"), F.count_if(F.col("says") == "block").alias("blocked"))
     suffixes = stage(pages.sparkSession, suffixes, "urls", "suffixes")
+    sections = stage(pages.sparkSession, split.groupBy("section").agg(F.count("*").alias("n_section")), "urls", "sections")
     total = suffixes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    rows = with_group_values(split, suffixes, "suffix", "key").withColumns(
-        lexical(F.col("url")) | {"suffix_share": F.col("n") / max(1, total)}
-    )
+    own = F.when(F.col("says") == "block", 1).otherwise(0)
+    counts = {
+        "section_share": F.col("n_section") / max(1, total),
+        "suffix_share": F.col("n") / max(1, total),
+        "suffix_blocked": (F.col("blocked") - own) / F.col("n"),
+    }
+    known = with_group_values(with_group_values(split, suffixes, "suffix", "key"), sections, "section", "key")
+    rows = known.withColumns(lexical(F.col("url")) | counts)
     ruled = rows.where("says is not null").withColumn("label", (F.col("says") == "block").cast("double"))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     sample = vectors.transform(first_by_hash(ruled.select("url", "label", *FEATURES), "url", SAMPLE))
     if sample.isEmpty():
         return split.select(F.col("key").alias(key), "host", "path", "rule", F.lit("allow").alias("verdict"))
-    model = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=7).fit(sample)
+    model = GBTClassifier(maxIter=30, maxDepth=4, stepSize=0.2, featureSubsetStrategy="onethird", seed=7).fit(sample)
     judged = model.transform(vectors.transform(rows))
-    learnt = F.when(F.col("prediction") > 0.5, "block").otherwise("allow")
+    learnt = F.when(vector_to_array("probability")[1] > 0.5, "block").otherwise("allow")
     return judged.select(F.col("key").alias(key), "host", "path", "rule", F.coalesce("says", learnt).alias("verdict"))
 
 

@@ -51,29 +51,40 @@ def read_documents(
     # normalized names and convert them; unknown fields are dropped.
     raw = spark.read.options(**opts).text(collection)
     fields = F.from_json("value", T.MapType(T.StringType(), T.StringType()), {"mode": "FAILFAST"})
-    parsed = raw.select(F.map_entries(fields).alias("doc"))
+    parsed = raw.select(_entries(fields).alias("doc"))
     return parsed.select(*[_field("doc", f).alias(f.name) for f in schema.fields])
 
 
-def _values(entries: str, field: T.StructField) -> Column:
+def _entries(fields: Column) -> Column:
+    """A document's fields with their names in the form that :func:`field_key` gives them."""
+    return F.transform(
+        F.map_entries(fields),
+        lambda e: F.struct(F.replace(F.lower(e["key"]), F.lit("_"), F.lit("")).alias("key"), e["value"].alias("value")),
+    )
+
+
+# The expressions for a field are SQL text: built from columns, those of a wide schema take longer than the read.
+
+
+def _values(entries: str, field: T.StructField) -> str:
     """The distinct values of a document, as text, under any spelling of a declared field."""
-    own = F.filter(entries, lambda e: F.lower(F.regexp_replace(e["key"], "_", "")) == field_key(field.name))
-    return F.array_distinct(F.filter(F.transform(own, lambda e: e["value"]), lambda v: v.isNotNull()))
+    own = f"filter({entries}, e -> e.key = '{field_key(field.name)}')"
+    return f"array_distinct(filter(transform({own}, e -> e.value), v -> v is not null))"
 
 
-def _read_value(values: Column, field: T.StructField) -> tuple[Column, Column]:
+def _read_value(values: str, field: T.StructField) -> tuple[str, str]:
     """A declared field's value, and whether it cannot be read: it does not fit the type, or there are several."""
-    text = F.try_element_at(values, F.lit(1))
-    value = text.try_cast(field.dataType)
-    return value, (F.size(values) > 1) | (text.isNotNull() & value.isNull())
+    text = f"try_element_at({values}, 1)"
+    value = f"try_cast({text} as {field.dataType.simpleString()})"
+    return value, f"(size({values}) > 1 or ({text} is not null and {value} is null))"
 
 
 def _field(entries: str, field: T.StructField) -> Column:
     """A declared field's value. One that cannot be converted, or two that differ, stop the read."""
     values = _values(entries, field)
     value, wrong = _read_value(values, field)
-    message = F.concat(F.lit(f"field {field.name} cannot be read from "), F.to_json(values))
-    return F.when(wrong, F.raise_error(message).cast(field.dataType)).otherwise(value)
+    message = f"concat('field {field.name} cannot be read from ', to_json({values}))"
+    return F.expr(f"if({wrong}, cast(raise_error({message}) as {field.dataType.simpleString()}), {value})")
 
 
 def checked_documents(raw: DataFrame, schema: T.StructType) -> DataFrame:
@@ -84,13 +95,13 @@ def checked_documents(raw: DataFrame, schema: T.StructType) -> DataFrame:
     the fields whose value does not fit or has two differing spellings.
     """
     fields = F.when(F.try_parse_json("value").isNotNull(), F.from_json("value", T.MapType(T.StringType(), T.StringType())))
-    doc = raw.select("value", F.map_entries(fields).alias("doc"))
-    found = doc.select("value", "doc", *(_values("doc", f).alias(f.name) for f in schema.fields))
-    read = {f.name: _read_value(F.col(f.name), f) for f in schema.fields}
+    doc = raw.select("value", _entries(fields).alias("doc"))
+    found = doc.select("value", "doc", *(F.expr(_values("doc", f)).alias(f.name) for f in schema.fields))
+    read = {f.name: _read_value(f"`{f.name}`", f) for f in schema.fields}
     reasons = F.when(F.col("doc").isNull(), F.array(F.lit("document"))).otherwise(
-        F.array_compact(F.array(*(F.when(wrong, F.lit(name)) for name, (_, wrong) in read.items())))
+        F.array_compact(F.array(*(F.when(F.expr(wrong), F.lit(name)) for name, (_, wrong) in read.items())))
     )
-    return found.select("value", *(value.alias(name) for name, (value, _) in read.items()), reasons.alias("reasons"))
+    return found.select("value", *(F.expr(value).alias(name) for name, (value, _) in read.items()), reasons.alias("reasons"))
 
 
 def field_key(name: str) -> str:

@@ -31,6 +31,8 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 #: Sets in one signature tree, at most.
 CROWD = 256
+#: Places of the bitmap by which texts are chosen.
+MARKS = 1 << 22
 #: Pairs of two groups that are tried at one key before all of them are.
 TRIES = 16
 
@@ -122,9 +124,21 @@ def shared_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pydict({"part": [held[0]], "print": [held[1]]})
 
 
-def token_batches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Hash, size, bitmap and tokens of every row's set."""
+def marks(wanted: DataFrame) -> np.ndarray:
+    """A flag for each of ``MARKS`` values of column ``mark``, gathered as bitmaps."""
+    bits = wanted.groupBy(F.bitmap_bucket_number("mark").alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
+    out = np.zeros(MARKS + (1 << 15), bool)
+    for r in bits.collect():
+        flags = np.unpackbits(np.frombuffer(r.bits, np.uint8), bitorder="little")
+        first = (r.n - 1) * len(flags) + 1
+        out[first : first + len(flags)] = flags[: len(out) - first]
+    return out
+
+
+def token_batches(batches: Iterator[pa.RecordBatch], words: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Hash, size, bitmap and tokens of the set of every row whose ``mark`` is wanted."""
     for batch in batches:
+        batch = batch.filter(pa.array(wanted[batch.column("mark").to_numpy()]))
         for _, _, raw, starts in text_runs(batch.column("text")):
             rows = [(set_hash(t), len(t), bitmap(t).tobytes(), t.tobytes()) for t in shingle_sets(raw, starts, words)]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True))), ["print", "n", "bits", "tokens"])
@@ -277,9 +291,12 @@ def similar_groups(spark: SparkSession, docs: DataFrame, words: int = SHINGLE_WO
     shared = stage(spark, shared, "shingle_join", "groups")
 
     met = shared.select("print").distinct()
-    wanted = stage(spark, sets.join(met, "print").select(F.col("first").alias("doc_id")).distinct(), "shingle_join", "wanted")
-    again = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
-    tokens = again.select("text").mapInArrow(partial(token_batches, words=words), "print long, n long, bits binary, tokens binary")
+    # Texts are chosen by a bitmap of fixed size, so that none is shuffled; a few more than needed come along.
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)) + 1
+    wanted = marks(sets.join(met, "print").select(F.col("first").alias("doc_id")).select(mark.alias("mark")))
+    tokens = texts.select("text", mark.alias("mark")).mapInArrow(
+        partial(token_batches, words=words, wanted=wanted), "print long, n long, bits binary, tokens binary"
+    )
     tokens = stage(spark, tokens.dropDuplicates(["print"]), "shingle_join", "tokens")
 
     keyed = one_key_each(shared).join(tokens, "print").repartition("part", "chunk").sortWithinPartitions("part", "chunk")

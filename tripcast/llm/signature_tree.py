@@ -16,8 +16,8 @@ PAIRS_AT_ONCE = 1 << 14
 
 
 def bitmap(tokens: np.ndarray) -> np.ndarray:
-    """The bits of a set's token hashes: a power of two of them, three to six times as many as there are tokens."""
-    bits = np.zeros(max(64, 1 << (3 * len(tokens)).bit_length()), bool)
+    """The bits of a set's token hashes: a power of two of them, four to eight times as many as there are tokens."""
+    bits = np.zeros(max(64, 1 << (4 * len(tokens)).bit_length()), bool)
     bits[(tokens >> np.uint64(16)).astype(np.int64) & (len(bits) - 1)] = True
     return np.packbits(bits, bitorder="little").view("<u8")
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +34,8 @@ CROWD = 256
 MARKS = 1 << 22
 #: Pairs of two groups that are tried at one key before all of them are.
 TRIES = 16
+#: Parts of a set that its rows at other parts know, to tell where a pair has met before.
+KNOWN = 16
 
 
 def shingle_sets(raw: np.ndarray, starts: np.ndarray, words: int) -> Iterator[np.ndarray]:
@@ -196,13 +197,39 @@ def link_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
             yield pa.RecordBatch.from_pydict({"a": a, "b": b})
 
 
+def earlier_parts(group: pa.Table) -> np.ndarray:
+    """For each row of one part, the smaller parts that it has in common with some other row, as bits."""
+    parts = group.column("parts").combine_chunks()
+    row = np.repeat(np.arange(len(parts)), np.diff(parts.offsets.to_numpy()))
+    value = parts.flatten().to_numpy()
+    before = value < group.column("part")[0].as_py()
+    _, place, rows = np.unique(value[before], return_inverse=True, return_counts=True)
+    common = rows[place] > 1
+    place = (np.cumsum(rows > 1) - 1)[place[common]]
+    bits = np.zeros((len(parts), -(-int((rows > 1).sum()) // 64) * 8), np.uint8)
+    np.bitwise_or.at(bits, (row[before][common], place >> 3), np.uint8(1) << (place & 7).astype(np.uint8))
+    return bits.view("<u8")
+
+
+def pair_batch(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c).cast(pa.int64()) for c in columns], ["a", "b", "open"])
+
+
 def candidate_batches(batches: Iterator[pa.RecordBatch], percent: int, tries: int | None) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets with different roots that the signature tree cannot tell apart, ``tries`` for two roots at most."""
+    """Pairs of sets with different roots that the signature tree cannot tell apart, ``tries`` of two roots at a part.
+
+    Two sets often meet at many parts. Their pair is left out where they are known to share a smaller one. A part
+    with more pairs than were tried is named in ``open``.
+    """
     for group in groups_of(batches, ["part", "x", "y"]):
         prints, roots = (group.column(c).to_numpy() for c in ("print", "root"))
+        earlier = earlier_parts(group)
         tried: Counter[tuple[int, int]] = Counter()
         for a, b in tree_of(group, roots).pairs(percent):
-            if tries and group.num_rows > 2:
+            first = ~(earlier[a] & earlier[b]).any(axis=1)
+            a, b = a[first], b[first]
+            found = len(a)
+            if tries:
                 keep = []
                 for i, pair in enumerate(zip(*np.sort([roots[a], roots[b]], axis=0).tolist(), strict=True)):
                     tried[pair] += 1
@@ -210,7 +237,9 @@ def candidate_batches(batches: Iterator[pa.RecordBatch], percent: int, tries: in
                         keep.append(i)
                 a, b = a[keep], b[keep]
             if len(a):
-                yield pa.RecordBatch.from_pydict({"a": np.minimum(prints[a], prints[b]), "b": np.maximum(prints[a], prints[b])})
+                yield pair_batch(np.minimum(prints[a], prints[b]), np.maximum(prints[a], prints[b]), pa.nulls(len(a)))
+            if len(a) < found:
+                yield pair_batch(pa.nulls(1), pa.nulls(1), group.column("part")[:1].combine_chunks())
 
 
 def distinct_groups(shared: DataFrame) -> DataFrame:
@@ -235,28 +264,33 @@ def one_key_each(shared: DataFrame) -> DataFrame:
     return dealt.union(common.select("part", "chunk", F.explode("print"))).distinct()
 
 
-def unsettled(shared: DataFrame, roots: DataFrame, least: int) -> DataFrame:
-    """(part, x, y, print, root): the parts with sets of different groups, in blocks that each fit one tree.
+def unsettled(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """(part, x, y, print, root, parts): the parts with sets of different groups, in blocks that each fit one tree.
 
-    Left out are parts whose largest group has fewer than ``least`` sets there. Only sets of different groups need to
-    meet. The largest group of a part is dealt into chunks, and each chunk
-    meets every chunk of the other sets; these also meet one another.
+    Only sets of different groups need to meet. The largest group of a part is dealt into chunks, and each chunk
+    meets every chunk of the other sets; these also meet one another. ``parts`` are a set's ``KNOWN`` smallest parts
+    among those left.
     """
     rooted = shared.drop("size").join(roots.select(F.col("node").alias("print"), "root"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     sizes = rooted.groupBy("part", "root").agg(F.count("*").alias("n")).groupBy("part")
     sizes = sizes.agg(F.count("*").alias("groups"), F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("all"))
-    sizes = sizes.where(f"groups > 1 and most >= {least}").select("part", "main", F.expr(f"(most - 1) div {CROWD} + 1").alias("p"), F.expr(f"(all - most - 1) div {CROWD} + 1").alias("q"))
-    rows = with_group_values(rooted, sizes, "part", "print").withColumn("own", F.expr("pmod(xxhash64(print), if(root = main, p, q))"))
+    sizes = sizes.where("groups > 1").select("part", "main", F.expr(f"(most - 1) div {CROWD} + 1").alias("p"), F.expr(f"(all - most - 1) div {CROWD} + 1").alias("q"))
+    rows = with_group_values(rooted, sizes, "part", "print").groupBy("print").agg(F.first("root").alias("root"), F.array_sort(F.collect_list(F.struct("part", "main", "p", "q"))).alias("at"))
+    rows = rows.select("print", "root", F.slice("at.part", 1, KNOWN).alias("parts"), F.inline("at"))
+    rows = rows.withColumn("own", F.expr("pmod(xxhash64(print), if(root = main, p, q))"))
     blocks = F.expr(
         "if(root = main, transform(sequence(0, q - 1), i -> struct(own as x, i as y)),"
         " concat(transform(sequence(0, p - 1), i -> struct(i as x, own as y)),"
         " transform(filter(sequence(0, q - 1), i -> i <> own), i -> struct(p + least(i, own) as x, greatest(i, own) as y))))"
     )
-    return rows.select("part", "print", "root", F.explode(blocks).alias("block")).select("part", "block.x", "block.y", "print", "root")
+    return rows.select("part", "print", "root", "parts", F.explode(blocks).alias("block")).select("part", "block.x", "block.y", "print", "root", "parts")
 
 
-def checked_links(spark: SparkSession, left: DataFrame, tokens: DataFrame, percent: int, tries: int | None) -> DataFrame:
-    """Links between the groups in ``left``: pairs that its signature trees leave, checked on the shingles."""
+def checked_links(spark: SparkSession, left: DataFrame, tokens: DataFrame, percent: int, tries: int | None) -> tuple[DataFrame, DataFrame]:
+    """Links between the groups in ``left``: pairs that its signature trees leave, checked on the shingles.
+
+    Also returns the parts where not all pairs were tried.
+    """
 
     @F.arrow_udf(T.BooleanType())
     def alike(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -264,10 +298,14 @@ def checked_links(spark: SparkSession, left: DataFrame, tokens: DataFrame, perce
         return pa.array([similar(x, y, percent) for x, y in zip(*sides, strict=True)], pa.bool_())
 
     blocks = left.join(tokens.drop("tokens"), "print").repartition("part", "x", "y").sortWithinPartitions("part", "x", "y")
-    pairs = blocks.mapInArrow(partial(candidate_batches, percent=percent, tries=tries), "a long, b long").distinct()
+    pairs = blocks.mapInArrow(partial(candidate_batches, percent=percent, tries=tries), "a long, b long, open long").distinct()
+    pairs = stage(spark, pairs, "shingle_join", "pairs")
+    # Few sets are in a pair: the others stay where they are.
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("print")).distinct()
+    tokens = tokens.join(paired, "print", "left_semi")
     one, other = (tokens.select(F.col("print").alias(c), F.col("tokens").alias(f"{c}_tokens")) for c in "ab")
-    checked = stage(spark, pairs, "shingle_join", "pairs").join(one, "a").join(other, "b").where(alike("a_tokens", "b_tokens"))
-    return stage(spark, checked.select("a", "b"), "shingle_join", "checked")
+    checked = pairs.where("open is null").join(one, "a").join(other, "b").where(alike("a_tokens", "b_tokens"))
+    return stage(spark, checked.select("a", "b"), "shingle_join", "checked"), pairs.where("open is not null").select(F.col("open").alias("part"))
 
 
 def similar_groups(spark: SparkSession, docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -302,9 +340,10 @@ def similar_groups(spark: SparkSession, docs: DataFrame, words: int = SHINGLE_WO
     keyed = one_key_each(shared).join(tokens, "print").repartition("part", "chunk").sortWithinPartitions("part", "chunk")
     links = stage(spark, keyed.mapInArrow(partial(link_batches, percent=percent), "a long, b long"), "shingle_join", "links")
     # Groups that belong together mostly show it in a few tries, which spares comparing all their members.
-    for tries, least in ((TRIES, 1), (None, isqrt(TRIES) + 1)):
-        left = unsettled(shared, components(spark, links, "shingle_join"), least)
-        links = links.union(checked_links(spark, left, tokens, percent, tries))
+    for tries in (TRIES, None):
+        left = unsettled(shared, components(spark, links, "shingle_join"))
+        found, untried = checked_links(spark, left, tokens, percent, tries)
+        links, shared = links.union(found), with_group_values(shared, untried, "part", "print")
     roots = components(spark, links, "shingle_join")
 
     rooted = sets.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))

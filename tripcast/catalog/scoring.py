@@ -13,6 +13,7 @@ from tripcast.operators import calibration as CB
 from tripcast.operators import scoring as SC
 from tripcast.operators import traffic as TF
 from tripcast.plans import jobs as J
+from tripcast.plans import plaza_models as PM
 from tripcast.plans import refit as RF
 
 BACKTEST_DATES = ("2025-04-01", "2025-05-31")
@@ -148,3 +149,10 @@ def weekly_model_refit(
     examples = J.backtest_examples(trips, K.table(spark, tables_dir, "toll_plazas"), *dates, history_start)
     patterns = K.stage(spark, RF.example_patterns(examples), "weekly_model_refit", "patterns")
     return RF.weekly_refit(patterns, out or f"{K.work_dir(spark, 'weekly_model_refit')}/models", dates[0], weeks)
+
+
+def plaza_models(spark: SparkSession, tables_dir: str, dates=BACKTEST_DATES, history_start=K.HISTORY_START) -> DataFrame:
+    """Weights of the standard model for each plaza, fitted on the backtest and drawn towards common ones."""
+    trips = K.staged_trips(spark, tables_dir, "plaza_models", SCORING_COLUMNS)
+    examples = J.backtest_examples(trips, K.table(spark, tables_dir, "toll_plazas"), *dates, history_start)
+    return PM.plaza_models(K.stage(spark, PM.plaza_patterns(examples), "plaza_models", "patterns"))

@@ -59,6 +59,11 @@ def committed_slices(spark: SparkSession, table_dir: str, key_type: T.DataType)
     return sorted({r["slice"] for r in committed(spark, table_dir, key_type).select("slice").distinct().collect()})
 
 
+def newest_attempt(spark: SparkSession, table_dir: str) -> str | None:
+    """The attempt whose snapshot readers see; None when nothing was committed yet."""
+    return committed(spark, table_dir, T.StringType()).agg(F.max("attempt")).first()[0]
+
+
 def write_attempt(df: DataFrame, table_dir: str, attempt: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as the data of ``attempt`` (a fresh folder; never overwrites).
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -49,8 +50,9 @@ def made_up_rows(seed):
     return [*rows, rows[7], (None, texts[9]), (None, "a text of its own, without any number")]
 
 
-@pytest.mark.parametrize("max_bits", [4, 2])
-def test_groups_equal_brute_force(spark, max_bits):
+@pytest.mark.parametrize(("max_bits", "crowded"), [(4, simhash.CROWDED), (2, simhash.CROWDED), (4, 1), (2, 0)])
+def test_groups_equal_brute_force(spark, monkeypatch, max_bits, crowded):
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
     rows = made_up_rows(max_bits)
     docs = spark.createDataFrame([(d, t, 0, "x") for d, t in rows], "doc_id long, text string, print int, part string")
     out = simhash.near_duplicate_groups(spark, docs, max_bits=max_bits).collect()
@@ -83,6 +85,31 @@ def test_long_text_is_counted_whole(monkeypatch):
     assert np.uint64(out.column("print")[0].as_py() & (2**64 - 1)) == slow_fingerprint(text)
 
 
+def test_crowded_files_are_split(spark, monkeypatch):
+    """Fingerprints that agree in half their bits, but are not close, no longer meet in one file."""
+    rng = random.Random(5)
+    values = [rng.getrandbits(32) for _ in range(2000)]
+    pairs = [v ^ sum(1 << b for b in rng.sample(range(32), 4)) for v in values[:300]]
+    prints = spark.createDataFrame([(v,) for v in {*values, *pairs}], "print long")
+    largest = []
+    for crowded in (simhash.CROWDED, 100):
+        monkeypatch.setattr(simhash, "CROWDED", crowded)
+        seen = {frozenset(r) for r in simhash.close_links(prints).collect()}
+        assert all(frozenset(p) in seen for p in zip(values, pairs, strict=False))
+        monkeypatch.setattr(simhash, "link_batches", file_sizes)
+        largest.append(max(r.a for r in simhash.close_links(prints).collect()))
+        monkeypatch.undo()
+    assert largest[0] > 2000 > 10 * largest[1]
+
+
+def file_sizes(batches, max_bits):
+    """The size of each file instead of its links."""
+    import pyarrow as pa
+
+    sizes = Counter(x for b in batches for x in zip(b.column("part").to_pylist(), b.column("block").to_pylist(), strict=True))
+    yield pa.RecordBatch.from_pydict({"a": list(sizes.values()), "b": [0] * len(sizes)})
+
+
 def test_tree_links_join_chains():
     """Links reach across chains: neighbours are close, the ends are not."""
     chain = np.array([(1 << 3 * i) - 1 for i in range(12)], np.uint64)

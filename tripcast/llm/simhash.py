@@ -3,14 +3,15 @@
 Two 64-bit fingerprints at most ``max_bits`` apart agree on all but ``max_bits`` of any blocks they are
 cut into. So each fingerprint is filed under every choice of ``blocks - max_bits`` whole blocks; a close
 pair shares one of these files, where its distance is verified. Equal fingerprints are counted once
-before that, and a file returns a spanning tree of its links instead of all pairs.
+before that, and a file returns a spanning tree of its links instead of all pairs. Crowded files are split
+by further bits in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 #: 35 files of 27 or 28 bits for each fingerprint: few unrelated ones meet below some 10^8 distinct fingerprints.
 BLOCKS = 7
+#: Counters for the sizes of files, and the size above the usual from which a file is split.
+SLOTS = 1 << 20
+CROWDED = 1 << 16
 SEED = 42
 HASH_AT_ONCE = 1 << 16
 ONES = np.uint64(0x0101010101010101)
@@ -154,16 +158,45 @@ def link_batches(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[p
         yield linked(*held)
 
 
-def close_links(prints: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLOCKS) -> DataFrame:
-    """(a, b) links between distinct fingerprints (column ``print``), enough to join all that are close."""
+def signed(mask: int) -> int:
+    """The 64-bit pattern as a signed number."""
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def file_masks(max_bits: int, blocks: int) -> list[tuple[int, list[int]]]:
+    """The bits on which the fingerprints of each file agree, and the bit sets into which a crowded one is split.
+
+    A close pair in a file differs in at most ``max_bits`` of its other bits. Cut into one piece more than that, they
+    agree on at least one piece, so the pair still meets.
+    """
     edge = [64 * i // blocks for i in range(blocks + 1)]
-    masks = []
+    out = []
     for chosen in combinations(range(blocks), blocks - max_bits):
         mask = sum((1 << edge[i + 1]) - (1 << edge[i]) for i in chosen)
-        masks.append(mask - (1 << 64) if mask >> 63 else mask)
-    files = F.array(*(F.col("print").bitwiseAND(F.lit(m).cast("long")) for m in masks))
+        other = [1 << i for i in range(64) if not mask >> i & 1]
+        cut = [len(other) * i // (max_bits + 1) for i in range(max_bits + 2)]
+        out.append((signed(mask), [signed(mask + sum(other[i:j])) for i, j in pairwise(cut)]))
+    return out
+
+
+def close_links(prints: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLOCKS) -> DataFrame:
+    """(a, b) links between distinct fingerprints (column ``print``), enough to join all that are close.
+
+    Files are counted in ``SLOTS`` slots. Those in a slot that stands out are split by a further piece of the
+    fingerprint, so no task has to hold and compare a file in which very many fingerprints meet by chance.
+    """
+    masks = file_masks(max_bits, blocks)
+    files = prints.select(F.posexplode(F.array(*(F.col("print").bitwiseAND(F.lit(m).cast("long")) for m, _ in masks))).alias("part", "block"), "print")
+    files = files.withColumn("slot", F.pmod(F.xxhash64("part", "block"), F.lit(SLOTS)))
+    usual = len(masks) * prints.count() / SLOTS
+    # Fewer than half of the slots can hold over twice the usual number, which bounds what is broadcast.
+    crowded = files.groupBy("slot").count().where(F.col("count") > CROWDED + 2 * usual).select("slot", F.lit(True).alias("crowded"))
+    finer = F.array(*(F.array(*(F.lit(m).cast("long") for m in split)) for _, split in masks))
+    pieces = F.when(F.col("crowded"), F.transform(finer[F.col("part")], lambda m: F.col("print").bitwiseAND(m)))
     return (
-        prints.select(F.posexplode(files).alias("part", "block"), "print")
+        files.join(F.broadcast(crowded), "slot", "left")
+        .select("part", F.posexplode(F.coalesce(pieces, F.array("block"))).alias("piece", "block"), "print")
+        .select((F.col("part") * (max_bits + 1) + F.col("piece")).alias("part"), "block", "print")
         .repartition("part", "block")
         .sortWithinPartitions("part", "block")
         .mapInArrow(partial(link_batches, max_bits=max_bits), "a long, b long")

@@ -130,15 +130,23 @@ def first_by_hash(rows: DataFrame, key: str, n: int) -> DataFrame:
     return rows.where(thinned(key, n, rows.count())).orderBy(sample_hash(key), key).limit(n)
 
 
+#: Groups whose values are sent to every task, at most.
+FEW_GROUPS = 10_000
+
+
 def with_group_values(rows: DataFrame, groups: DataFrame, group: str, key: str, how: str = "inner", spread: int = 64) -> DataFrame:
     """``rows`` joined to the one row of ``groups`` that has their ``group``.
 
     A group may hold a large share of all rows. Its rows are spread over ``spread`` tasks by a hash of ``key``, and
-    its values, one row, are copied to each. If ``groups`` is a stored table that Spark finds to be small, no row moves.
+    its values, one row, are copied to each. Up to ``FEW_GROUPS`` groups are sent to all tasks instead, and no row
+    moves. ``groups`` is counted first, so it should be a stored table.
     """
+    if groups.count() <= FEW_GROUPS:
+        return rows.join(F.broadcast(groups), group, how)
     salted = rows.withColumn("spread_over", F.pmod(F.xxhash64(key), F.lit(spread)))
     copies = groups.withColumn("spread_over", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))))
-    return salted.join(copies, [group, "spread_over"], how).drop("spread_over")
+    # Spark takes the copies to be as small as ``groups`` and might gather them all on the driver.
+    return salted.join(copies.hint("merge"), [group, "spread_over"], how).drop("spread_over")
 
 
 def fold(key: str, folds: int):

@@ -242,29 +242,30 @@ def candidate_batches(batches: Iterator[pa.RecordBatch], percent: int, tries: in
                 yield pair_batch(pa.nulls(1), pa.nulls(1), group.column("part")[:1].combine_chunks())
 
 
-def distinct_groups(shared: DataFrame) -> DataFrame:
+def distinct_groups(spark: SparkSession, shared: DataFrame) -> DataFrame:
     """(part, print, size) with one part only for each group of sets: the same sets often share several."""
     members = F.struct(F.count("*").alias("n"), F.min("print"), F.max("print"), F.bit_xor(F.xxhash64("print")))
     groups = shared.groupBy("part").agg(members.alias("members")).groupBy("members").agg(F.min("part").alias("part"))
-    return with_group_values(shared, groups.select("part", F.col("members.n").alias("size")), "part", "print")
+    groups = stage(spark, groups.select("part", F.col("members.n").alias("size")), "shingle_join", "distinct")
+    return with_group_values(shared, groups, "part", "print")
 
 
-def one_key_each(shared: DataFrame) -> DataFrame:
+def one_key_each(spark: SparkSession, shared: DataFrame) -> DataFrame:
     """(part, chunk, print): every set at that of its shared parts which most sets have.
 
     A part chosen by more than ``CROWD`` sets is dealt into chunks. Two of its sets go to all chunks, so that groups
     of near copies still meet.
     """
-    chosen = shared.groupBy("print").agg(F.max_by("part", F.struct("size", "part")).alias("part"))
+    chosen = stage(spark, shared.groupBy("print").agg(F.max_by("part", F.struct("size", "part")).alias("part")), "shingle_join", "chosen")
     crowds = chosen.groupBy("part").agg(F.count("*").alias("n"), F.min("print").alias("one"), F.max("print").alias("other"))
-    crowds = crowds.where(F.col("n") > CROWD).withColumn("chunks", F.expr(f"n div {CROWD} + 1"))
+    crowds = stage(spark, crowds.where(F.col("n") > CROWD).withColumn("chunks", F.expr(f"n div {CROWD} + 1")), "shingle_join", "crowds")
     dealt = with_group_values(chosen, crowds.select("part", "chunks"), "part", "print", "left")
     dealt = dealt.select("part", F.coalesce(F.expr("pmod(xxhash64(print), chunks)"), F.lit(0)).cast("long").alias("chunk"), "print")
     common = crowds.select("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"), F.array("one", "other").alias("print"))
     return dealt.union(common.select("part", "chunk", F.explode("print"))).distinct()
 
 
-def unsettled(shared: DataFrame, roots: DataFrame) -> DataFrame:
+def unsettled(spark: SparkSession, shared: DataFrame, roots: DataFrame) -> DataFrame:
     """(part, x, y, print, root, parts): the parts with sets of different groups, in blocks that each fit one tree.
 
     Only sets of different groups need to meet. The largest group of a part is dealt into chunks, and each chunk
@@ -275,6 +276,7 @@ def unsettled(shared: DataFrame, roots: DataFrame) -> DataFrame:
     sizes = rooted.groupBy("part", "root").agg(F.count("*").alias("n")).groupBy("part")
     sizes = sizes.agg(F.count("*").alias("groups"), F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("all"))
     sizes = sizes.where("groups > 1").select("part", "main", F.expr(f"(most - 1) div {CROWD} + 1").alias("p"), F.expr(f"(all - most - 1) div {CROWD} + 1").alias("q"))
+    sizes = stage(spark, sizes, "shingle_join", "sizes")
     rows = with_group_values(rooted, sizes, "part", "print").groupBy("print").agg(F.first("root").alias("root"), F.array_sort(F.collect_list(F.struct("part", "main", "p", "q"))).alias("at"))
     rows = rows.select("print", "root", F.slice("at.part", 1, KNOWN).alias("parts"), F.inline("at"))
     rows = rows.withColumn("own", F.expr("pmod(xxhash64(print), if(root = main, p, q))"))
@@ -325,7 +327,7 @@ def similar_groups(spark: SparkSession, docs: DataFrame, words: int = SHINGLE_WO
     sets = stage(spark, sized.groupBy("print").agg(F.min("doc_id").alias("first")), "shingle_join", "sets")
     parts = sized.where("n > 0").select("print", "parts").dropDuplicates(["print"]).select(F.explode("parts").alias("part"), "print")
     shared = parts.repartition("part").sortWithinPartitions("part").mapInArrow(shared_batches, "part long, print long")
-    shared = distinct_groups(stage(spark, shared, "shingle_join", "shared"))
+    shared = distinct_groups(spark, stage(spark, shared, "shingle_join", "shared"))
     shared = stage(spark, shared, "shingle_join", "groups")
 
     met = shared.select("print").distinct()
@@ -337,11 +339,11 @@ def similar_groups(spark: SparkSession, docs: DataFrame, words: int = SHINGLE_WO
     )
     tokens = stage(spark, tokens.dropDuplicates(["print"]), "shingle_join", "tokens")
 
-    keyed = one_key_each(shared).join(tokens, "print").repartition("part", "chunk").sortWithinPartitions("part", "chunk")
+    keyed = one_key_each(spark, shared).join(tokens, "print").repartition("part", "chunk").sortWithinPartitions("part", "chunk")
     links = stage(spark, keyed.mapInArrow(partial(link_batches, percent=percent), "a long, b long"), "shingle_join", "links")
     # Groups that belong together mostly show it in a few tries, which spares comparing all their members.
     for tries in (TRIES, None):
-        left = unsettled(shared, components(spark, links, "shingle_join"))
+        left = unsettled(spark, shared, components(spark, links, "shingle_join"))
         found, untried = checked_links(spark, left, tokens, percent, tries)
         links, shared = links.union(found), with_group_values(shared, untried, "part", "print")
     roots = components(spark, links, "shingle_join")

@@ -62,3 +62,10 @@ def test_only_listed_plazas_are_kept(spark, small_dir):
     expected = [tuple(r) for r in grid.collect() if r.plaza_id in listed]
     got = at_listed_plazas(grid, plazas).select(*grid.columns).collect()
     assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("job", [scoring.score_backtest])
+def test_backtest_rows_are_shuffled_before_they_are_repeated_for_run_dates(spark, small_dir, job):
+    plan = plan_text(job(spark, small_dir))
+    above, below = plan.split("Generate explode(sequence", 1)
+    assert "Exchange" in below and above.count("Exchange hashpartitioning(as_of") == above.count("Exchange hashpartitioning(tag_id") == 0

@@ -87,8 +87,7 @@ def derive_scoring_inputs(
 
 
 def _backtest(spark, tables_dir, dates, history_start):
-    trips = K.staged_trips(spark, tables_dir, "score_backtest", SCORING_COLUMNS)
-    return J.score_backtest(trips, K.table(spark, tables_dir, "toll_plazas"), dates[0], dates[1], history_start)
+    return J.score_backtest(K.trips(spark, tables_dir), K.table(spark, tables_dir, "toll_plazas"), dates[0], dates[1], history_start)
 
 
 def score_backtest(

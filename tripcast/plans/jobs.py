@@ -11,11 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast import schema as S
-from tripcast.functions import ISO_FORMAT, STANDARD_MODEL, US_FORMAT, day_flag, lag_text, run_date, trim_tag
+from tripcast.functions import ISO_FORMAT, STANDARD_MODEL, US_FORMAT, contains_marker, day_flag, lag_text, run_date, trim_tag
 from tripcast.operators import cohort as C
 from tripcast.operators import features as FT
 from tripcast.operators import scoring as SC
@@ -225,93 +225,80 @@ def score_backtest(trips: DataFrame, plazas: DataFrame, first, last, history_sta
     return scored.select("as_of", "tag_id", "plaza_id", "probability", "passed")
 
 
+def _day_marks(day: Column, first: dt.date, last: dt.date) -> list[Column]:
+    """Aggregates that mark which dates of ``first..last`` occur, one bit for each, 64 to a number."""
+    at = F.datediff(day, F.lit(first))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), at % 64)
+    words = range((last - first).days // 64 + 1)
+    return [F.coalesce(F.bit_or(F.when((day <= F.lit(last)) & (at >= 0) & (F.floor(at / 64) == w), bit)), F.lit(0).cast("long")) for w in words]
+
+
+def _as_text(marks: list[Column]) -> Column:
+    """Marked days as text: a 1 or 0 for each date, in order."""
+    return F.concat(*(F.reverse(F.lpad(F.bin(m), 64, "0")) for m in marks))
+
+
 def backtest_examples(trips: DataFrame, plazas: DataFrame, first, last, history_start, days: int = DAYS) -> DataFrame:
     """The inputs of :func:`plaza_scores_from_trips` for every run date ``first..last`` in one plan, with ``passed``.
 
-    Grid: each (tag, plaza, posting day) feeds the ``days + 1`` run dates
-    whose week holds it. History as of each run date is an as-of lookup: the
-    tag's running totals over its tag-days are carried forward to each run
-    date by one window per tag, whose size is bounded by the tag's travel
-    days plus run dates, never by its trips. ``passed`` is 1 when the tag
-    exited at the plaza on the run date itself.
+    Trips are reduced to one row per (tag, exit plaza) with the days it was
+    posted and travelled on, a bit for each. The tag's days at any plaza are put
+    beside them. Only then is each row repeated for the run dates whose week
+    holds one of its postings, and all inputs as of that date are read off
+    these days. So ``trips`` is read once, and what is shuffled does not grow
+    with the number of run dates. ``passed`` is 1 when the tag exited at the
+    plaza on the run date itself.
     """
     f, l_ = _date_range(first, last)
     h = run_date(history_start, "history start")
-    # Grid for all run dates.
-    posted = (
-        trips.where(F.col("exit_plaza_id").isNotNull())
-        .select("tag_id", F.col("exit_plaza_id").alias("plaza_id"), F.to_date("posted_ts").alias("p"))
-        .where(F.col("p").between(F.lit(f - dt.timedelta(days=days)), F.lit(l_)))
-        .distinct()
-    )
-    exploded = posted.withColumn("as_of", F.explode(F.sequence("p", F.date_add("p", days)))).where(
-        F.col("as_of").between(F.lit(f), F.lit(l_))
-    ).withColumn("_k", F.datediff("p", "as_of") + days + 1)
-    grid = exploded.groupBy("as_of", "tag_id", "plaza_id").agg(
-        *[day_flag(F.col("_k") == k).alias(f"travelled_{k}") for k in range(1, days + 1)]
+    week = f - dt.timedelta(days=days)
+    day = F.col("trip_date")
+    known = day.between(F.lit(h), F.lit(l_ - dt.timedelta(days=1)))
+    posted, travelled = _day_marks(F.to_date("posted_ts"), week, l_), _day_marks(day, h, max(h, l_))
+    pairs = trips.groupBy("tag_id", F.col("exit_plaza_id").alias("plaza_id")).agg(
+        *[m.alias(f"_posted_{i}") for i, m in enumerate(posted)],
+        *[m.alias(f"_here_{i}") for i, m in enumerate(travelled)],
+        F.min(F.when(known, day)).alias("_first_trip"),
+        F.min(F.when(known & (F.col("discount_amount") > 0), day)).alias("_first_disc"),
+        F.min(F.when(known & contains_marker("reason_desc", FT.DAILY_PASS_MARKER), day)).alias("_first_daily"),
     )
-    grid = SC.at_listed_plazas(grid, plazas)
-
-    # History as of each run date: running totals over tag-days, carried forward.
-    td = FT.tag_days(trips, h, l_ - dt.timedelta(days=1))
-    run_w = Window.partitionBy("tag_id").orderBy("trip_date").rowsBetween(Window.unboundedPreceding, 0)
-    running = td.select(
+    # One row per plaza of the tag, however many trips it has.
+    tag = Window.partitionBy("tag_id")
+    rows = pairs.select(
         "tag_id",
-        F.col("trip_date").alias("_at"),
-        F.lit(0).alias("_kind"),
-        F.lit(None).cast("date").alias("as_of"),
-        F.row_number().over(Window.partitionBy("tag_id").orderBy("trip_date")).cast("long").alias("_n"),
-        F.max("daily_pass").over(run_w).alias("_daily"),
-        F.col("trip_date").alias("_last"),
-        F.min("trip_date").over(Window.partitionBy("tag_id")).alias("_first"),
+        "plaza_id",
+        "_first_trip",
+        "_first_disc",
+        F.min("_first_daily").over(tag).alias("_first_daily"),
+        F.min("_first_trip").over(tag).alias("_first"),
+        _as_text([F.col(f"_posted_{i}") for i in range(len(posted))]).alias("_posted"),
+        _as_text([F.col(f"_here_{i}") for i in range(len(travelled))]).alias("_here"),
+        _as_text([F.bit_or(f"_here_{i}").over(tag) for i in range(len(travelled))]).alias("_days"),
     )
-    keys = grid.select("tag_id", "as_of").distinct()
-    probes = keys.select(
-        "tag_id",
-        F.date_sub("as_of", 1).alias("_at"),
-        F.lit(1).alias("_kind"),
-        "as_of",
-        *[F.lit(None).cast(t).alias(c) for c, t in (("_n", "long"), ("_daily", "int"), ("_last", "date"), ("_first", "date"))],
+    rows = SC.at_listed_plazas(rows.where(F.col("_first_trip") < F.lit(l_)), plazas)
+    dates = F.sequence(F.greatest(F.lit(f), F.date_add("_first_trip", 1)), F.lit(l_))
+    # The week before a run date and the date itself, and all days of the history before it.
+    rows = rows.withColumn("as_of", F.explode(dates)).withColumns(
+        {
+            "_week": F.substr("_posted", F.datediff("as_of", F.lit(f)) + 1, F.lit(days + 1)),
+            "_before": F.substr("_days", F.lit(1), F.datediff("as_of", F.lit(h))),
+        }
     )
-    carry = Window.partitionBy("tag_id").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    carried = running.unionByName(probes).select(
-        "tag_id",
-        "_kind",
+
+    def flag(condition: Column) -> Column:
+        return F.coalesce(condition, F.lit(False)).cast("int")
+
+    return rows.where(F.instr("_week", "1") > 0).select(
         "as_of",
-        *[F.last(c, ignorenulls=True).over(carry).alias(c) for c in ("_n", "_daily", "_last", "_first")],
-    )
-    history = carried.where((F.col("_kind") == 1) & F.col("_n").isNotNull()).select(
         "tag_id",
-        "as_of",
-        F.col("_n").alias("unique_days"),
-        F.datediff("as_of", "_last").alias("min_days"),
+        "plaza_id",
+        *[F.substr("_week", F.lit(k), F.lit(1)).cast("int").alias(f"travelled_{k}") for k in range(1, days + 1)],
+        F.length(F.replace("_before", F.lit("0"), F.lit(""))).cast("long").alias("unique_days"),
+        F.instr(F.reverse("_before"), "1").alias("min_days"),
         F.datediff("as_of", "_first").alias("max_days"),
-        F.col("_daily").cast("int").alias("daily_pass"),
-    )
-
-    # Discount flag as of each run date: the pair's first trip and first discounted trip.
-    pdays = FT.plaza_days(trips, h, l_ - dt.timedelta(days=1))
-    firsts = pdays.groupBy("tag_id", "plaza_id").agg(
-        F.min("trip_date").alias("_first_trip"),
-        F.min(F.when(F.col("discounted") == 1, F.col("trip_date"))).alias("_first_disc"),
-    )
-    rows = (
-        grid.join(history, ["tag_id", "as_of"])
-        .join(firsts, ["tag_id", "plaza_id"])
-        .where(F.col("_first_trip") < F.col("as_of"))
-        .withColumn(
-            "discount_applied",
-            F.when(F.coalesce(F.col("_first_disc") < F.col("as_of"), F.lit(False)), 1).otherwise(0),
-        )
-    )
-    passed = (
-        trips.where(F.col("exit_plaza_id").isNotNull() & F.col("trip_date").between(F.lit(f), F.lit(l_)))
-        .select("tag_id", F.col("exit_plaza_id").alias("plaza_id"), F.col("trip_date").alias("as_of"))
-        .distinct()
-        .withColumn("passed", F.lit(1))
-    )
-    return rows.join(passed, ["as_of", "tag_id", "plaza_id"], "left").withColumn(
-        "passed", F.coalesce("passed", F.lit(0)).cast("int")
+        flag(F.col("_first_daily") < F.col("as_of")).alias("daily_pass"),
+        flag(F.col("_first_disc") < F.col("as_of")).alias("discount_applied"),
+        F.substr("_here", F.datediff("as_of", F.lit(h)) + 1, F.lit(1)).cast("int").alias("passed"),
     )
 
 

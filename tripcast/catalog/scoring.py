@@ -152,6 +152,5 @@ def weekly_model_refit(
 
 def plaza_models(spark: SparkSession, tables_dir: str, dates=BACKTEST_DATES, history_start=K.HISTORY_START) -> DataFrame:
     """Weights of the standard model for each plaza, fitted on the backtest and drawn towards common ones."""
-    trips = K.staged_trips(spark, tables_dir, "plaza_models", SCORING_COLUMNS)
-    examples = J.backtest_examples(trips, K.table(spark, tables_dir, "toll_plazas"), *dates, history_start)
+    examples = J.backtest_examples(K.trips(spark, tables_dir), K.table(spark, tables_dir, "toll_plazas"), *dates, history_start)
     return PM.plaza_models(K.stage(spark, PM.plaza_patterns(examples), "plaza_models", "patterns"))

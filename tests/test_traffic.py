@@ -108,3 +108,13 @@ def test_a_saved_mapping_is_used_again(spark, tmp_path):
     assert got == {0.05: 0.0, 0.1: 0.0, 0.25: 0.5, 0.5: 0.5, 0.95: 1.0, 1.0: 1.0, None: None}
     none = calibration.fit_mapping(spark, examples.limit(0))
     assert [r.calibrated for r in calibration.calibrate(scores, none).collect()] == [None] * 7
+
+
+def test_tags_that_met_by_chance_are_no_likely_pair(spark):
+    """Made-up trips: a and b always pass together, c meets each of them once."""
+    trips = [(tag, trip) for tag in "ab" for trip in range(4)] + [("c", trip) for trip in (0, 10, 11, 12)]
+    rows = spark.createDataFrame(
+        [(tag, 4, "p", slot, 2, slot * 60_000_000) for tag, trip in trips for slot in [trip * 5]],
+        "tag_id string, trips long, exit_plaza_id string, slot long, busy long, at long",
+    )
+    assert [tuple(r) for r in journeys.likely_pairs(rows, 60, 3).collect()] == [("a", "b")]

@@ -64,7 +64,7 @@ def test_only_listed_plazas_are_kept(spark, small_dir):
     assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
 
 
-@pytest.mark.parametrize("job", [scoring.score_backtest, scoring.score_calibration])
+@pytest.mark.parametrize("job", [scoring.score_backtest, scoring.score_calibration, scoring.score_auc_by_plaza])
 def test_backtest_rows_are_shuffled_before_they_are_repeated_for_run_dates(spark, small_dir, job):
     plan = plan_text(job(spark, small_dir))
     above, below = plan.split("Generate explode(sequence", 1)

@@ -59,6 +59,16 @@ def test_groups_equal_brute_force(spark, monkeypatch, seed, crowd, percent):
     assert sorted(map(tuple, out), key=str) == slow_groups(rows, percent)
 
 
+def test_no_second_search_without_untried_pairs(spark, monkeypatch):
+    searches, search = [], shingle_join.checked_links
+    monkeypatch.setattr(shingle_join, "checked_links", lambda *args: searches.append(args[-1]) or search(*args))
+    base = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*base, f"end{i}"])) for i in range(3)]
+    out = shingle_join.similar_groups(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, out)) == slow_groups(rows)
+    assert searches == [shingle_join.TRIES]
+
+
 def test_empty_table(spark):
     assert shingle_join.similar_groups(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -341,12 +341,16 @@ def similar_groups(spark: SparkSession, docs: DataFrame, words: int = SHINGLE_WO
 
     keyed = one_key_each(spark, shared).join(tokens, "print").repartition("part", "chunk").sortWithinPartitions("part", "chunk")
     links = stage(spark, keyed.mapInArrow(partial(link_batches, percent=percent), "a long, b long"), "shingle_join", "links")
+    roots = components(spark, links, "shingle_join")
     # Groups that belong together mostly show it in a few tries, which spares comparing all their members.
     for tries in (TRIES, None):
-        left = unsettled(spark, shared, components(spark, links, "shingle_join"))
-        found, untried = checked_links(spark, left, tokens, percent, tries)
-        links, shared = links.union(found), with_group_values(shared, untried, "part", "print")
-    roots = components(spark, links, "shingle_join")
+        found, untried = checked_links(spark, unsettled(spark, shared, roots), tokens, percent, tries)
+        if not found.isEmpty():
+            # The groups so far stand for all links found before.
+            roots = components(spark, roots.toDF("a", "b").union(found), "shingle_join")
+        if untried.isEmpty():
+            break
+        shared = with_group_values(shared, untried, "part", "print")
 
     rooted = sets.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("print", "component_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripcast.functions import accepted, date_param
@@ -10,15 +10,16 @@ from tripcast.functions.model import stale_flag, standard_density_ratio
 from tripcast.operators import cohort as C
 
 
-def daily_plaza_tags(trips: DataFrame) -> DataFrame:
+def daily_plaza_tags(trips: DataFrame, number: Column | None = None) -> DataFrame:
     """Per (exit day, exit plaza): trips and distinct tags, exact.
 
     ``trips`` holds one row per ``txn_id`` (latest versions), so counting rows
     counts distinct transactions without a second distinct aggregation.
+    ``number`` counts them where a row stands for several trips.
     """
     t = trips.where(F.col("exit_plaza_id").isNotNull())
     return t.groupBy("trip_date", F.col("exit_plaza_id").alias("plaza_id")).agg(
-        F.count(F.lit(1)).alias("trips"),
+        (F.count(F.lit(1)) if number is None else number).alias("trips"),
         F.count_distinct("tag_id").alias("tags"),
     )
 

@@ -12,7 +12,7 @@ from tripcast.functions.columns import (
     six_digit_code,
     trim_tag,
 )
-from tripcast.functions.dates import ISO_FORMAT, US_FORMAT, lag_date, lag_text
+from tripcast.functions.dates import ISO_FORMAT, US_FORMAT, day_marks, lag_date, lag_text
 from tripcast.functions.model import (
     INLINE_MODEL,
     STANDARD_MODEL,
@@ -33,6 +33,7 @@ __all__ = [
     "contains_marker",
     "date_param",
     "day_flag",
+    "day_marks",
     "days_between",
     "inline_density_ratio",
     "lag_date",

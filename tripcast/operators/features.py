@@ -14,10 +14,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripcast.functions import contains_marker, day_flag, days_between, run_date
+from tripcast.functions import contains_marker, day_flag, day_marks, days_between, run_date
 from tripcast.operators.temporal import GAP, gap
 
 DAILY_PASS_MARKER = "Daily"
+#: Start of the names of the columns in which :func:`trip_totals` marks days.
+DAYS_MARKED = "days_"
 
 
 def _in_dates(col: str, start: dt.date | None, end: dt.date | None):
@@ -58,6 +60,32 @@ def tag_days(
     )
 
 
+def trip_totals(
+    trips: DataFrame, start: dt.date, end: dt.date, by: tuple[str, ...] = (), marker: str = DAILY_PASS_MARKER
+) -> DataFrame:
+    """Trips dated ``start .. end`` reduced to one row per (tag, exit plaza) and the columns ``by``.
+
+    It has all that history and discount features look at: the number of
+    trips, the days they were on (a bit for each), the first and the last of
+    these, and whether one had a discount or a daily pass.
+    """
+    t = trips.where(_in_dates("trip_date", start, end))
+    return t.groupBy("tag_id", F.col("exit_plaza_id").alias("plaza_id"), *by).agg(
+        F.count(F.lit(1)).alias("trips"),
+        *[m.alias(f"{DAYS_MARKED}{i}") for i, m in enumerate(day_marks(F.col("trip_date"), start, max(start, end)))],
+        F.min("trip_date").alias("first_date"),
+        F.max("trip_date").alias("last_date"),
+        day_flag(F.col("discount_amount") > 0).alias("discounted"),
+        day_flag(contains_marker("reason_desc", marker)).alias("daily_pass"),
+    )
+
+
+def _days_in(totals: DataFrame):
+    """Number of distinct days marked in a group of :func:`trip_totals`."""
+    marks = [F.bit_count(F.bit_or(c)) for c in totals.columns if c.startswith(DAYS_MARKED)]
+    return sum(marks[1:], marks[0]).cast("long")
+
+
 def _window_bounds(window: tuple | None, days: int) -> tuple[dt.date | None, dt.date | None]:
     if window is None:
         return None, None
@@ -193,26 +221,45 @@ def history_stats(
     history_start: dt.date | str,
     as_of: dt.date | str,
     marker: str = DAILY_PASS_MARKER,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Per tag with a trip dated ``history_start .. as_of - 1``: the history features as of ``as_of``.
 
     Columns ``tag_id`` and :data:`HISTORY_COLUMNS`, plus ``first_date`` and
-    ``last_date``. One aggregation to tag-days and one to tags, both combined
-    map-side, so a heavy tag never concentrates raw trips in one task.
+    ``last_date``. One aggregation to tags and plazas and one to tags, both combined
+    map-side, so a heavy tag never concentrates raw trips in one task. ``totals``
+    may pass in the :func:`trip_totals` of these dates already computed.
     """
     h, d = run_date(history_start, "history start"), run_date(as_of)
-    days = tag_days(trips, h, d - dt.timedelta(days=1), marker)
-    return days.groupBy("tag_id").agg(*_history_aggregates(F.lit(d)))
+    if totals is None:
+        totals = trip_totals(trips, h, d - dt.timedelta(days=1), marker=marker)
+    last, first = F.max("last_date"), F.min("first_date")
+    return totals.groupBy("tag_id").agg(
+        _days_in(totals).alias("unique_days"),
+        F.sum("trips").cast("long").alias("trip_count"),
+        days_between(F.lit(d), last).cast("int").alias("min_days"),
+        days_between(F.lit(d), first).cast("int").alias("max_days"),
+        days_between(last, first).cast("int").alias("span_days"),
+        F.max("daily_pass").cast("int").alias("daily_pass"),
+        first.alias("first_date"),
+        last.alias("last_date"),
+    )
 
 
-def plaza_discount_flag(trips: DataFrame, history_start: dt.date | str, as_of: dt.date | str) -> DataFrame:
-    """Per (tag, exit plaza) over ``history_start .. as_of - 1``: any positive discount, trips and days."""
+def plaza_discount_flag(
+    trips: DataFrame, history_start: dt.date | str, as_of: dt.date | str, totals: DataFrame | None = None
+) -> DataFrame:
+    """Per (tag, exit plaza) over ``history_start .. as_of - 1``: any positive discount, trips and days.
+
+    ``totals`` may pass in the :func:`trip_totals` of these dates already computed.
+    """
     h, d = run_date(history_start, "history start"), run_date(as_of)
-    days = plaza_days(trips, h, d - dt.timedelta(days=1))
-    return days.groupBy("tag_id", "plaza_id").agg(
+    if totals is None:
+        totals = trip_totals(trips, h, d - dt.timedelta(days=1))
+    return totals.where(F.col("plaza_id").isNotNull()).groupBy("tag_id", "plaza_id").agg(
         F.max("discounted").cast("int").alias("discount_applied"),
         F.sum("trips").cast("long").alias("trip_count"),
-        F.count(F.lit(1)).cast("long").alias("day_count"),
+        _days_in(totals).alias("day_count"),
     )
 
 
@@ -256,5 +303,6 @@ __all__ = [
     "tag_days",
     "travel_calendar",
     "travel_flags",
+    "trip_totals",
     "week_features",
 ]

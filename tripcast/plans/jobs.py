@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripcast import schema as S
-from tripcast.functions import ISO_FORMAT, STANDARD_MODEL, US_FORMAT, contains_marker, day_flag, lag_text, run_date, trim_tag
+from tripcast.functions import ISO_FORMAT, STANDARD_MODEL, US_FORMAT, contains_marker, day_flag, day_marks, lag_text, run_date, trim_tag
 from tripcast.operators import cohort as C
 from tripcast.operators import features as FT
 from tripcast.operators import scoring as SC
@@ -225,14 +225,6 @@ def score_backtest(trips: DataFrame, plazas: DataFrame, first, last, history_sta
     return scored.select("as_of", "tag_id", "plaza_id", "probability", "passed")
 
 
-def _day_marks(day: Column, first: dt.date, last: dt.date) -> list[Column]:
-    """Aggregates that mark which dates of ``first..last`` occur, one bit for each, 64 to a number."""
-    at = F.datediff(day, F.lit(first))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), at % 64)
-    words = range((last - first).days // 64 + 1)
-    return [F.coalesce(F.bit_or(F.when((day <= F.lit(last)) & (at >= 0) & (F.floor(at / 64) == w), bit)), F.lit(0).cast("long")) for w in words]
-
-
 def _as_text(marks: list[Column]) -> Column:
     """Marked days as text: a 1 or 0 for each date, in order."""
     return F.concat(*(F.reverse(F.lpad(F.bin(m), 64, "0")) for m in marks))
@@ -254,7 +246,7 @@ def backtest_examples(trips: DataFrame, plazas: DataFrame, first, last, history_
     week = f - dt.timedelta(days=days)
     day = F.col("trip_date")
     known = day.between(F.lit(h), F.lit(l_ - dt.timedelta(days=1)))
-    posted, travelled = _day_marks(F.to_date("posted_ts"), week, l_), _day_marks(day, h, max(h, l_))
+    posted, travelled = day_marks(F.to_date("posted_ts"), week, l_), day_marks(day, h, max(h, l_))
     pairs = trips.groupBy("tag_id", F.col("exit_plaza_id").alias("plaza_id")).agg(
         *[m.alias(f"_posted_{i}") for i, m in enumerate(posted)],
         *[m.alias(f"_here_{i}") for i, m in enumerate(travelled)],
